@@ -67,15 +67,14 @@ def last_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return picked.select("shipment_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
 
 
-def shipment_risk(events: DataFrame, health: DataFrame, regions: DataFrame,
-                  rules: RiskRules = RiskRules(), bands: RiskBands = RiskBands()) -> DataFrame:
-    """Five-rule delay risk per shipment, scoring its last event.
+def score_events(last: DataFrame, health: DataFrame, regions: DataFrame,
+                 rules: RiskRules = RiskRules(), bands: RiskBands = RiskBands()) -> DataFrame:
+    """Five-rule delay risk of one event per shipment.
 
     ``health`` is warehouse health (``warehouse_id``, rounded ``delay_rate``);
     ``regions`` is region performance (``region``, ``total_shipments``).
     A missing stats row never fires its rule.
     """
-    last = last_events(events, RULE_INPUT_COLUMNS)
     wh = health.select(F.col("warehouse_id").alias("_wh_id"), F.col("delay_rate").alias("_wh_rate"))
     busy = regions.filter(F.col("region") == F.lit(rules.busy_region)).select(
         F.col("region").alias("_busy_key"),
@@ -97,6 +96,12 @@ def shipment_risk(events: DataFrame, health: DataFrame, regions: DataFrame,
     return scored.select("shipment_id", *[out[c].alias(c) for c in RISK_COLUMNS[1:]])
 
 
+def shipment_risk(events: DataFrame, health: DataFrame, regions: DataFrame,
+                  rules: RiskRules = RiskRules(), bands: RiskBands = RiskBands()) -> DataFrame:
+    """Five-rule delay risk per shipment, scoring its last event in the log."""
+    return score_events(last_events(events, RULE_INPUT_COLUMNS), health, regions, rules, bands)
+
+
 def risk_score_basic(events: DataFrame, rules: RiskRules = RiskRules(),
                      bands: RiskBands = RiskBands()) -> DataFrame:
     """The three-rule score without lookups, per distinct event (at most 90)."""

@@ -37,6 +37,7 @@ from cargolens.sources import messages
 from cargolens.sources.store import store_csv, store_table
 from cargolens.sources.tables import read_table
 
+
 def job(fn):
     """Mark a job: it plans in UTC, since day buckets and hour labels are UTC."""
     @functools.wraps(fn)
@@ -498,3 +499,18 @@ def delay_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 @job
 def daily_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = 50) -> DataFrame:
     return shipments.daily_digest(_events(spark, data_dir), as_of, n)
+
+
+# ---------------------------------------------------------------- delay classifier
+
+@job
+def delay_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the delay classifier, keep the model, and score every shipment."""
+    from cargolens.operators import model as delay_model
+    from cargolens.sources.workspace import run_dir
+
+    shipment_state = _state(spark, data_dir)
+    warehouse_dim = read_table(spark, data_dir, "warehouses")
+    fitted = delay_model.train_delay_model(shipment_state, warehouse_dim)
+    fitted.write().overwrite().save(model_dir or f"{run_dir(spark, 'delay_classifier')}/model")
+    return delay_model.score_delay(fitted, shipment_state, warehouse_dim)
