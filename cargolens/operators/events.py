@@ -19,10 +19,15 @@ HOURS_ONLY = "hours_only"
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per ``event_seq``: the write with the earliest ``processed_at``.
 
-    Expressed as ``row_number() = 1`` over ``event_seq`` so Spark plans a
-    partial group limit before the shuffle and prunes unused columns.
+    Writes of one event at the same instant are interchangeable; among them
+    the row with the smallest remaining columns (in column order, nulls
+    last) is kept, so the choice is reproducible whatever the partitioning.
+    Expressed as ``row_number() = 1`` over ``event_seq``, so Spark plans a
+    partial group limit before the shuffle; callers project only the columns
+    they need first, which keeps the shuffle narrow.
     """
-    w = Window.partitionBy("event_seq").orderBy(F.col("processed_at").asc_nulls_last())
+    ties = [F.col(c).asc_nulls_last() for c in events.columns if c not in ("event_seq", "processed_at")]
+    w = Window.partitionBy("event_seq").orderBy(F.col("processed_at").asc_nulls_last(), *ties)
     return (events.withColumn("_first_write", F.row_number().over(w))
                   .filter(F.col("_first_write") == 1)
                   .drop("_first_write"))

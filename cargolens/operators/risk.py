@@ -57,13 +57,15 @@ def short_sla_rule(r: RiskRules) -> tuple:
 def last_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each shipment's last event (highest ``event_seq``; its earliest write).
 
-    One aggregation on ``shipment_id`` with a ``(event_seq, -processed_at)``
-    ordering key, which equals compacting the log first and then taking the
-    highest ``event_seq``, without a separate shuffle for the compaction.
+    One aggregation on ``shipment_id`` whose ordering key is the highest
+    ``event_seq``, then the earliest write, then the same tie-break as
+    :func:`distinct_events`; this equals compacting the log first and taking
+    the highest ``event_seq``, without a separate shuffle for the compaction.
     """
     cols = [c for c in columns if c != "shipment_id"]
-    order = F.struct(F.col("event_seq"), -F.unix_micros("processed_at"))
-    picked = events.groupBy("shipment_id").agg(F.max_by(F.struct(*cols), order).alias("_e"))
+    ties = [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
+    order = F.struct(-F.col("event_seq"), F.col("processed_at").isNull(), F.col("processed_at"), *ties)
+    picked = events.groupBy("shipment_id").agg(F.min_by(F.struct(*cols), order).alias("_e"))
     return picked.select("shipment_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
 
 

@@ -1,11 +1,11 @@
-WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
-fl AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev GROUP BY shipment_id),
-st AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
+WITH ev_h AS (SELECT * FROM shipment_events
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, warehouse_id, is_delayed, created_at, estimated_delivery_hours) = 1),
+fl_h AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_h GROUP BY shipment_id),
+st_h AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
   a.weight_kg, a.distance_km, b.is_delayed, a.created_at, a.estimated_delivery_hours, b.actual_delivery_hours,
   a.event_timestamp, b.processed_at
-  FROM fl JOIN ev a ON a.event_seq = fl.f JOIN ev b ON b.event_seq = fl.l),
-hr AS (SELECT * FROM st WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
+  FROM fl_h JOIN ev_h a ON a.event_seq = fl_h.f JOIN ev_h b ON b.event_seq = fl_h.l),
+hr AS (SELECT * FROM st_h WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
 hg AS (SELECT warehouse_id, count(*) AS total, count(*) FILTER (WHERE is_delayed) AS d,
   sum(estimated_delivery_hours) AS es, count(estimated_delivery_hours) AS en FROM hr GROUP BY warehouse_id),
 hc AS (SELECT g.*, coalesce(w.capacity, 100) AS cap FROM hg g LEFT JOIN warehouses w ON w.warehouse_id = g.warehouse_id),

@@ -1,11 +1,11 @@
-WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
-fl AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev GROUP BY shipment_id),
-st AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
+WITH ev_p AS (SELECT * FROM shipment_events
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, region, status, created_at, actual_delivery_hours) = 1),
+fl_p AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_p GROUP BY shipment_id),
+st_p AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
   a.weight_kg, a.distance_km, b.is_delayed, a.created_at, a.estimated_delivery_hours, b.actual_delivery_hours,
   a.event_timestamp, b.processed_at
-  FROM fl JOIN ev a ON a.event_seq = fl.f JOIN ev b ON b.event_seq = fl.l),
-pr AS (SELECT * FROM st WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
+  FROM fl_p JOIN ev_p a ON a.event_seq = fl_p.f JOIN ev_p b ON b.event_seq = fl_p.l),
+pr AS (SELECT * FROM st_p WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
 perf AS (SELECT region, count(*) AS total_shipments, count(*) FILTER (WHERE status = 'delivered') AS delivered,
   count(*) FILTER (WHERE status = 'delayed') AS delayed, count(*) FILTER (WHERE status = 'in_transit') AS in_transit,
   CAST(CASE WHEN (count(*)) > 0 THEN CAST(((20000 * (count(*) FILTER (WHERE status = 'delivered')) + (count(*))) // (2 * (count(*)))) AS DECIMAL(18,0)) * 0.01 END AS DECIMAL(5,2)) AS on_time_rate,

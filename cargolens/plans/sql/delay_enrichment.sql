@@ -1,4 +1,4 @@
 WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1)
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, status, estimated_delivery_hours, actual_delivery_hours) = 1)
 SELECT event_seq, shipment_id, actual_delivery_hours - estimated_delivery_hours AS delay_hours,
   (coalesce(status = 'delayed', false) OR coalesce(CAST(actual_delivery_hours AS BIGINT) - estimated_delivery_hours > 2, false)) AS is_delayed, NOT (coalesce(status = 'delayed', false) OR coalesce(CAST(actual_delivery_hours AS BIGINT) - estimated_delivery_hours > 2, false)) AS on_time FROM ev

@@ -1,5 +1,5 @@
 WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, region, actual_delivery_hours) = 1),
 h AS (SELECT region, actual_delivery_hours AS v, count(*) AS n FROM ev WHERE actual_delivery_hours IS NOT NULL GROUP BY 1, 2),
 c AS (SELECT *, sum(n) OVER (PARTITION BY region ORDER BY v ROWS UNBOUNDED PRECEDING) AS cum,
   sum(n) OVER (PARTITION BY region) AS total FROM h)

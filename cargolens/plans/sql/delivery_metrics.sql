@@ -1,5 +1,5 @@
 WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, region, status, estimated_delivery_hours, actual_delivery_hours) = 1),
 t AS (SELECT * FROM ev WHERE status IN ('delivered', 'delayed')
   QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY event_seq) = 1)
 SELECT shipment_id, region, status, estimated_delivery_hours, actual_delivery_hours,

@@ -1,5 +1,5 @@
 WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, region, event_timestamp, status, estimated_delivery_hours, actual_delivery_hours, distance_km) = 1),
 rr AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, timezone('UTC', event_timestamp)) AS ws, (coalesce(status = 'delayed', false) OR coalesce(CAST(actual_delivery_hours AS BIGINT) - estimated_delivery_hours > 2, false)) AS dly
   FROM ev WHERE event_timestamp IS NOT NULL),
 routes AS (SELECT region, ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, count(*) AS total_shipments,

@@ -1,5 +1,5 @@
 WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, status, distance_km, is_delayed, estimated_delivery_hours) = 1),
 b AS (SELECT event_seq, shipment_id, CAST(least(100, CASE WHEN coalesce(distance_km > 1000 AND status = 'in_transit', false) THEN 30 ELSE 0 END
   + CASE WHEN is_delayed THEN 35 ELSE 0 END
   + CASE WHEN coalesce(estimated_delivery_hours < 5 AND distance_km > 800, false) THEN 25 ELSE 0 END) AS INTEGER) AS risk_score FROM ev)

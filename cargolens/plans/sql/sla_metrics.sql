@@ -1,11 +1,11 @@
-WITH ev AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at) = 1),
-fl AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev GROUP BY shipment_id),
-st AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
+WITH ev_s AS (SELECT * FROM shipment_events
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, warehouse_id, region, created_at, estimated_delivery_hours, actual_delivery_hours) = 1),
+fl_s AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_s GROUP BY shipment_id),
+st_s AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
   a.weight_kg, a.distance_km, b.is_delayed, a.created_at, a.estimated_delivery_hours, b.actual_delivery_hours,
   a.event_timestamp, b.processed_at
-  FROM fl JOIN ev a ON a.event_seq = fl.f JOIN ev b ON b.event_seq = fl.l),
-sr AS (SELECT *, CAST(actual_delivery_hours AS BIGINT) - estimated_delivery_hours - 2 AS v FROM st
+  FROM fl_s JOIN ev_s a ON a.event_seq = fl_s.f JOIN ev_s b ON b.event_seq = fl_s.l),
+sr AS (SELECT *, CAST(actual_delivery_hours AS BIGINT) - estimated_delivery_hours - 2 AS v FROM st_s
   WHERE actual_delivery_hours IS NOT NULL AND created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
 viol AS (SELECT shipment_id, warehouse_id, region, estimated_delivery_hours AS estimated_hours,
   actual_delivery_hours AS actual_hours, CAST(v AS DECIMAL(10,2)) AS violation_hours,

@@ -44,3 +44,12 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return f"{data_root()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = Path(data_root()).parent / "odd" if not (Path(data_root()) / "odd").exists() else Path(data_root()) / "odd"
+    if not path.exists():
+        pytest.skip("no odd-rows data set next to the test data")
+    return str(path)

@@ -21,11 +21,20 @@ def job_for(name):
     return getattr(jobs, name, None) or getattr(streams, name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, medium_dir, name):
-    df = job_for(name)(spark, medium_dir)
+def check(spark, data_dir, name):
+    df = job_for(name)(spark, data_dir)
     columns, got = spark_rows(df, IGNORED.get(name, ()))
-    want_pdf = duck(medium_dir).execute(REFERENCE[name]).df()
+    want_pdf = duck(data_dir).execute(REFERENCE[name]).df()
     assert list(want_pdf.columns) == columns
     want = rows_of(want_pdf, columns, IGNORED.get(name, ()))
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference_sql(spark, medium_dir, name):
+    check(spark, medium_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    check(spark, odd_dir, name)
