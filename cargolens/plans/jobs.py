@@ -60,18 +60,30 @@ def _state(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     return state.upsert_shipments(_events(spark, data_dir), columns)
 
 
-def _health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    st = _state(spark, data_dir, ["warehouse_id", "is_delayed", "estimated_delivery_hours", "created_at"])
+# State columns the 24-hour refresh analytics read.  Jobs that combine several
+# of them build one state with all these columns, so every consumer shares
+# the same plan and Spark computes its shuffle once (a reused exchange).
+HEALTH_STATE = ["warehouse_id", "is_delayed", "estimated_delivery_hours", "created_at"]
+REFRESH_STATE = sorted(set(HEALTH_STATE + regions.STATE_COLUMNS_NEEDED + sla.STATE_COLUMNS_NEEDED))
+
+
+def _health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+            shipment_state: DataFrame | None = None) -> DataFrame:
+    st = shipment_state if shipment_state is not None else _state(spark, data_dir, HEALTH_STATE)
     return warehouses.warehouse_health(st, read_table(spark, data_dir, "warehouses"), as_of, rules.bottleneck)
 
 
-def _region_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return regions.region_performance(_state(spark, data_dir, regions.STATE_COLUMNS_NEEDED), as_of)
+def _region_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                        shipment_state: DataFrame | None = None) -> DataFrame:
+    st = shipment_state if shipment_state is not None else _state(spark, data_dir, regions.STATE_COLUMNS_NEEDED)
+    return regions.region_performance(st, as_of)
 
 
-def _shipment_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return risk.shipment_risk(_events(spark, data_dir), _health(spark, data_dir, as_of, rules),
-                              _region_performance(spark, data_dir, as_of), rules.risk, rules.bands)
+def _shipment_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+                   shipment_state: DataFrame | None = None) -> DataFrame:
+    st = shipment_state if shipment_state is not None else _state(spark, data_dir, REFRESH_STATE)
+    return risk.shipment_risk(_events(spark, data_dir), _health(spark, data_dir, as_of, rules, st),
+                              _region_performance(spark, data_dir, as_of, st), rules.risk, rules.bands)
 
 
 # ---------------------------------------------------------------- topic records
@@ -348,9 +360,10 @@ def high_risk_shipments(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 # ---------------------------------------------------------------- alerts
 
 def _generate_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    st = _state(spark, data_dir, ["is_delayed"])
-    return alerts.generate_alerts(st, _health(spark, data_dir, as_of), _shipment_risk(spark, data_dir, as_of),
-                                  _region_performance(spark, data_dir, as_of),
+    st = _state(spark, data_dir, REFRESH_STATE)
+    return alerts.generate_alerts(st, _health(spark, data_dir, as_of, shipment_state=st),
+                                  _shipment_risk(spark, data_dir, as_of, shipment_state=st),
+                                  _region_performance(spark, data_dir, as_of, st),
                                   read_table(spark, data_dir, "region_snapshots"), as_of)
 
 

@@ -1,11 +1,11 @@
-WITH ev_h AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, warehouse_id, is_delayed, created_at, estimated_delivery_hours) = 1),
-fl_h AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_h GROUP BY shipment_id),
-st_h AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
+WITH ev_r AS (SELECT * FROM shipment_events
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, warehouse_id, region, status, is_delayed, created_at, estimated_delivery_hours, actual_delivery_hours) = 1),
+fl_r AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_r GROUP BY shipment_id),
+st_r AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
   a.weight_kg, a.distance_km, b.is_delayed, a.created_at, a.estimated_delivery_hours, b.actual_delivery_hours,
   a.event_timestamp, b.processed_at
-  FROM fl_h JOIN ev_h a ON a.event_seq = fl_h.f JOIN ev_h b ON b.event_seq = fl_h.l),
-hr AS (SELECT * FROM st_h WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
+  FROM fl_r JOIN ev_r a ON a.event_seq = fl_r.f JOIN ev_r b ON b.event_seq = fl_r.l),
+hr AS (SELECT * FROM st_r WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
 hg AS (SELECT warehouse_id, count(*) AS total, count(*) FILTER (WHERE is_delayed) AS d,
   sum(estimated_delivery_hours) AS es, count(estimated_delivery_hours) AS en FROM hr GROUP BY warehouse_id),
 hc AS (SELECT g.*, coalesce(w.capacity, 100) AS cap FROM hg g LEFT JOIN warehouses w ON w.warehouse_id = g.warehouse_id),
@@ -21,14 +21,7 @@ health AS (SELECT warehouse_id, total AS total_shipments, CAST(rate AS DECIMAL(5
     CASE WHEN f_r THEN 'Delay rate ' || CAST(CAST(rate AS DECIMAL(5,2)) AS VARCHAR) || '% exceeds 15%' END,
     CASE WHEN f_v THEN 'Volume ' || CAST(total AS VARCHAR) || ' at ' || CAST((100 * total) // cap AS VARCHAR) || '% capacity' END)
   ELSE 'Operating normally' END AS reason FROM hm),
-ev_p AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, region, status, created_at, actual_delivery_hours) = 1),
-fl_p AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_p GROUP BY shipment_id),
-st_p AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
-  a.weight_kg, a.distance_km, b.is_delayed, a.created_at, a.estimated_delivery_hours, b.actual_delivery_hours,
-  a.event_timestamp, b.processed_at
-  FROM fl_p JOIN ev_p a ON a.event_seq = fl_p.f JOIN ev_p b ON b.event_seq = fl_p.l),
-pr AS (SELECT * FROM st_p WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
+pr AS (SELECT * FROM st_r WHERE created_at > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 24 HOUR),
 perf AS (SELECT region, count(*) AS total_shipments, count(*) FILTER (WHERE status = 'delivered') AS delivered,
   count(*) FILTER (WHERE status = 'delayed') AS delayed, count(*) FILTER (WHERE status = 'in_transit') AS in_transit,
   CAST(CASE WHEN (count(*)) > 0 THEN CAST(((20000 * (count(*) FILTER (WHERE status = 'delivered')) + (count(*))) // (2 * (count(*)))) AS DECIMAL(18,0)) * 0.01 END AS DECIMAL(5,2)) AS on_time_rate,
@@ -44,14 +37,7 @@ rs AS (SELECT e.shipment_id, CAST(least(100, CASE WHEN coalesce(distance_km > 10
 risk AS (SELECT shipment_id, risk_score, CASE WHEN risk_score >= 80 THEN 'Critical' WHEN risk_score >= 60 THEN 'High' WHEN risk_score >= 30 THEN 'Medium' ELSE 'Low' END AS risk_level,
   CASE WHEN len(rules_triggered) > 0 THEN array_to_string(rules_triggered, '; ') ELSE 'No risk factors detected' END AS reason,
   rules_triggered FROM rs),
-ev_a AS (SELECT * FROM shipment_events
-  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY processed_at, shipment_id, is_delayed) = 1),
-fl_a AS (SELECT shipment_id, min(event_seq) AS f, max(event_seq) AS l FROM ev_a GROUP BY shipment_id),
-st_a AS (SELECT a.shipment_id, a.vehicle_id, a.warehouse_id, a.region, a.latitude, a.longitude, b.status,
-  a.weight_kg, a.distance_km, b.is_delayed, a.created_at, a.estimated_delivery_hours, b.actual_delivery_hours,
-  a.event_timestamp, b.processed_at
-  FROM fl_a JOIN ev_a a ON a.event_seq = fl_a.f JOIN ev_a b ON b.event_seq = fl_a.l),
-dv AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_delayed) AS d FROM st_a),
+dv AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_delayed) AS d FROM st_r),
 prevsnap AS (SELECT region, arg_max(on_time_rate, calculated_at) AS previous_rate FROM region_snapshots
   WHERE calculated_at < TIMESTAMPTZ '2026-05-31 00:00:00+00' AND on_time_rate IS NOT NULL GROUP BY region),
 alerts AS (
