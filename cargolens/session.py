@@ -1,7 +1,7 @@
 """Building a Spark session with the settings the analytics assume.
 
-The session time zone is UTC (dates, minute buckets and hour labels are UTC)
-and adaptive execution is on, so Spark coalesces small shuffles, splits
+The session time zone is UTC (dates, minute buckets and hour labels are UTC),
+stream state is kept in RocksDB, and adaptive execution is on, so Spark coalesces small shuffles, splits
 skewed partitions and switches joins to broadcast when a side turns out
 small at run time.
 """
@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Keyed stream state (one row per shipment) lives off-heap in RocksDB, so
+    # it can grow with the number of shipments without pressuring the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -7,7 +7,8 @@ resumes every sink exactly where it stopped:
   (state bounded by a watermark on record time), add delay flags, and append
   accepted events and quarantined rejects per micro-batch;
 - ``start_delivery_metrics``: the first terminal record per shipment, kept
-  in keyed state so it is written once and never changes;
+  in keyed state (a streaming aggregation) so it is written once and never
+  changes;
 - ``start_route_performance``: five-minute event-time windows per region,
   emitted once the ten-minute watermark closes them (late events dropped);
 - ``start_shipment_state``: current shipment state as a streaming
@@ -19,13 +20,9 @@ overwrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cargolens.config import TERMINAL_STATUSES
 from cargolens.operators.events import HOURS_ONLY, STATUS_OR_HOURS, enrich_delay, is_delayed_expr
@@ -85,31 +82,25 @@ def start_event_log(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
 
 
 def first_terminal_records(events: DataFrame) -> DataFrame:
-    """Per shipment, its first terminal (delivered or delayed) record, emitted once.
-
-    Keyed state holds one flag per recorded shipment; the earliest record of
-    the batch that first sees a shipment (lowest partition, then offset)
-    wins and later ones never change it.
+    """Per shipment, its first terminal (delivered or delayed) record, never changed.
+
+    A streaming aggregation keyed by shipment keeps the record of the first
+    micro-batch that saw one, with the lowest partition and offset within
+    that batch; records of later batches never win, because the batch time
+    (stored in the offset log, so replays reuse it) comes first in the
+    ordering key.  ``new`` marks rows recorded by the current batch: their
+    first and latest batch times coincide.  The state is one row per
+    shipment in the JVM state store; no Python runs in the tasks.
     """
-    cols = ["shipment_id", "partition", "offset", "region", "status", "estimated_delivery_hours",
+    cols = ["partition", "offset", "region", "status", "estimated_delivery_hours",
             "actual_delivery_hours", "delay_hours", "is_delayed", "on_time"]
-
-    # Defined here so it travels to the Python workers by value.
-    def first_terminal(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values(["partition", "offset"], kind="stable").head(1)
-
-    terminal = events.filter(F.col("status").isin(*TERMINAL_STATUSES)).select(*cols)
-    schema = ("shipment_id string, partition int, offset long, region string, status string, "
-              "estimated_delivery_hours int, actual_delivery_hours int, delay_hours int, "
-              "is_delayed boolean, on_time boolean")
-    return terminal.groupBy("shipment_id").applyInPandasWithState(
-        first_terminal, schema, "recorded boolean", "append", GroupStateTimeout.NoTimeout)
+    terminal = (events.filter(F.col("status").isin(*TERMINAL_STATUSES))
+                      .withColumn("_batch_time", F.current_timestamp()))
+    agg = terminal.groupBy("shipment_id").agg(
+        F.min_by(F.struct(*cols), F.struct("_batch_time", "partition", "offset")).alias("_first"),
+        F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_latest_batch"))
+    return agg.select("shipment_id", *[F.col(f"_first.{c}").alias(c) for c in cols],
+                      (F.col("_first_batch") == F.col("_latest_batch")).alias("new"))
 
 
 def start_delivery_metrics(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -118,11 +109,11 @@ def start_delivery_metrics(parsed: DataFrame, output_dir: str, checkpoint_dir: s
     records = first_terminal_records(accepted_events(parsed))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("processed_at", F.current_timestamp()).select(*DELIVERY_COLUMNS)
+        rows = batch.filter("new").withColumn("processed_at", F.current_timestamp()).select(*DELIVERY_COLUMNS)
         append_batch(rows, f"{output_dir}/delivery_metrics", batch_id)
 
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation",
-                                                            f"{checkpoint_dir}/delivery_metrics")
+    writer = (records.writeStream.outputMode("update").foreachBatch(write)
+                     .option("checkpointLocation", f"{checkpoint_dir}/delivery_metrics"))
     return _trigger(writer, trigger).start()
 
 
