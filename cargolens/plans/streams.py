@@ -157,8 +157,11 @@ def intelligence_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                          output_dir: str | None = None) -> DataFrame:
     """Recompute health, regions, violations and alerts from the topic's shipment state."""
     out = output_dir or f"{run_dir(spark, 'intelligence_refresh')}/tables"
-    decoded = decode_events(read_table(spark, data_dir, "shipment_messages"))
-    shipment_state = ingest.shipment_state_updates(decoded)
+    # Decoded events and the state are written once and read back, so the four
+    # refresh tables do not each recompute the decoding and the state fold.
+    decoded = write_and_read(spark, decode_events(read_table(spark, data_dir, "shipment_messages")),
+                             f"{out}/decoded_events")
+    shipment_state = write_and_read(spark, ingest.shipment_state_updates(decoded), f"{out}/shipment_state")
     return refresh_tables(spark, shipment_state, decoded, read_table(spark, data_dir, "warehouses"),
                           read_table(spark, data_dir, "region_snapshots"), out, as_of)
 
@@ -205,7 +208,8 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Keep shipment state and score arriving events against the latest stored stats."""
     out, ck = _dirs(spark, "stream_risk_scoring", output_dir, checkpoint_dir)
     _await([ingest.start_shipment_state(ingest.parsed_stream(_records(spark, data_dir)), out, ck, None)], None)
-    decoded = decode_events(read_table(spark, data_dir, "shipment_messages"))
+    decoded = write_and_read(spark, decode_events(read_table(spark, data_dir, "shipment_messages")),
+                             f"{out}/decoded_events")
     refresh_tables(spark, _current_state(spark, out), decoded, read_table(spark, data_dir, "warehouses"),
                    read_table(spark, data_dir, "region_snapshots"), f"{out}/stats", as_of)
     _await([start_risk_scoring(spark, _records(spark, data_dir), f"{out}/stats", out, ck, as_of)], None)
@@ -222,7 +226,7 @@ def intelligence_etl(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ou
     """
     out, ck = _dirs(spark, "intelligence_etl", output_dir, checkpoint_dir)
     stream_risk_scoring(spark, data_dir, as_of, out, ck)
-    decoded = decode_events(read_table(spark, data_dir, "shipment_messages"))
+    decoded = spark.read.parquet(f"{out}/decoded_events")
     return refresh_tables(spark, _current_state(spark, out), decoded, read_table(spark, data_dir, "warehouses"),
                           read_table(spark, data_dir, "region_snapshots"), f"{out}/refresh", as_of)
 
