@@ -60,28 +60,41 @@ def _state(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     return state.upsert_shipments(_events(spark, data_dir), columns)
 
 
-# State columns the 24-hour refresh analytics read.  Jobs that combine several
-# of them build one state with all these columns, so every consumer shares
-# the same plan and Spark computes its shuffle once (a reused exchange).
+# State columns the 24-hour refresh analytics (warehouse health, regions, SLA,
+# alerts) read.  They all use this one projection, so every job keeps the same
+# write of an event and their results agree with each other.
 HEALTH_STATE = ["warehouse_id", "is_delayed", "estimated_delivery_hours", "created_at"]
 REFRESH_STATE = sorted(set(HEALTH_STATE + regions.STATE_COLUMNS_NEEDED + sla.STATE_COLUMNS_NEEDED))
 
 
+def _refresh_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _state(spark, data_dir, REFRESH_STATE)
+
+
+def _stored_refresh_state(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
+    """The refresh state written once for a job that feeds it to several analytics.
+
+    Reading the written table back cuts the lineage, so the compaction and
+    fold shuffles run once per job and a lost executor does not redo them.
+    """
+    return store_table(spark, job_name, "shipment_state", _refresh_state(spark, data_dir))
+
+
 def _health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
             shipment_state: DataFrame | None = None) -> DataFrame:
-    st = shipment_state if shipment_state is not None else _state(spark, data_dir, HEALTH_STATE)
+    st = shipment_state if shipment_state is not None else _refresh_state(spark, data_dir)
     return warehouses.warehouse_health(st, read_table(spark, data_dir, "warehouses"), as_of, rules.bottleneck)
 
 
 def _region_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         shipment_state: DataFrame | None = None) -> DataFrame:
-    st = shipment_state if shipment_state is not None else _state(spark, data_dir, regions.STATE_COLUMNS_NEEDED)
+    st = shipment_state if shipment_state is not None else _refresh_state(spark, data_dir)
     return regions.region_performance(st, as_of)
 
 
 def _shipment_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
                    shipment_state: DataFrame | None = None) -> DataFrame:
-    st = shipment_state if shipment_state is not None else _state(spark, data_dir, REFRESH_STATE)
+    st = shipment_state if shipment_state is not None else _stored_refresh_state(spark, data_dir, "shipment_risk")
     return risk.shipment_risk(_events(spark, data_dir), _health(spark, data_dir, as_of, rules, st),
                               _region_performance(spark, data_dir, as_of, st), rules.risk, rules.bands)
 
@@ -197,7 +210,7 @@ def warehouse_health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def warehouse_health_history(spark: SparkSession, data_dir: str, first_cut=HISTORY_FIRST_CUT,
                              last_cut=HISTORY_LAST_CUT) -> DataFrame:
     """Warehouse health replayed at every midnight of the span."""
-    st = _state(spark, data_dir, ["warehouse_id", "is_delayed", "estimated_delivery_hours", "created_at"])
+    st = _refresh_state(spark, data_dir)
     return warehouses.warehouse_health_history(st, read_table(spark, data_dir, "warehouses"), first_cut, last_cut)
 
 
@@ -258,8 +271,7 @@ def region_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_region_history(spark: SparkSession, data_dir: str, first_cut=HISTORY_FIRST_CUT,
                          last_cut=HISTORY_LAST_CUT) -> DataFrame:
     """Region performance replayed at every midnight with day-over-day trend."""
-    st = _state(spark, data_dir, regions.STATE_COLUMNS_NEEDED)
-    return regions.daily_region_history(st, first_cut, last_cut)
+    return regions.daily_region_history(_refresh_state(spark, data_dir), first_cut, last_cut)
 
 
 @job
@@ -282,7 +294,7 @@ def regional_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 @job
 def sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """SLA violations of the trailing 24 hours; stores new ones once per shipment."""
-    found = sla.sla_violations(_state(spark, data_dir, sla.STATE_COLUMNS_NEEDED), as_of)
+    found = sla.sla_violations(_refresh_state(spark, data_dir), as_of)
     fresh = state.insert_if_absent(read_table(spark, data_dir, "violation_log"), found, ["shipment_id"])
     store_table(spark, "sla_violations", "violation_log_appends", fresh.withColumn("created_at", instant(as_of)))
     return found
@@ -291,7 +303,7 @@ def sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 @job
 def violation_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Violations to append: those of shipments without any stored violation."""
-    found = sla.sla_violations(_state(spark, data_dir, sla.STATE_COLUMNS_NEEDED), as_of)
+    found = sla.sla_violations(_refresh_state(spark, data_dir), as_of)
     fresh = state.insert_if_absent(read_table(spark, data_dir, "violation_log"), found, ["shipment_id"])
     return store_table(spark, "violation_store_dedup", "violation_log_appends",
                        fresh.withColumn("created_at", instant(as_of)))
@@ -300,7 +312,7 @@ def violation_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 @job
 def sla_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One-row SLA compliance summary."""
-    return sla.sla_metrics(_state(spark, data_dir, sla.STATE_COLUMNS_NEEDED), as_of)
+    return sla.sla_metrics(_refresh_state(spark, data_dir), as_of)
 
 
 @job
@@ -360,7 +372,7 @@ def high_risk_shipments(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 # ---------------------------------------------------------------- alerts
 
 def _generate_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    st = _state(spark, data_dir, REFRESH_STATE)
+    st = _stored_refresh_state(spark, data_dir, "alerts")
     return alerts.generate_alerts(st, _health(spark, data_dir, as_of, shipment_state=st),
                                   _shipment_risk(spark, data_dir, as_of, shipment_state=st),
                                   _region_performance(spark, data_dir, as_of, st),
@@ -476,9 +488,15 @@ def executive_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def _snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return executive.executive_summary_snapshot(
-        executive_overview(spark, data_dir, as_of), attention_counts(spark, data_dir, as_of),
-        best_worst_regions(spark, data_dir, as_of), executive.busiest_warehouse(_events(spark, data_dir)), as_of)
+    st = _stored_refresh_state(spark, data_dir, "executive_summary")
+    health = _health(spark, data_dir, as_of, shipment_state=st)
+    overview = executive.executive_overview(_events(spark, data_dir), read_table(spark, data_dir, "risk_scores"),
+                                            health, read_table(spark, data_dir, "violation_log"), as_of)
+    attention = alerts.attention_counts(read_table(spark, data_dir, "risk_scores"), health,
+                                        read_table(spark, data_dir, "alert_log"))
+    best_worst = regions.best_worst_regions(_region_performance(spark, data_dir, as_of, st))
+    return executive.executive_summary_snapshot(overview, attention, best_worst,
+                                                executive.busiest_warehouse(_events(spark, data_dir)), as_of)
 
 
 @job
