@@ -65,24 +65,31 @@ def creation_features(state: DataFrame, warehouses: DataFrame) -> DataFrame:
     })
 
 
-def delay_pipeline(max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+def delay_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
+    """Index and one-hot the categories (one pass), assemble, logistic regression."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                             standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def train_delay_model(state: DataFrame, warehouses: DataFrame) -> PipelineModel:
-    """Fit on labelled shipments that are not held out."""
-    data = creation_features(state, warehouses).withColumn("label", delay_label())
-    train = data.filter(F.col("label").isNotNull() & ~held_out(F.col("shipment_id")))
+def labelled_features(state: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Creation-time features of every shipment, with its label where known."""
+    feature_cols = ["shipment_id", *CATEGORICAL, *NUMERIC]
+    return creation_features(state, warehouses).select(*feature_cols, delay_label().alias("label"))
+
+
+def train_delay_model(features: DataFrame) -> PipelineModel:
+    """Fit on labelled shipments that are not held out (``features`` from :func:`labelled_features`)."""
+    train = features.filter(F.col("label").isNotNull() & ~held_out(F.col("shipment_id")))
     return delay_pipeline().fit(train)
 
 
-def score_delay(model: PipelineModel, state: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Delay probability for every shipment of ``state``."""
-    scored = model.transform(creation_features(state, warehouses))
+def score_delay(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Delay probability for every shipment of ``features``."""
+    scored = model.transform(features)
     return scored.select("shipment_id", vector_to_array("probability")[1].alias("delay_probability"))

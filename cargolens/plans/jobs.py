@@ -36,6 +36,7 @@ from cargolens.schemas import EVENT_COLUMNS
 from cargolens.sources import messages
 from cargolens.sources.store import store_csv, store_table
 from cargolens.sources.tables import read_table
+from cargolens.sources.workspace import run_dir
 
 
 def job(fn):
@@ -538,10 +539,12 @@ def daily_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int
 def delay_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the delay classifier, keep the model, and score every shipment."""
     from cargolens.operators import model as delay_model
-    from cargolens.sources.workspace import run_dir
 
-    shipment_state = _state(spark, data_dir)
-    warehouse_dim = read_table(spark, data_dir, "warehouses")
-    fitted = delay_model.train_delay_model(shipment_state, warehouse_dim)
-    fitted.write().overwrite().save(model_dir or f"{run_dir(spark, 'delay_classifier')}/model")
-    return delay_model.score_delay(fitted, shipment_state, warehouse_dim)
+    base = run_dir(spark, "delay_classifier")
+    # The feature table is written once; fitting and scoring read it back
+    # instead of recomputing shipment state for every pass.
+    features = store_table(spark, "delay_classifier", "features", delay_model.labelled_features(
+        _state(spark, data_dir), read_table(spark, data_dir, "warehouses")))
+    fitted = delay_model.train_delay_model(features)
+    fitted.write().overwrite().save(model_dir or f"{base}/model")
+    return delay_model.score_delay(fitted, features)

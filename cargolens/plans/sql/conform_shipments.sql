@@ -12,11 +12,11 @@ dec AS (SELECT partition, "offset", record_time, payload, coalesce(json_type(j)
   CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
   CASE WHEN json_type(j, '$.weight_kg') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(j, '$.weight_kg') AS DOUBLE) END AS weight_kg,
   CASE WHEN json_type(j, '$.distance_km') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(j, '$.distance_km') AS DOUBLE) END AS distance_km,
-  CASE WHEN regexp_full_match(CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') THEN TRY_CAST(CASE WHEN regexp_matches(CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END, '(Z|[+-][0-9]{2}:[0-9]{2})$')
+  CASE WHEN regexp_full_match(CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$') THEN TRY_CAST(CASE WHEN regexp_matches(CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
     THEN CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END ELSE CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END || 'Z' END AS TIMESTAMPTZ) END AS created_at,
   CASE WHEN json_type(j, '$.estimated_delivery_hours') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.estimated_delivery_hours') AS INTEGER) END AS estimated_delivery_hours,
   CASE WHEN json_type(j, '$.actual_delivery_hours') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.actual_delivery_hours') AS INTEGER) END AS actual_delivery_hours,
-  CASE WHEN regexp_full_match(CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') THEN TRY_CAST(CASE WHEN regexp_matches(CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END, '(Z|[+-][0-9]{2}:[0-9]{2})$')
+  CASE WHEN regexp_full_match(CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$') THEN TRY_CAST(CASE WHEN regexp_matches(CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
     THEN CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END ELSE CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END || 'Z' END AS TIMESTAMPTZ) END AS event_timestamp
   FROM js),
 acc AS (SELECT * FROM dec WHERE is_object AND shipment_id IS NOT NULL AND vehicle_id IS NOT NULL AND status IS NOT NULL),

@@ -45,9 +45,11 @@ def test_band_strict(spark):
 
 def test_iso_timestamps(spark):
     texts = ["2026-05-30T10:15:00Z", "2026-05-30T10:15:00+02:00", "2026-05-30T10:15:00.5-05:00",
-             "2026-05-30T10:15", "2026-05-30T10:15+01:00", "20260530T101500", "31/05/2026 10:00", "soon", "", None, "2026-05-30"]
+             "2026-05-30T10:15", "2026-05-30T10:15+01:00", "2026-05-30T10:15:00+0200", "2026-05-30T10:15:00-03",
+             "20260530T101500", "31/05/2026 10:00", "soon", "", None, "2026-05-30"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_iso_timestamp(F.col("t"))).collect()]
-    assert got[:5] == [datetime(2026, 5, 30, 10, 15), datetime(2026, 5, 30, 8, 15),
-                       datetime(2026, 5, 30, 15, 15, 0, 500000), datetime(2026, 5, 30, 10, 15), datetime(2026, 5, 30, 9, 15)]
-    assert got[5:] == [None] * 6
+    assert got[:7] == [datetime(2026, 5, 30, 10, 15), datetime(2026, 5, 30, 8, 15),
+                       datetime(2026, 5, 30, 15, 15, 0, 500000), datetime(2026, 5, 30, 10, 15), datetime(2026, 5, 30, 9, 15), datetime(2026, 5, 30, 8, 15),
+                       datetime(2026, 5, 30, 13, 15)]
+    assert got[7:] == [None] * 6
