@@ -104,26 +104,35 @@ def best_worst_regions(performance: DataFrame) -> DataFrame:
                       F.col("_worst.on_time_rate").alias("worst_rate"))
 
 
-def with_previous_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Each distinct snapshot row with the rate of its region's previous snapshot.
-
-    The previous row has the greatest ``calculated_at`` below the row's own
-    (same exact region).  Snapshots are aggregated rows, one per region and
-    refresh, so ordering them per region is cheap.
+def with_previous_snapshot(snapshots: DataFrame, baseline: str = "previous") -> DataFrame:
+    """Each distinct snapshot row with the rate of its region's baseline snapshot.
+
+    With ``baseline="previous"`` the baseline is the row with the greatest
+    ``calculated_at`` below the row's own (same exact region); with
+    ``"first"`` it is the region's earliest row, for every later row.
+    Snapshots are aggregated rows, one per region and refresh, so ordering
+    them per region is cheap.
     """
     s = snapshots.distinct()
     timed = s.filter(F.col("calculated_at").isNotNull())
     w = Window.partitionBy("region").orderBy("calculated_at")
-    timed = timed.withColumns({"_prev_rate": F.lag("on_time_rate").over(w),
+    if baseline == "previous":
+        prev_rate = F.lag("on_time_rate").over(w)
+    elif baseline == "first":
+        prev_rate = F.first("on_time_rate").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    else:
+        raise ValueError(f"unknown baseline {baseline!r}")
+    timed = timed.withColumns({"_prev_rate": prev_rate,
                                "_has_prev": F.lag(F.lit(True)).over(w).isNotNull()})
+    timed = timed.withColumn("_prev_rate", F.when(F.col("_has_prev"), F.col("_prev_rate")))
     untimed = (s.filter(F.col("calculated_at").isNull())
                 .withColumns({"_prev_rate": F.lit(None).cast("decimal(5,2)"), "_has_prev": F.lit(False)}))
     return timed.unionByName(untimed)
 
 
-def region_trend(snapshots: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:
-    """Label every stored snapshot against its region's previous snapshot."""
-    s = with_previous_snapshot(snapshots)
+def region_trend(snapshots: DataFrame, rules: TrendRules = TrendRules(), baseline: str = "previous") -> DataFrame:
+    """Label every stored snapshot against its region's previous (or first) snapshot."""
+    s = with_previous_snapshot(snapshots, baseline)
     return s.select("region", "calculated_at", "on_time_rate",
                     trend_label(F.col("on_time_rate") - F.col("_prev_rate"), rules).alias("trend"))
 

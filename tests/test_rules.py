@@ -214,6 +214,18 @@ def test_region_trend_against_previous(spark):
     assert trend[("west", 2)] == "declining"
     drops = regions.region_drop_alerts(snaps).collect()
     assert drops == []  # a drop of exactly 15 does not fire
+    first = dict(((r.region, r.calculated_at.day), r.trend)
+                 for r in regions.region_trend(snaps, baseline="first").collect())
+    assert [first[("north", d)] for d in (1, 2, 3)] == ["stable", "stable", "improving"]
+
+
+def test_sql_functions(spark):
+    from cargolens.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    got = spark.sql("SELECT risk_level(29), risk_level(80), risk_level(NULL), "
+                    "risk_score_basic(1200.00, 'in_transit', true, 4), risk_score_basic(1000.00, 'in_transit', NULL, 5)"
+                    ).first()
+    assert tuple(got) == ("Low", "Critical", "Low", 90, 0)
 
 
 def test_route_windows_split_at_boundary(spark):
