@@ -194,7 +194,8 @@ def start_risk_scoring(spark: SparkSession, records: DataFrame, stats_dir: str,
         scores = risk.score_events(last, health, perf, rules.risk, rules.bands)
         append_batch(scores.withColumn("updated_at", instant(as_of)), f"{out}/shipment_risk", batch_id)
 
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", f"{ck}/risk_scoring")
+    writer = parsed.writeStream.foreachBatch(ingest.for_each_batch(write)).option("checkpointLocation",
+                                                                                 f"{ck}/risk_scoring")
     return ingest._trigger(writer, trigger).start()
 
 

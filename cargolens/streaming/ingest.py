@@ -41,6 +41,23 @@ DELIVERY_COLUMNS = ["shipment_id", "region", "status", "estimated_delivery_hours
                     "delay_hours", "is_delayed", "on_time", "processed_at"]
 
 
+def for_each_batch(write):
+    """Wrap a batch writer so the micro-batch is computed once for all its actions.
+
+    Without persisting, every action on the batch would re-run its plan,
+    stateful operators included.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _trigger(writer, trigger: str | None):
     """``None`` processes what is available and stops; otherwise a processing-time trigger."""
     if trigger is None:
@@ -69,15 +86,11 @@ def start_event_log(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
     """Append accepted events to ``<output_dir>/events`` and rejects to ``/rejects``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            append_batch(accepted_events(batch).select(*EVENT_LOG_COLUMNS), f"{output_dir}/events", batch_id)
-            rejects = batch.filter(~F.col("accepted")).select("partition", "offset", "payload", "reason")
-            append_batch(rejects, f"{output_dir}/rejects", batch_id)
-        finally:
-            batch.unpersist()
+        append_batch(accepted_events(batch).select(*EVENT_LOG_COLUMNS), f"{output_dir}/events", batch_id)
+        rejects = batch.filter(~F.col("accepted")).select("partition", "offset", "payload", "reason")
+        append_batch(rejects, f"{output_dir}/rejects", batch_id)
 
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_dir}/event_log")
+    writer = parsed.writeStream.foreachBatch(for_each_batch(write)).option("checkpointLocation", f"{checkpoint_dir}/event_log")
     return _trigger(writer, trigger).start()
 
 
@@ -112,7 +125,7 @@ def start_delivery_metrics(parsed: DataFrame, output_dir: str, checkpoint_dir: s
         rows = batch.filter("new").withColumn("processed_at", F.current_timestamp()).select(*DELIVERY_COLUMNS)
         append_batch(rows, f"{output_dir}/delivery_metrics", batch_id)
 
-    writer = (records.writeStream.outputMode("update").foreachBatch(write)
+    writer = (records.writeStream.outputMode("update").foreachBatch(for_each_batch(write))
                      .option("checkpointLocation", f"{checkpoint_dir}/delivery_metrics"))
     return _trigger(writer, trigger).start()
 
@@ -167,7 +180,7 @@ def start_shipment_state(parsed: DataFrame, output_dir: str, checkpoint_dir: str
         if on_batch is not None:
             on_batch(batch.sparkSession, batch, batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
+    writer = (updates.writeStream.outputMode("update").foreachBatch(for_each_batch(write))
                      .option("checkpointLocation", f"{checkpoint_dir}/shipment_state"))
     return _trigger(writer, trigger).start()
 
