@@ -104,3 +104,18 @@ def test_shipment_state_does_not_depend_on_arrival_order(spark):
     run(ingest.start_shipment_state(ingest.parsed_stream(stream_of(spark, folder)), out, f"{out}/ck", trigger=None))
     st = ingest.read_changelog(spark, f"{out}/shipment_state", "shipment_id", ingest.STREAM_STATE_COLUMNS).first()
     assert (st.latitude, st.status, st.actual_delivery_hours, st.is_delayed) == (1.0, "delivered", 13, True)
+
+
+def test_delivery_metrics_and_state_survive_a_restart(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
+    first = spark_rows(streams.stream_delivery_metrics(spark, small_dir, output_dir=f"{out}/t",
+                                                       checkpoint_dir=f"{out}/c"), ("processed_at",))[1]
+    again = spark_rows(streams.stream_delivery_metrics(spark, small_dir, output_dir=f"{out}/t",
+                                                       checkpoint_dir=f"{out}/c"), ("processed_at",))[1]
+    assert_same_rows(again, first)
+    state_first = spark_rows(streams.stream_shipment_state(spark, small_dir, output_dir=f"{out}/s",
+                                                           checkpoint_dir=f"{out}/sc"))[1]
+    state_again = spark_rows(streams.stream_shipment_state(spark, small_dir, output_dir=f"{out}/s",
+                                                           checkpoint_dir=f"{out}/sc"))[1]
+    assert_same_rows(state_again, state_first)
+    assert len({r[0] for r in state_first}) == len(state_first)
