@@ -48,3 +48,28 @@ def export_csv(df: DataFrame, path: str) -> str:
        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
        .csv(path))
     return path
+
+
+def publish_records(records: DataFrame, fmt: str = "kafka", options: dict | None = None,
+                    path: str | None = None) -> None:
+    """Write keyed records (``key``, ``value``) to the event topic or to files.
+
+    ``fmt="kafka"`` needs ``kafka.bootstrap.servers`` and ``topic`` in
+    ``options``; any file format writes the records under ``path``.
+    """
+    writer = records.write.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        writer.save()
+    else:
+        writer.mode("overwrite").save(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 1000) -> None:
+    """Append rows to a database table over JDBC, ``batch_size`` rows per round trip.
+
+    A replayed batch appends again, so callers pair it with
+    :func:`cargolens.operators.state.insert_if_absent` when rows must not repeat.
+    """
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode("append").jdbc(url, table, properties=props)

@@ -65,15 +65,30 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+RECORD_IDENTITY = ["topic", "partition", "offset"]
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Hash-distribute raw records by their identity to the shuffle width.
+
+    Parsing JSON is the CPU-heavy step; a topic has fewer partitions (and a
+    replayed file fewer splits) than the cluster has cores, so records are
+    spread before parsing.  The deduplication that follows needs exactly
+    this distribution, so no further exchange is planned.
+    """
+    width = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(width, *RECORD_IDENTITY)
+
+
 def parsed_stream(records: DataFrame, dedup_delay: str = "2 hours") -> DataFrame:
     """Parsed records with repeated deliveries of a (topic, partition, offset) dropped.
 
     Copies of a record share its record time, so deduplicating within a
     watermark on record time is exact while keeping the state bounded.
     """
-    parsed = parse_records(records)
+    parsed = parse_records(spread(records))
     return (parsed.withWatermark("record_time", dedup_delay)
-                  .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+                  .dropDuplicatesWithinWatermark(RECORD_IDENTITY))
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -141,9 +156,9 @@ def start_route_performance(records: DataFrame, output_dir: str, checkpoint_dir:
     event time, so they are dropped within that same watermark.  The Parquet
     sink commits through its own log, so output is exactly once.
     """
-    parsed = parse_records(records).filter(F.col("accepted") & F.col("event_timestamp").isNotNull())
+    parsed = parse_records(spread(records)).filter(F.col("accepted") & F.col("event_timestamp").isNotNull())
     parsed = (parsed.withWatermark("event_timestamp", watermark)
-                    .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+                    .dropDuplicatesWithinWatermark(RECORD_IDENTITY))
     ev = accepted_events(parsed)
     routes = finish_routes(route_aggregates(ev, width))
     writer = (routes.writeStream.outputMode("append").format("parquet")
