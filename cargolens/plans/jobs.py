@@ -431,46 +431,55 @@ def shipment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, delayed events, on-time rate and mean delivery hours."""
     return metrics.status_distribution(_events(spark, data_dir))
 
 
 @job
 def volume_by_minute(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Events per exact status value."""
     return metrics.volume_by_minute(_events(spark, data_dir), start, end)
 
 
 @job
 def volume_by_hour(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Events and delayed events per minute of event time."""
     return metrics.volume_by_hour(_events(spark, data_dir), as_of)
 
 
 @job
 def delivery_time_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Events of the trailing 24 hours by hour-of-day label."""
     return metrics.delivery_time_trend(_events(spark, data_dir), start, end)
 
 
 @job
 def delivery_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual delivery hours per minute of event time."""
     return metrics.delivery_trends(_events(spark, data_dir))
 
 
 @job
 def region_on_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual and estimated hours of delivered events per region."""
     return metrics.region_on_time_split(_events(spark, data_dir))
 
 
 @job
 def warehouse_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per region split by the stored delay flag."""
     return metrics.warehouse_analytics(_events(spark, data_dir))
 
 
 @job
 def approx_daily_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time warehouse scorecard, busiest first."""
     return metrics.approx_daily_shipments(_events(spark, data_dir))
 
 
 @job
 def delivery_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct shipments per warehouse and UTC day."""
     return metrics.delivery_hours_percentiles(_events(spark, data_dir))
 
 
@@ -478,11 +487,13 @@ def delivery_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def executive_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact median, 90th and 99th percentile of actual hours per region."""
     return executive.executive_summary(_events(spark, data_dir), read_table(spark, data_dir, "violation_log"), as_of)
 
 
 @job
 def executive_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All-time event KPIs beside violations recorded in the trailing 24 hours."""
     return executive.executive_overview(_events(spark, data_dir), read_table(spark, data_dir, "risk_scores"),
                                         _health(spark, data_dir, as_of),
                                         read_table(spark, data_dir, "violation_log"), as_of)
@@ -530,6 +541,7 @@ def delay_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 @job
 def daily_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = 50) -> DataFrame:
+    """Six executive KPIs with nulls as zero, also as one JSON object."""
     return shipments.daily_digest(_events(spark, data_dir), as_of, n)
 
 
