@@ -63,8 +63,12 @@ def rounded_mean_decimal(total_hundredths, count, precision: int = 10) -> Column
 
 
 def hundredths(c) -> Column:
-    """The unscaled value of a 2-decimal number as a long (for exact sums)."""
-    return (_col(c) * F.lit(100)).cast("long")
+    """A number in hundredths as a long (for exact sums).
+
+    Exact for ``decimal(_, 2)`` values; a double is rounded to the nearest
+    hundredth first, so 642.81 (stored as 642.80999...) counts as 64281.
+    """
+    return F.round(_col(c) * F.lit(100)).cast("long")
 
 
 def count_where(cond: Column) -> Column:
