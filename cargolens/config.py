@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 DEFAULT_AS_OF = datetime(2026, 5, 31, 0, 0, 0, tzinfo=timezone.utc)
 
 # Shipment status values written by the producers.
-STATUS_CREATED = "created"
 STATUS_IN_TRANSIT = "in_transit"
 STATUS_DELIVERED = "delivered"
 STATUS_DELAYED = "delayed"

@@ -54,10 +54,7 @@ def conform_shipments(decoded: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     distance, distance_ok = _two_decimals("distance_km")
     reason = (F.when(too_long, F.lit(REJECT_TOO_LONG))
                .when(~(weight_ok & distance_ok), F.lit(REJECT_OUT_OF_RANGE)))
-    return decoded.select(
-        "partition", "offset", "shipment_id", "vehicle_id", "warehouse_id", "region", "latitude", "longitude",
-        "status", weight.alias("weight_kg"), distance.alias("distance_km"),
-        is_delayed_expr(STATUS_OR_HOURS).alias("is_delayed"), "created_at", "estimated_delivery_hours",
-        "actual_delivery_hours", "event_timestamp", instant(as_of).alias("processed_at"),
-        reason.alias("reject_reason"),
-    )
+    return decoded.withColumns({
+        "weight_kg": weight, "distance_km": distance, "is_delayed": is_delayed_expr(STATUS_OR_HOURS),
+        "processed_at": instant(as_of), "reject_reason": reason,
+    }).select(*CONFORMED_COLUMNS)

@@ -13,9 +13,6 @@ from cargolens.config import STATUS_DELIVERED
 from cargolens.functions.exprs import count_where, hundredths, percent, rounded_mean, rounded_mean_decimal
 from cargolens.operators.events import STATUS_OR_HOURS, distinct_events, is_delayed_expr
 
-ROUTE_COLUMNS = ["region", "window_start", "window_end", "total_shipments", "delayed_shipments",
-                 "delivered_shipments", "avg_delivery_hours", "avg_distance_km", "on_time_rate"]
-
 
 def route_aggregates(events: DataFrame, width: str = "5 minutes", time_col: str = "event_timestamp") -> DataFrame:
     """Raw per-(region, window) sums; shared by the batch and streaming forms.

@@ -10,8 +10,6 @@ from cargolens.functions.exprs import band
 from cargolens.operators.frames import side_by_side
 from cargolens.operators.windows import trailing_window
 
-VIOLATION_COLUMNS = ["shipment_id", "warehouse_id", "region", "estimated_hours", "actual_hours",
-                     "violation_hours", "severity"]
 STATE_COLUMNS_NEEDED = ["warehouse_id", "region", "estimated_delivery_hours",
                         "actual_delivery_hours", "created_at"]
 

@@ -87,7 +87,6 @@ WIRE_FIELDS = (
 WIRE_STRING_FIELDS = ("shipment_id", "vehicle_id", "warehouse_id", "region", "status")
 WIRE_DOUBLE_FIELDS = ("latitude", "longitude", "weight_kg", "distance_km")
 WIRE_INT_FIELDS = ("estimated_delivery_hours", "actual_delivery_hours")
-WIRE_TIME_FIELDS = ("created_at", "timestamp")
 # Fields an event cannot be stored without.
 WIRE_REQUIRED_FIELDS = ("shipment_id", "vehicle_id", "status")
 

@@ -207,7 +207,3 @@ def read_changelog(spark: SparkSession, table_dir: str, key: str, schema_columns
     latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
-
-def read_appends(spark: SparkSession, table_dir: str, columns) -> DataFrame:
-    """All rows of a per-batch append table, without the batch folder column."""
-    return spark.read.parquet(table_dir).select(*columns)

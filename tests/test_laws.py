@@ -94,3 +94,26 @@ def test_dedupe_job_writes_one_row_per_event(spark, odd_dir):
     out = jobs.dedupe_event_log(spark, odd_dir)
     events = read_table(spark, odd_dir, "shipment_events")
     assert out.count() == events.select("event_seq").distinct().count()
+
+
+def test_published_records_decode_back(spark, small_dir, tmp_path):
+    from cargolens.sources.sinks import publish_records
+    events = ev_ops.distinct_events(read_table(spark, small_dir, "shipment_events"))
+    records = messages.to_topic_records(messages.encode_events(events))
+    publish_records(records, "parquet", path=str(tmp_path / "topic"))
+    back = spark.read.parquet(str(tmp_path / "topic"))
+    assert back.columns == ["key", "value"] and back.count() == events.count()
+
+
+def test_refresh_schedule_runs_on_the_trigger_clock(spark, tmp_path):
+    import time
+    from cargolens.plans.streams import start_refresh_schedule
+    seen = []
+    query = start_refresh_schedule(spark, seen.append, str(tmp_path / "ck"), interval="1 second")
+    try:
+        deadline = time.time() + 60
+        while len(seen) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert seen[:2] == [0, 1]
