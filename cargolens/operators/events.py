@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.config import DELAY_GRACE_HOURS, STATUS_DELAYED
+from cargolens.sources.tables import ONE_ROW_PER_EVENT
 
 STATUS_OR_HOURS = "status_or_hours"
 HOURS_ONLY = "hours_only"
@@ -24,8 +25,12 @@ def distinct_events(events: DataFrame) -> DataFrame:
     last) is kept, so the choice is reproducible whatever the partitioning.
     Expressed as ``row_number() = 1`` over ``event_seq``, so Spark plans a
     partial group limit before the shuffle; callers project only the columns
-    they need first, which keeps the shuffle narrow.
+    they need first, which keeps the shuffle narrow.  A frame read from a
+    compacted log (``event_seq`` tagged one row per event) is returned as
+    it is, with no shuffle.
     """
+    if events.schema["event_seq"].metadata.get(ONE_ROW_PER_EVENT):
+        return events
     ties = [F.col(c).asc_nulls_last() for c in events.columns if c not in ("event_seq", "processed_at")]
     w = Window.partitionBy("event_seq").orderBy(F.col("processed_at").asc_nulls_last(), *ties)
     return (events.withColumn("_first_write", F.row_number().over(w))

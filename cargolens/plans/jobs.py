@@ -35,7 +35,8 @@ from cargolens.operators import (
 from cargolens.schemas import EVENT_COLUMNS
 from cargolens.sources import messages
 from cargolens.sources.store import store_csv, store_table
-from cargolens.sources.tables import read_table
+from cargolens.sources.sinks import write_parquet
+from cargolens.sources.tables import read_table, write_compacted_marker
 from cargolens.sources.workspace import run_dir
 
 
@@ -129,12 +130,20 @@ def conform_shipments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 # ---------------------------------------------------------------- event log and state
 
 @job
-def dedupe_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the log to one row per event and store it by UTC event date."""
+def dedupe_event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compact the log to one row per event and store it by UTC event date.
+
+    The compacted log is written as ``<output_dir>/shipment_events.parquet``
+    (default: a fresh folder under the work folder) with a marker file, so a
+    data folder holding it serves every other job without the compaction
+    shuffle, and trailing windows read only recent date partitions' row
+    groups.
+    """
     compact = ev_ops.distinct_events(_events(spark, data_dir))
-    stored = store_table(spark, "dedupe_event_log", "shipment_events",
-                         compact.withColumn("event_date", ev_ops.event_date_column()), ["event_date"])
-    return stored.select(*EVENT_COLUMNS)
+    folder = f"{output_dir or run_dir(spark, 'dedupe_event_log')}/shipment_events.parquet"
+    write_parquet(compact.withColumn("event_date", ev_ops.event_date_column()), folder, ["event_date"])
+    write_compacted_marker(spark, folder)
+    return read_table(spark, folder.rsplit("/", 1)[0], "shipment_events")
 
 
 @job

@@ -11,15 +11,49 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.schemas import TABLES
+from cargolens.schemas import EVENT_COLUMNS, TABLES
+
+# A compacted event log (one row per event, written by the compaction job)
+# carries this marker file; readers then skip compaction.
+COMPACTED_MARKER = "_ONE_ROW_PER_EVENT"
+# Column metadata flag saying a frame holds one row per ``event_seq``.
+ONE_ROW_PER_EVENT = "cargolens.one_row_per_event"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def mark_one_row_per_event(events: DataFrame) -> DataFrame:
+    """Tag ``event_seq`` so compaction knows the frame is already compacted."""
+    return events.withMetadata("event_seq", {ONE_ROW_PER_EVENT: True})
+
+
+def write_compacted_marker(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{COMPACTED_MARKER}")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hadoop_path, True).close()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a stored table by name, optionally projecting ``columns``."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a stored table by name, optionally projecting ``columns``.
+
+    A compacted event log (see :func:`write_compacted_marker`) is read with
+    its date partitions and tagged as one row per event, so jobs over it
+    skip the compaction shuffle.
+    """
+    path = table_path(data_dir, name)
+    if name == "shipment_events" and _exists(spark, f"{path}/{COMPACTED_MARKER}"):
+        df = mark_one_row_per_event(spark.read.schema(TABLES[name]).parquet(path).select(*EVENT_COLUMNS))
+    else:
+        df = spark.read.schema(TABLES[name]).parquet(path)
     return df.select(*columns) if columns else df
