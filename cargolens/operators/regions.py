@@ -107,26 +107,30 @@ def best_worst_regions(performance: DataFrame) -> DataFrame:
 def with_previous_snapshot(snapshots: DataFrame, baseline: str = "previous") -> DataFrame:
     """Each distinct snapshot row with the rate of its region's baseline snapshot.
 
-    With ``baseline="previous"`` the baseline is the row with the greatest
-    ``calculated_at`` below the row's own (same exact region); with
-    ``"first"`` it is the region's earliest row, for every later row.
-    Snapshots are aggregated rows, one per region and refresh, so ordering
-    them per region is cheap.
+    With ``baseline="previous"`` the baseline is the snapshot at the greatest
+    ``calculated_at`` strictly below the row's own (same exact region); with
+    ``"first"`` it is the region's earliest snapshot, for every later row.
+    Rows sharing an instant are never each other's baseline; when several
+    rows share the baseline instant, the highest rate among them counts.
+    The ordering runs over one row per region and instant (snapshots are
+    already aggregated rows), then joins back to the snapshots.
     """
     s = snapshots.distinct()
     timed = s.filter(F.col("calculated_at").isNotNull())
+    instants = timed.groupBy("region", "calculated_at").agg(F.max("on_time_rate").alias("_rate_at"))
     w = Window.partitionBy("region").orderBy("calculated_at")
     if baseline == "previous":
-        prev_rate = F.lag("on_time_rate").over(w)
+        prev_rate = F.lag("_rate_at").over(w)
     elif baseline == "first":
-        prev_rate = F.first("on_time_rate").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        prev_rate = F.first("_rate_at").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     else:
         raise ValueError(f"unknown baseline {baseline!r}")
-    timed = timed.withColumns({"_prev_rate": prev_rate,
-                               "_has_prev": F.lag(F.lit(True)).over(w).isNotNull()})
-    timed = timed.withColumn("_prev_rate", F.when(F.col("_has_prev"), F.col("_prev_rate")))
+    has_prev = F.lag(F.lit(True)).over(w).isNotNull()
+    instants = instants.select("region", "calculated_at", has_prev.alias("_has_prev"),
+                               F.when(has_prev, prev_rate).alias("_prev_rate"))
+    timed = timed.join(instants, ["region", "calculated_at"])
     untimed = (s.filter(F.col("calculated_at").isNull())
-                .withColumns({"_prev_rate": F.lit(None).cast("decimal(5,2)"), "_has_prev": F.lit(False)}))
+                .withColumns({"_has_prev": F.lit(False), "_prev_rate": F.lit(None).cast("decimal(5,2)")}))
     return timed.unionByName(untimed)
 
 
@@ -175,9 +179,13 @@ def daily_region_drop_alerts(history: DataFrame, rules: AlertRules = AlertRules(
 
 
 def latest_snapshot_rate(snapshots: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per exact region: the rate of its newest snapshot before ``as_of`` with a rate."""
+    """Per exact region: the rate of its newest snapshot before ``as_of`` with a rate.
+
+    Rows sharing the newest instant resolve to the highest rate.
+    """
     s = snapshots.filter((F.col("calculated_at") < instant(as_of)) & F.col("on_time_rate").isNotNull())
-    return s.groupBy("region").agg(F.max_by("on_time_rate", "calculated_at").alias("previous_rate"))
+    newest = F.max_by("on_time_rate", F.struct("calculated_at", "on_time_rate"))
+    return s.groupBy("region").agg(newest.alias("previous_rate"))
 
 
 def regional_report(snapshots: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

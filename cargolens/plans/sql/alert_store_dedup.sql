@@ -38,8 +38,10 @@ risk AS (SELECT shipment_id, risk_score, CASE WHEN risk_score >= 80 THEN 'Critic
   CASE WHEN len(rules_triggered) > 0 THEN array_to_string(rules_triggered, '; ') ELSE 'No risk factors detected' END AS reason,
   rules_triggered FROM rs),
 dv AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_delayed) AS d FROM st_r),
-prevsnap AS (SELECT region, arg_max(on_time_rate, calculated_at) AS previous_rate FROM region_snapshots
-  WHERE calculated_at < TIMESTAMPTZ '2026-05-31 00:00:00+00' AND on_time_rate IS NOT NULL GROUP BY region),
+ps AS (SELECT * FROM region_snapshots WHERE calculated_at < TIMESTAMPTZ '2026-05-31 00:00:00+00' AND on_time_rate IS NOT NULL),
+prevsnap AS (SELECT ps.region, max(ps.on_time_rate) AS previous_rate FROM ps
+  JOIN (SELECT region, max(calculated_at) AS mt FROM ps GROUP BY region) m ON m.region = ps.region AND m.mt = ps.calculated_at
+  GROUP BY ps.region),
 alerts AS (
   SELECT 'delayed_shipment' AS type, CASE WHEN 100 * d > 20 * n THEN 'Critical' WHEN 100 * d > 10 * n THEN 'High' ELSE 'Medium' END AS severity,
     'Delayed shipments (' || CAST(d AS VARCHAR) || ') exceed threshold (10)' AS message,
