@@ -256,3 +256,21 @@ def test_percentiles_exact_small(spark):
     ev = events_df(spark, [event(i, f"S{i}", actual_delivery_hours=h) for i, h in enumerate(range(1, 11))])
     r = metrics.delivery_hours_percentiles(ev).first()
     assert (r.rows, r.p50, r.p90, r.p99) == (10, 5, 9, 10)
+
+
+def test_conform_checks_in_order(spark):
+    from cargolens.operators.conform import conform_shipments
+    cols = ("partition int, offset long, shipment_id string, vehicle_id string, warehouse_id string, region string, "
+            "latitude double, longitude double, status string, weight_kg double, distance_km double, "
+            "created_at timestamp, estimated_delivery_hours int, actual_delivery_hours int, event_timestamp timestamp")
+    # Made-up decoded rows: a 21-character id, an 8-digit weight, a 9-digit weight, both problems, a region of
+    # 50 non-ASCII letters (50 code points, more bytes), and 1.005 km which rounds half away to 1.01.
+    rows = [(0, 1, "S" * 21, "V", "W", "north", None, None, "delayed", 1.0, 1.0, None, 1, 1, None),
+            (0, 2, "S", "V", "W", "north", None, None, "in_transit", 99999999.994, 1.0, None, 1, 1, None),
+            (0, 3, "S", "V", "W", "north", None, None, "in_transit", 99999999.995, 1.0, None, 1, 1, None),
+            (0, 4, "S" * 21, "V", "W", "north", None, None, "in_transit", 1e12, 1.0, None, 1, 1, None),
+            (0, 5, "S", "V", "W", "ö" * 50, None, None, "in_transit", 1.0, 1.005, None, 10, 13, None)]
+    out = {r.offset: r for r in conform_shipments(spark.createDataFrame(rows, cols)).collect()}
+    assert [out[i].reject_reason for i in range(1, 6)] == ["too_long", None, "out_of_range", "too_long", None]
+    assert out[2].weight_kg == Decimal("99999999.99") and out[3].weight_kg is None
+    assert out[5].distance_km == Decimal("1.01") and out[5].is_delayed is True and out[1].is_delayed is True
