@@ -34,7 +34,7 @@ def find_violations(inputs: DataFrame, rules: SlaRules = SlaRules()) -> DataFram
         "shipment_id", "warehouse_id", "region",
         F.col("estimated_delivery_hours").alias("estimated_hours"),
         F.col("actual_delivery_hours").alias("actual_hours"),
-        F.col("_over").cast("decimal(10,2)").alias("violation_hours"),
+        F.col("_over").try_cast("decimal(10,2)").alias("violation_hours"),
         severity.alias("severity"),
     )
 
