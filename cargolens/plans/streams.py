@@ -19,7 +19,7 @@ from cargolens.plans.jobs import job
 from cargolens.schemas import DELIVERY_RECORDS
 from cargolens.sources.messages import DECODED_COLUMNS, decode_events, event_source
 from cargolens.sources.sinks import append_batch, write_parquet
-from cargolens.sources.tables import read_table, table_path
+from cargolens.sources.tables import path_exists, read_table, table_path
 from cargolens.sources.workspace import run_dir
 from cargolens.streaming import ingest
 
@@ -41,13 +41,11 @@ def _await(queries, trigger) -> None:
             q.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
-    try:
+def _read_or_empty(spark: SparkSession, path: str, schema, columns) -> DataFrame:
+    """A sink's rows, or no rows when no micro-batch has written any yet."""
+    if path_exists(spark, path):
         return spark.read.parquet(path).select(*columns)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], schema).select(*columns)
+    return spark.createDataFrame([], schema).select(*columns)
 
 
 _EVENT_LOG_SCHEMA = ("partition int, offset long, record_time timestamp, shipment_id string, vehicle_id string, "
@@ -113,12 +111,9 @@ def stream_shipment_state(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _current_state(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out}/shipment_state"
-    try:
+    if path_exists(spark, path):
         return ingest.read_changelog(spark, path, "shipment_id", ingest.STREAM_STATE_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], _STATE_SCHEMA)
+    return spark.createDataFrame([], _STATE_SCHEMA)
 
 
 def refresh_tables(spark: SparkSession, shipment_state: DataFrame, decoded: DataFrame, warehouse_dim: DataFrame,
@@ -248,12 +243,12 @@ def simple_etl(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_d
     def backfill(session: SparkSession, _changed: DataFrame, batch_id: int) -> None:
         current = _current_state(session, out).select(
             "shipment_id", "region", "status", "estimated_delivery_hours", "actual_delivery_hours", "is_delayed")
-        table = stored.unionByName(_read_or_empty(session, appended_dir, DELIVERY_RECORDS.simpleString()[7:-1],
+        table = stored.unionByName(_read_or_empty(session, appended_dir, DELIVERY_RECORDS,
                                                   delivery.METRIC_COLUMNS))
         append_batch(delivery.new_delivery_records(current, table, as_of), appended_dir, batch_id)
 
     q = ingest.start_shipment_state(ingest.parsed_stream(_records(spark, data_dir)), out, ck, trigger,
                                     on_batch=backfill)
     _await([q], trigger)
-    return stored.unionByName(_read_or_empty(spark, appended_dir, DELIVERY_RECORDS.simpleString()[7:-1],
+    return stored.unionByName(_read_or_empty(spark, appended_dir, DELIVERY_RECORDS,
                                              delivery.METRIC_COLUMNS))

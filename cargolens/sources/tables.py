@@ -24,7 +24,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -52,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     skip the compaction shuffle.
     """
     path = table_path(data_dir, name)
-    if name == "shipment_events" and _exists(spark, f"{path}/{COMPACTED_MARKER}"):
+    if name == "shipment_events" and path_exists(spark, f"{path}/{COMPACTED_MARKER}"):
         df = mark_one_row_per_event(spark.read.schema(TABLES[name]).parquet(path).select(*EVENT_COLUMNS))
     else:
         df = spark.read.schema(TABLES[name]).parquet(path)
