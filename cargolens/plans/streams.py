@@ -134,9 +134,7 @@ def refresh_tables(spark: SparkSession, shipment_state: DataFrame, decoded: Data
     perf = write_and_read(spark, perf_rows, f"{out}/region_performance")
     violations = sla.sla_violations(shipment_state, as_of, rules.sla).withColumn("created_at", stamp)
     write_and_read(spark, violations, f"{out}/sla_violations")
-    last = decoded.groupBy("shipment_id").agg(F.max_by(
-        F.struct(*[c for c in risk.RULE_INPUT_COLUMNS if c != "shipment_id"]),
-        F.struct("record_time", "partition", "offset")).alias("_e")).select("shipment_id", "_e.*")
+    last = ingest.last_decoded_events(decoded, risk.RULE_INPUT_COLUMNS)
     scores = risk.score_events(last, health, perf, rules.risk, rules.bands)
     new_alerts = alerts.generate_alerts(shipment_state, health, scores, perf, snapshots, as_of, rules.alerts)
     return write_and_read(spark, new_alerts, f"{out}/alerts")
@@ -181,9 +179,7 @@ def start_risk_scoring(spark: SparkSession, records: DataFrame, stats_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ev = batch.filter("accepted").select(*DECODED_COLUMNS)
-        last = ev.groupBy("shipment_id").agg(F.max_by(
-            F.struct(*[c for c in risk.RULE_INPUT_COLUMNS if c != "shipment_id"]),
-            F.struct("record_time", "partition", "offset")).alias("_e")).select("shipment_id", "_e.*")
+        last = ingest.last_decoded_events(ev, risk.RULE_INPUT_COLUMNS)
         health = spark.read.parquet(f"{stats_dir}/warehouse_health")
         perf = spark.read.parquet(f"{stats_dir}/region_performance")
         scores = risk.score_events(last, health, perf, rules.risk, rules.bands)
@@ -191,7 +187,7 @@ def start_risk_scoring(spark: SparkSession, records: DataFrame, stats_dir: str,
 
     writer = parsed.writeStream.foreachBatch(ingest.for_each_batch(write)).option("checkpointLocation",
                                                                                  f"{ck}/risk_scoring")
-    return ingest._trigger(writer, trigger).start()
+    return ingest.with_trigger(writer, trigger).start()
 
 
 def _current_risk(spark: SparkSession, out: str) -> DataFrame:

@@ -58,7 +58,7 @@ def for_each_batch(write):
     return run
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     """``None`` processes what is available and stops; otherwise a processing-time trigger."""
     if trigger is None:
         return writer.trigger(availableNow=True)
@@ -106,7 +106,7 @@ def start_event_log(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
         append_batch(rejects, f"{output_dir}/rejects", batch_id)
 
     writer = parsed.writeStream.foreachBatch(for_each_batch(write)).option("checkpointLocation", f"{checkpoint_dir}/event_log")
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def first_terminal_records(events: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def start_delivery_metrics(parsed: DataFrame, output_dir: str, checkpoint_dir: s
 
     writer = (records.writeStream.outputMode("update").foreachBatch(for_each_batch(write))
                      .option("checkpointLocation", f"{checkpoint_dir}/delivery_metrics"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_route_performance(records: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -164,7 +164,7 @@ def start_route_performance(records: DataFrame, output_dir: str, checkpoint_dir:
     writer = (routes.writeStream.outputMode("append").format("parquet")
                     .option("path", f"{output_dir}/route_performance")
                     .option("checkpointLocation", f"{checkpoint_dir}/route_performance"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def shipment_state_updates(events: DataFrame) -> DataFrame:
@@ -180,6 +180,14 @@ def shipment_state_updates(events: DataFrame) -> DataFrame:
     return fold_state(rows, "shipment_id", order, STREAM_STATE_COLUMNS, STREAM_STATE_UPDATES)
 
 
+def last_decoded_events(events: DataFrame, columns) -> DataFrame:
+    """Each shipment's last decoded record, by record time, partition and offset."""
+    cols = [c for c in columns if c != "shipment_id"]
+    order = F.struct("record_time", "partition", "offset")
+    picked = events.groupBy("shipment_id").agg(F.max_by(F.struct(*cols), order).alias("_e"))
+    return picked.select("shipment_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
+
+
 def start_shipment_state(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
                          trigger: str | None = DEFAULT_TRIGGER, on_batch=None) -> StreamingQuery:
     """Maintain shipment state; each batch appends changed rows to a changelog.
@@ -197,7 +205,7 @@ def start_shipment_state(parsed: DataFrame, output_dir: str, checkpoint_dir: str
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(for_each_batch(write))
                      .option("checkpointLocation", f"{checkpoint_dir}/shipment_state"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_changelog(spark: SparkSession, table_dir: str, key: str, schema_columns) -> DataFrame:
