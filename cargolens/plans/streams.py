@@ -19,7 +19,7 @@ from cargolens.plans.jobs import job
 from cargolens.schemas import DELIVERY_RECORDS
 from cargolens.sources.messages import DECODED_COLUMNS, decode_events, event_source
 from cargolens.sources.sinks import append_batch, write_parquet
-from cargolens.sources.tables import path_exists, read_table, table_path
+from cargolens.sources.tables import make_dirs, path_exists, read_table, table_path
 from cargolens.sources.workspace import run_dir
 from cargolens.streaming import ingest
 
@@ -48,11 +48,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema, columns) -> DataFrame
     return spark.createDataFrame([], schema).select(*columns)
 
 
-_EVENT_LOG_SCHEMA = ("partition int, offset long, record_time timestamp, shipment_id string, vehicle_id string, "
-                     "warehouse_id string, region string, latitude double, longitude double, status string, "
-                     "weight_kg double, distance_km double, created_at timestamp, estimated_delivery_hours int, "
-                     "actual_delivery_hours int, event_timestamp timestamp, delay_hours int, is_delayed boolean, "
-                     "on_time boolean")
 _DELIVERY_SCHEMA = ("shipment_id string, region string, status string, estimated_delivery_hours int, "
                     "actual_delivery_hours int, delay_hours int, is_delayed boolean, on_time boolean, "
                     "processed_at timestamp")
@@ -67,16 +62,21 @@ def stream_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None
                checkpoint_dir: str | None = None, trigger: str | None = None) -> DataFrame:
     """Topic records into the event log, delivery metrics and route performance.
 
-    Three streaming queries share the source, each with its own checkpoint.
-    Returns the event log: decoded accepted events with delay flags.
+    The topic is parsed once: one query appends accepted events to an
+    exactly-once Parquet log, another quarantines rejects; delivery metrics
+    and route windows then stream from the log.  Each query has its own
+    checkpoint.  Returns the event log: decoded accepted events with delay
+    flags.
     """
     out, ck = _dirs(spark, "stream_etl", output_dir, checkpoint_dir)
     parsed = ingest.parsed_stream(_records(spark, data_dir))
-    queries = [ingest.start_event_log(parsed, out, ck, trigger),
-               ingest.start_delivery_metrics(parsed, out, ck, trigger),
-               ingest.start_route_performance(_records(spark, data_dir), out, ck, trigger=trigger)]
-    _await(queries, trigger)
-    return _read_or_empty(spark, f"{out}/events", _EVENT_LOG_SCHEMA, ingest.EVENT_LOG_COLUMNS)
+    make_dirs(spark, f"{out}/events")
+    _await([ingest.start_event_log(parsed, out, ck, trigger), ingest.start_quarantine(parsed, out, ck, trigger)],
+           trigger)
+    _await([ingest.start_delivery_metrics(ingest.event_log_stream(spark, out), out, ck, trigger),
+            ingest.start_route_performance_from_log(ingest.event_log_stream(spark, out), out, ck, trigger=trigger)],
+           trigger)
+    return _read_or_empty(spark, f"{out}/events", ingest.EVENT_LOG_SCHEMA, ingest.EVENT_LOG_COLUMNS)
 
 
 @job
@@ -84,7 +84,8 @@ def stream_delivery_metrics(spark: SparkSession, data_dir: str, output_dir: str
                             checkpoint_dir: str | None = None, trigger: str | None = None) -> DataFrame:
     """First terminal record per shipment across micro-batches, never changed once written."""
     out, ck = _dirs(spark, "stream_delivery_metrics", output_dir, checkpoint_dir)
-    q = ingest.start_delivery_metrics(ingest.parsed_stream(_records(spark, data_dir)), out, ck, trigger)
+    events = ingest.accepted_events(ingest.parsed_stream(_records(spark, data_dir)))
+    q = ingest.start_delivery_metrics(events, out, ck, trigger)
     _await([q], trigger)
     return _read_or_empty(spark, f"{out}/delivery_metrics", _DELIVERY_SCHEMA, ingest.DELIVERY_COLUMNS)
 

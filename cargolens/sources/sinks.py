@@ -27,12 +27,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 
 
 def append_batch(df: DataFrame, table_dir: str, batch_id: int,
-                 partition_by: Sequence[str] | None = None) -> str:
+                 partition_by: Sequence[str] | None = None, skip_empty: bool = True) -> str:
     """Append one batch's rows as ``<table_dir>/batch_id=<n>``; replays overwrite it.
 
-    An empty batch writes nothing.
+    With ``skip_empty`` an empty batch writes nothing; the check is one more
+    action, so callers use it on persisted batches.  Without it the batch is
+    written in a single action (an empty batch leaves an empty part).
     """
-    if df.isEmpty():
+    if skip_empty and df.isEmpty():
         return table_dir
     return write_parquet(df, f"{table_dir}/batch_id={batch_id}", partition_by)
 

@@ -32,6 +32,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) if missing, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def mark_one_row_per_event(events: DataFrame) -> DataFrame:
     """Tag ``event_seq`` so compaction knows the frame is already compacted."""
     return events.withMetadata("event_seq", {ONE_ROW_PER_EVENT: True})

@@ -3,9 +3,11 @@
 Each sink is its own streaming query with its own checkpoint, so a restart
 resumes every sink exactly where it stopped:
 
-- ``start_event_log``: decode records, drop repeated deliveries of a record
-  (state bounded by a watermark on record time), add delay flags, and append
-  accepted events and quarantined rejects per micro-batch;
+- ``start_event_log`` / ``start_quarantine``: decode records once, drop
+  repeated deliveries of a record (state bounded by a watermark on record
+  time), add delay flags, and append accepted events to an exactly-once
+  Parquet log and rejects to a quarantine; downstream streams read the log
+  instead of parsing the topic again;
 - ``start_delivery_metrics``: the first terminal record per shipment, kept
   in keyed state (a streaming aggregation) so it is written once and never
   changes;
@@ -33,6 +35,11 @@ from cargolens.sources.sinks import append_batch
 
 DEFAULT_TRIGGER = "10 seconds"
 EVENT_LOG_COLUMNS = DECODED_COLUMNS + ["delay_hours", "is_delayed", "on_time"]
+EVENT_LOG_SCHEMA = ("partition int, offset long, record_time timestamp, shipment_id string, vehicle_id string, "
+                    "warehouse_id string, region string, latitude double, longitude double, status string, "
+                    "weight_kg double, distance_km double, created_at timestamp, estimated_delivery_hours int, "
+                    "actual_delivery_hours int, event_timestamp timestamp, delay_hours int, is_delayed boolean, "
+                    "on_time boolean")
 STREAM_STATE_COLUMNS = ["shipment_id", "vehicle_id", "warehouse_id", "region", "latitude", "longitude", "status",
                         "weight_kg", "distance_km", "is_delayed", "created_at", "estimated_delivery_hours",
                         "actual_delivery_hours", "event_timestamp"]
@@ -98,17 +105,34 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
 
 def start_event_log(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
                     trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Append accepted events to ``<output_dir>/events`` and rejects to ``/rejects``."""
+    """Append accepted events with delay flags to ``<output_dir>/events``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(accepted_events(batch).select(*EVENT_LOG_COLUMNS), f"{output_dir}/events", batch_id)
-        rejects = batch.filter(~F.col("accepted")).select("partition", "offset", "payload", "reason")
-        append_batch(rejects, f"{output_dir}/rejects", batch_id)
+    The Parquet sink commits each micro-batch through its own log, so a
+    replayed batch is not written twice and downstream streams reading the
+    log see every committed file exactly once.
+    """
+    events = accepted_events(parsed).select(*EVENT_LOG_COLUMNS)
+    writer = (events.writeStream.format("parquet").outputMode("append")
+                    .option("path", f"{output_dir}/events")
+                    .option("checkpointLocation", f"{checkpoint_dir}/event_log"))
+    return with_trigger(writer, trigger).start()
 
-    writer = parsed.writeStream.foreachBatch(for_each_batch(write)).option("checkpointLocation", f"{checkpoint_dir}/event_log")
+
+def start_quarantine(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
+                     trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Append records that cannot become events to ``<output_dir>/rejects`` with payload and reason."""
+    rejects = parsed.filter(~F.col("accepted")).select("partition", "offset", "payload", "reason")
+    writer = (rejects.writeStream.format("parquet").outputMode("append")
+                     .option("path", f"{output_dir}/rejects")
+                     .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
     return with_trigger(writer, trigger).start()
 
 
+def event_log_stream(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The event log written by :func:`start_event_log`, read as a stream."""
+    return spark.readStream.schema(EVENT_LOG_SCHEMA).parquet(f"{output_dir}/events")
+
+
 def first_terminal_records(events: DataFrame) -> DataFrame:
     """Per shipment, its first terminal (delivered or delayed) record, never changed.
 
@@ -131,20 +155,43 @@ def first_terminal_records(events: DataFrame) -> DataFrame:
                       (F.col("_first_batch") == F.col("_latest_batch")).alias("new"))
 
 
-def start_delivery_metrics(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
+def start_delivery_metrics(events: DataFrame, output_dir: str, checkpoint_dir: str,
                            trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Append each shipment's first terminal record to ``<output_dir>/delivery_metrics``."""
-    records = first_terminal_records(accepted_events(parsed))
+    """Append each shipment's first terminal record to ``<output_dir>/delivery_metrics``.
+
+    ``events`` are accepted events with delay flags: :func:`accepted_events`
+    of a parsed stream, or the event log read back as a stream.
+    """
+    records = first_terminal_records(events)
 
+    # One action per micro-batch: the batch plan holds the stateful aggregation,
+    # so it is written directly rather than checked for rows first.
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter("new").withColumn("processed_at", F.current_timestamp()).select(*DELIVERY_COLUMNS)
-        append_batch(rows, f"{output_dir}/delivery_metrics", batch_id)
+        append_batch(rows, f"{output_dir}/delivery_metrics", batch_id, skip_empty=False)
 
-    writer = (records.writeStream.outputMode("update").foreachBatch(for_each_batch(write))
+    writer = (records.writeStream.outputMode("update").foreachBatch(write)
                      .option("checkpointLocation", f"{checkpoint_dir}/delivery_metrics"))
     return with_trigger(writer, trigger).start()
 
 
+def start_route_performance_from_log(events: DataFrame, output_dir: str, checkpoint_dir: str,
+                                     watermark: str = "10 minutes", width: str = "5 minutes",
+                                     trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Windowed route performance over the event log stream (already deduplicated)."""
+    ev = events.filter(F.col("event_timestamp").isNotNull()).withWatermark("event_timestamp", watermark)
+    return _start_routes(ev, output_dir, checkpoint_dir, width, trigger)
+
+
+def _start_routes(events: DataFrame, output_dir: str, checkpoint_dir: str, width: str,
+                  trigger: str | None) -> StreamingQuery:
+    routes = finish_routes(route_aggregates(events, width))
+    writer = (routes.writeStream.outputMode("append").format("parquet")
+                    .option("path", f"{output_dir}/route_performance")
+                    .option("checkpointLocation", f"{checkpoint_dir}/route_performance"))
+    return with_trigger(writer, trigger).start()
+
+
 def start_route_performance(records: DataFrame, output_dir: str, checkpoint_dir: str,
                             watermark: str = "10 minutes", width: str = "5 minutes",
                             trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -159,12 +206,7 @@ def start_route_performance(records: DataFrame, output_dir: str, checkpoint_dir:
     parsed = parse_records(spread(records)).filter(F.col("accepted") & F.col("event_timestamp").isNotNull())
     parsed = (parsed.withWatermark("event_timestamp", watermark)
                     .dropDuplicatesWithinWatermark(RECORD_IDENTITY))
-    ev = accepted_events(parsed)
-    routes = finish_routes(route_aggregates(ev, width))
-    writer = (routes.writeStream.outputMode("append").format("parquet")
-                    .option("path", f"{output_dir}/route_performance")
-                    .option("checkpointLocation", f"{checkpoint_dir}/route_performance"))
-    return with_trigger(writer, trigger).start()
+    return _start_routes(accepted_events(parsed), output_dir, checkpoint_dir, width, trigger)
 
 
 def shipment_state_updates(events: DataFrame) -> DataFrame:

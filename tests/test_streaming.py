@@ -76,7 +76,8 @@ def test_first_terminal_record_never_changes(spark):
                     record(1, 7, "B", status="delayed"), record(0, 8, "B", status="delivered")]
     folder = write_batches([later_seen, lower_offset])
     out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
-    run(ingest.start_delivery_metrics(ingest.parsed_stream(stream_of(spark, folder)), out, f"{out}/ck", trigger=None))
+    events = ingest.accepted_events(ingest.parsed_stream(stream_of(spark, folder)))
+    run(ingest.start_delivery_metrics(events, out, f"{out}/ck", trigger=None))
     got = {r.shipment_id: (r.status, r.actual_delivery_hours, r.delay_hours, r.is_delayed)
            for r in spark.read.parquet(f"{out}/delivery_metrics").collect()}
     assert got == {"A": ("delivered", 14, 4, True), "B": ("delivered", None, None, False)}
