@@ -21,11 +21,12 @@ def work_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="cargolens-work-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
-        return local
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cargolens-work-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
 
 
