@@ -1,0 +1 @@
+"""Structured Streaming queries over the event topic (see ``ingest``)."""
