@@ -93,3 +93,13 @@ def score_delay(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Delay probability for every shipment of ``features``."""
     scored = model.transform(features)
     return scored.select("shipment_id", vector_to_array("probability")[1].alias("delay_probability"))
+
+
+def load_delay_model(path: str) -> PipelineModel:
+    """A fitted delay classifier saved by the training job, for scoring new shipments."""
+    return PipelineModel.load(path)
+
+
+def score_new_shipments(model: PipelineModel, state: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Delay probability of shipments from their state, with a previously fitted model."""
+    return score_delay(model, labelled_features(state, warehouses))
