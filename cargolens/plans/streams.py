@@ -212,16 +212,16 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 @job
 def intelligence_etl(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None,
                      checkpoint_dir: str | None = None) -> DataFrame:
-    """Shipment state and risk from the stream, then a refresh of the four intelligence tables.
+    """Shipment state and risk from the stream, with a refresh of the four intelligence tables.
 
-    Returns the refresh's alerts; the state, risk and refresh tables stay
-    under the job's output folder.
+    Returns the refresh's alerts; the state, risk and refresh tables
+    (``stats/``) stay under the job's output folder.
     """
     out, ck = _dirs(spark, "intelligence_etl", output_dir, checkpoint_dir)
     stream_risk_scoring(spark, data_dir, as_of, out, ck)
-    decoded = spark.read.parquet(f"{out}/decoded_events")
-    return refresh_tables(spark, _current_state(spark, out), decoded, read_table(spark, data_dir, "warehouses"),
-                          read_table(spark, data_dir, "region_snapshots"), f"{out}/refresh", as_of)
+    # The refresh that produced the scoring stats ran on the same state and
+    # instant, so its tables are this run's refresh; its alerts are returned.
+    return spark.read.parquet(f"{out}/stats/alerts")
 
 
 @job
