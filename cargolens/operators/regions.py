@@ -69,24 +69,33 @@ def trend_label(change: Column, rules: TrendRules = TrendRules()) -> Column:
              .otherwise(F.lit("stable")))
 
 
+def _with_previous_day(day: DataFrame) -> DataFrame:
+    """Add the same region's on-time rate of the day before, when that day has a row.
+
+    Runs over the aggregated rows (one per region and day), ordering each
+    region's days; no self-join, so the upstream fold is computed once.
+    """
+    w = Window.partitionBy("region").orderBy("as_of")
+    prev_day = F.lag("as_of").over(w)
+    prev_rate = F.lag("on_time_rate").over(w)
+    is_previous_day = prev_day == F.col("as_of") - F.expr("INTERVAL 1 DAY")
+    return day.withColumns({"_p_rate": F.when(is_previous_day, prev_rate),
+                            "_has_prev_day": F.coalesce(is_previous_day, F.lit(False))})
+
+
 def daily_region_history(state: DataFrame, first_cut, last_cut,
                          rules: TrendRules = TrendRules()) -> DataFrame:
     """Region performance at every UTC midnight cut, with trend against the previous day.
 
     A shipment created in ``(cut - 24h, cut]`` belongs to exactly one cut, so
-    all days come from one aggregation.  The previous day's row is found by
-    an equi-join on (region, cut - 1 day) over the aggregated rows.
+    all days come from one aggregation; the previous day's rate comes from
+    the same region's preceding row when it is exactly one day earlier.
     """
     rows = state.withColumn("as_of", daily_cut()).filter(
         (F.col("as_of") >= instant(first_cut)) & (F.col("as_of") <= instant(last_cut)))
-    day = region_stats(rows, ("as_of", "region"))
-    prev = day.select(F.col("region").alias("_p_region"),
-                      (F.col("as_of") + F.expr("INTERVAL 1 DAY")).alias("_p_as_of"),
-                      F.col("on_time_rate").alias("_p_rate"))
-    joined = day.join(prev, F.col("region").eqNullSafe(F.col("_p_region"))
-                      & (F.col("as_of") == F.col("_p_as_of")), "left")
-    return joined.select("as_of", *PERFORMANCE_COLUMNS,
-                         trend_label(F.col("on_time_rate") - F.col("_p_rate"), rules).alias("trend"))
+    day = _with_previous_day(region_stats(rows, ("as_of", "region")))
+    return day.select("as_of", *PERFORMANCE_COLUMNS,
+                      trend_label(F.col("on_time_rate") - F.col("_p_rate"), rules).alias("trend"))
 
 
 def best_worst_regions(performance: DataFrame) -> DataFrame:
@@ -163,18 +172,14 @@ def region_drop_alerts(snapshots: DataFrame, rules: AlertRules = AlertRules()) -
 
 def daily_region_drop_alerts(history: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """Days on which a region's delivered share fell more than 15 points below the day before."""
-    h = history.filter(F.col("region").isNotNull())
-    prev = h.select(F.col("region").alias("_p_region"),
-                    (F.col("as_of") + F.expr("INTERVAL 1 DAY")).alias("_p_as_of"),
-                    F.col("on_time_rate").alias("previous_rate"))
-    joined = h.join(prev, (F.col("region") == F.col("_p_region")) & (F.col("as_of") == F.col("_p_as_of")))
-    fired = joined.filter(F.col("previous_rate") - F.col("on_time_rate")
-                          > F.lit(Decimal(str(rules.region_drop_points))))
+    h = _with_previous_day(history.filter(F.col("region").isNotNull()))
+    fired = h.filter(F.col("_has_prev_day")
+                     & (F.col("_p_rate") - F.col("on_time_rate") > F.lit(Decimal(str(rules.region_drop_points)))))
     return fired.select(
-        "as_of", "region", F.col("previous_rate").cast("decimal(5,2)").alias("previous_rate"),
+        "as_of", "region", F.col("_p_rate").cast("decimal(5,2)").alias("previous_rate"),
         F.col("on_time_rate").cast("decimal(5,2)").alias("current_rate"),
         F.lit("region_performance").alias("type"), F.lit("High").alias("severity"),
-        drop_message(F.col("region"), F.col("previous_rate"), F.col("on_time_rate")).alias("message"),
+        drop_message(F.col("region"), F.col("_p_rate"), F.col("on_time_rate")).alias("message"),
     )
 
 
