@@ -322,7 +322,8 @@ def violation_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 @job
 def sla_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One-row SLA compliance summary."""
-    return sla.sla_metrics(_refresh_state(spark, data_dir), as_of)
+    # Four one-row aggregates read the state; it is written once so the fold runs once.
+    return sla.sla_metrics(_stored_refresh_state(spark, data_dir, "sla_metrics"), as_of)
 
 
 @job
