@@ -36,7 +36,7 @@ from cargolens.schemas import EVENT_COLUMNS
 from cargolens.sources import messages
 from cargolens.sources.store import store_csv, store_table
 from cargolens.sources.sinks import write_parquet
-from cargolens.sources.tables import read_table, write_compacted_marker
+from cargolens.sources.tables import mark_one_row_per_event, read_table, write_compacted_marker
 from cargolens.sources.workspace import run_dir
 
 
@@ -513,13 +513,16 @@ def executive_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def _snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     st = _stored_refresh_state(spark, data_dir, "executive_summary")
     health = _health(spark, data_dir, as_of, shipment_state=st)
-    overview = executive.executive_overview(_events(spark, data_dir), read_table(spark, data_dir, "risk_scores"),
+    # One compaction serves both the event KPIs and the busiest warehouse.
+    events = mark_one_row_per_event(ev_ops.distinct_events(_events(spark, data_dir).select(
+        "event_seq", "processed_at", "is_delayed", "actual_delivery_hours", "warehouse_id")))
+    overview = executive.executive_overview(events, read_table(spark, data_dir, "risk_scores"),
                                             health, read_table(spark, data_dir, "violation_log"), as_of)
     attention = alerts.attention_counts(read_table(spark, data_dir, "risk_scores"), health,
                                         read_table(spark, data_dir, "alert_log"))
     best_worst = regions.best_worst_regions(_region_performance(spark, data_dir, as_of, st))
     return executive.executive_summary_snapshot(overview, attention, best_worst,
-                                                executive.busiest_warehouse(_events(spark, data_dir)), as_of)
+                                                executive.busiest_warehouse(events), as_of)
 
 
 @job
