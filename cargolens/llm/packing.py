@@ -36,7 +36,7 @@ STRETCH = re.compile(f"[{_SPACES}]+(?![^{_SPACES}])| ?[^{_SPACES}]+|[{_SPACES}]"
 #: White space after a space; only then may a space belong to the stretch before it.
 CROWDED = re.compile(rf" [{_SPACES}]")
 #: Words whose ids a task's process keeps.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class _Words(dict):
