@@ -32,7 +32,7 @@ STEMS = (5, 7)
 MOST_MARKS = 5_000
 #: Distinct words that count as one unit of size.
 SIZE_UNIT = 100
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 THRESHOLD = 0.3
 WORDS = re.compile(r"[^\W\d_]+")
 
