@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from cargolens.config import SEVERITY_ORDER, RiskBands
 
 
+LARGEST_VALUE = 10**15
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,7 +36,8 @@ def exact_ratio(num, den, scale: int = 2, precision: int = 10, unit_scale: int =
 
     ``num`` and ``den`` are integral columns; ``num`` is in units of
     ``10**-unit_scale`` (for example hundredths of a ``decimal(10, 2)`` sum).
-    The result is ``decimal(precision, scale)``, null when ``den`` is null or 0.
+    The result is ``decimal(precision, scale)``, null when ``den`` is null or 0
+    and when it has too many digits for that type.
     """
     n = _col(num).cast("long")
     d = _col(den).cast("long")
@@ -43,7 +47,7 @@ def exact_ratio(num, den, scale: int = 2, precision: int = 10, unit_scale: int =
     magnitude = int_div(big_n * F.lit(2) + big_d, big_d * F.lit(2))
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
     unit = F.lit(Decimal(1).scaleb(-scale))
-    value = (signed.cast("decimal(38,0)") * unit).cast(f"decimal({precision},{scale})")
+    value = (signed.cast("decimal(38,0)") * unit).try_cast(f"decimal({precision},{scale})")
     return F.when(d.isNull() | (d == 0), F.lit(None).cast(f"decimal({precision},{scale})")).otherwise(value)
 
 
@@ -67,8 +71,12 @@ def hundredths(c) -> Column:
 
     Exact for ``decimal(_, 2)`` values; a double is rounded to the nearest
     hundredth first, so 642.81 (stored as 642.80999...) counts as 64281.
+    Values of a quadrillion or more count as that, so that one absurd value
+    makes a mean null instead of stopping the query.
     """
-    return F.round(_col(c) * F.lit(100)).cast("long")
+    value = _col(c)
+    bounded = F.when(value > LARGEST_VALUE, LARGEST_VALUE).when(value < -LARGEST_VALUE, -LARGEST_VALUE).otherwise(value)
+    return F.round(bounded * F.lit(100)).cast("long")
 
 
 def count_where(cond: Column) -> Column:

@@ -84,7 +84,7 @@ def score_events(last: DataFrame, health: DataFrame, regions: DataFrame,
     scored = (last.join(wh, F.col("warehouse_id") == F.col("_wh_id"), "left")
                   .withColumn("_busy_key", F.when(F.lower("region") == F.lit(rules.busy_region),
                                                   F.lit(rules.busy_region)))
-                  .join(busy, "_busy_key", "left"))
+                  .join(F.broadcast(busy), "_busy_key", "left"))  # one region, so one row at most
     rate_label = F.format_string("Warehouse %s delay rate %s%%", F.col("warehouse_id"), format_2dp("_wh_rate"))
     rule_list = [
         long_distance_rule(rules),
@@ -140,15 +140,13 @@ def high_risk_shipments(risk_scores: DataFrame, events: DataFrame, n: int = 20,
     """The ``n`` highest stored scores of at least ``min_score``, with region and warehouse.
 
     The ranking needs only the risk table, so the top ``n`` are taken first
-    and only their events are folded into shipment state: the broadcast set
-    is bounded by ``n``, whatever the size of the log.
+    and only their events are folded into shipment state.
     """
     order = [F.col("risk_score").desc(), F.col("shipment_id").asc()]
     top = (risk_scores.filter(F.col("risk_score") >= min_score)
                       .select("shipment_id", "risk_score", "risk_level", "reason")
                       .orderBy(*order).limit(n))
-    ids = F.broadcast(top.select("shipment_id"))
-    state = upsert_shipments(events.join(ids, "shipment_id", "left_semi"),
+    state = upsert_shipments(events.join(top.select("shipment_id"), "shipment_id", "left_semi"),
                              columns=["region", "warehouse_id"])
     return (top.join(state.select("shipment_id", "region", "warehouse_id"), "shipment_id", "left")
                .select("shipment_id", "risk_score", "risk_level", "reason", "region", "warehouse_id")

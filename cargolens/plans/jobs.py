@@ -34,7 +34,7 @@ from cargolens.operators import (
 )
 from cargolens.schemas import EVENT_COLUMNS
 from cargolens.sources import messages
-from cargolens.sources.store import store_csv, store_table
+from cargolens.sources.store import append_new, store_csv, store_table
 from cargolens.sources.sinks import write_parquet
 from cargolens.sources.tables import mark_one_row_per_event, read_table, write_compacted_marker
 from cargolens.sources.workspace import run_dir
@@ -188,12 +188,11 @@ def recent_shipments(spark: SparkSession, data_dir: str, status: str = "", regio
 # ---------------------------------------------------------------- delivery metrics
 
 @job
-def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_metrics(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """First terminal record per shipment; inserts unseen shipments into the table."""
-    records = delivery.delivery_metrics(_events(spark, data_dir))
-    existing = read_table(spark, data_dir, "delivery_records")
-    inserts = state.insert_if_absent(existing, records, ["shipment_id"])
-    store_table(spark, "delivery_metrics", "delivery_records_inserts", inserts)
+    records = store_table(spark, "delivery_metrics", "records", delivery.delivery_metrics(_events(spark, data_dir)))
+    append_new(spark, "delivery_metrics", read_table(spark, data_dir, "delivery_records"), "delivery_records", tables_dir,
+               lambda known: state.insert_if_absent(known, records, ["shipment_id"]))
     return records
 
 
@@ -302,21 +301,23 @@ def regional_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 # ---------------------------------------------------------------- SLA
 
 @job
-def sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
     """SLA violations of the trailing 24 hours; stores new ones once per shipment."""
-    found = sla.sla_violations(_refresh_state(spark, data_dir), as_of)
-    fresh = state.insert_if_absent(read_table(spark, data_dir, "violation_log"), found, ["shipment_id"])
-    store_table(spark, "sla_violations", "violation_log_appends", fresh.withColumn("created_at", instant(as_of)))
+    found = store_table(spark, "sla_violations", "found", sla.sla_violations(_refresh_state(spark, data_dir), as_of))
+    _append_violations(spark, "sla_violations", data_dir, found, as_of, tables_dir)
     return found
 
 
 @job
-def violation_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Violations to append: those of shipments without any stored violation."""
+def violation_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """Violations that this run appends: those of shipments without any stored violation."""
     found = sla.sla_violations(_refresh_state(spark, data_dir), as_of)
-    fresh = state.insert_if_absent(read_table(spark, data_dir, "violation_log"), found, ["shipment_id"])
-    return store_table(spark, "violation_store_dedup", "violation_log_appends",
-                       fresh.withColumn("created_at", instant(as_of)))
+    return _append_violations(spark, "violation_store_dedup", data_dir, found, as_of, tables_dir)
+
+
+def _append_violations(spark: SparkSession, name: str, data_dir: str, found: DataFrame, as_of, tables_dir: str | None) -> DataFrame:
+    return append_new(spark, name, read_table(spark, data_dir, "violation_log"), "violation_log", tables_dir,
+                      lambda known: state.insert_if_absent(known, found, ["shipment_id"]).withColumn("created_at", instant(as_of)))
 
 
 @job
@@ -391,20 +392,20 @@ def _generate_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 @job
-def generate_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def generate_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
     """The four alert kinds for one refresh; appends those not already open."""
-    new_alerts = _generate_alerts(spark, data_dir, as_of)
-    stored = store_table(spark, "generate_alerts", "alerts", new_alerts)
-    store_table(spark, "generate_alerts", "alert_log_appends",
-                alerts.alerts_to_store(stored, read_table(spark, data_dir, "alert_log")))
+    stored = store_table(spark, "generate_alerts", "alerts", _generate_alerts(spark, data_dir, as_of))
+    append_new(spark, "generate_alerts", read_table(spark, data_dir, "alert_log"), "alert_log", tables_dir,
+               lambda known: alerts.alerts_to_store(stored, known))
     return stored
 
 
 @job
-def alert_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Alerts to append: those not already open for the same type, severity and subject."""
-    fresh = alerts.alerts_to_store(_generate_alerts(spark, data_dir, as_of), read_table(spark, data_dir, "alert_log"))
-    return store_table(spark, "alert_store_dedup", "alert_log_appends", fresh)
+def alert_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """Alerts that this run appends: those not already open for the same type, severity and subject."""
+    raised = _generate_alerts(spark, data_dir, as_of)
+    return append_new(spark, "alert_store_dedup", read_table(spark, data_dir, "alert_log"), "alert_log", tables_dir,
+                      lambda known: alerts.alerts_to_store(raised, known))
 
 
 @job
@@ -442,55 +443,55 @@ def shipment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, delayed events, on-time rate and mean delivery hours."""
+    """Events per exact status value."""
     return metrics.status_distribution(_events(spark, data_dir))
 
 
 @job
 def volume_by_minute(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Events per exact status value."""
+    """Events and delayed events per minute of event time."""
     return metrics.volume_by_minute(_events(spark, data_dir), start, end)
 
 
 @job
 def volume_by_hour(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Events and delayed events per minute of event time."""
+    """Events of the trailing 24 hours by hour-of-day label."""
     return metrics.volume_by_hour(_events(spark, data_dir), as_of)
 
 
 @job
 def delivery_time_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Events of the trailing 24 hours by hour-of-day label."""
+    """Mean actual delivery hours per minute of event time."""
     return metrics.delivery_time_trend(_events(spark, data_dir), start, end)
 
 
 @job
 def delivery_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean actual delivery hours per minute of event time."""
+    """Mean actual and estimated hours of delivered events per region."""
     return metrics.delivery_trends(_events(spark, data_dir))
 
 
 @job
 def region_on_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean actual and estimated hours of delivered events per region."""
+    """Events per region split by the stored delay flag."""
     return metrics.region_on_time_split(_events(spark, data_dir))
 
 
 @job
 def warehouse_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per region split by the stored delay flag."""
+    """All-time warehouse scorecard, busiest first."""
     return metrics.warehouse_analytics(_events(spark, data_dir))
 
 
 @job
 def approx_daily_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time warehouse scorecard, busiest first."""
+    """Estimated distinct shipments per warehouse and UTC day."""
     return metrics.approx_daily_shipments(_events(spark, data_dir))
 
 
 @job
 def delivery_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct shipments per warehouse and UTC day."""
+    """Exact median, 90th and 99th percentile of actual hours per region."""
     return metrics.delivery_hours_percentiles(_events(spark, data_dir))
 
 
@@ -498,13 +499,13 @@ def delivery_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def executive_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Exact median, 90th and 99th percentile of actual hours per region."""
+    """All-time event KPIs beside violations recorded in the trailing 24 hours."""
     return executive.executive_summary(_events(spark, data_dir), read_table(spark, data_dir, "violation_log"), as_of)
 
 
 @job
 def executive_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All-time event KPIs beside violations recorded in the trailing 24 hours."""
+    """Six executive KPIs with nulls as zero, also as one JSON object."""
     return executive.executive_overview(_events(spark, data_dir), read_table(spark, data_dir, "risk_scores"),
                                         _health(spark, data_dir, as_of),
                                         read_table(spark, data_dir, "violation_log"), as_of)
@@ -555,7 +556,7 @@ def delay_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 @job
 def daily_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = 50) -> DataFrame:
-    """Six executive KPIs with nulls as zero, also as one JSON object."""
+    """The newest events of the trailing 24 hours, fifty by default."""
     return shipments.daily_digest(_events(spark, data_dir), as_of, n)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cargolens.config import DEFAULT_AS_OF, DEFAULT_RULES
 from cargolens.functions.exprs import instant
@@ -44,7 +45,7 @@ def _await(queries, trigger) -> None:
 def _read_or_empty(spark: SparkSession, path: str, schema, columns) -> DataFrame:
     """A sink's rows, or no rows when no micro-batch has written any yet."""
     if path_exists(spark, path):
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.schema(schema).parquet(path).select(*columns)
     return spark.createDataFrame([], schema).select(*columns)
 
 
@@ -62,23 +63,31 @@ def stream_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None
                checkpoint_dir: str | None = None, trigger: str | None = None) -> DataFrame:
     """Topic records into the event log, delivery metrics and route performance.
 
-    The topic is parsed once: one query appends accepted events to an
-    exactly-once Parquet log, another quarantines rejects; delivery metrics
-    and route windows then stream from the log.  Each query has its own
-    checkpoint.  Returns the event log: decoded accepted events with delay
+    The topic is parsed once: one query appends accepted events to a Parquet
+    log and rejects to a quarantine; delivery metrics and route windows then
+    stream from the log.  Each query has its own checkpoint.  With a trigger
+    the queries keep running, and the log is returned as far as it is written.  Returns the event log: decoded accepted events with delay
     flags.
     """
     out, ck = _dirs(spark, "stream_etl", output_dir, checkpoint_dir)
-    parsed = ingest.parsed_stream(_records(spark, data_dir))
-    make_dirs(spark, f"{out}/events")
-    _await([ingest.start_event_log(parsed, out, ck, trigger), ingest.start_quarantine(parsed, out, ck, trigger)],
-           trigger)
-    _await([ingest.start_delivery_metrics(ingest.event_log_stream(spark, out), out, ck, trigger),
-            ingest.start_route_performance_from_log(ingest.event_log_stream(spark, out), out, ck, trigger=trigger)],
-           trigger)
+    start_stream_etl(spark, _records(spark, data_dir), out, ck, trigger)
     return _read_or_empty(spark, f"{out}/events", ingest.EVENT_LOG_SCHEMA, ingest.EVENT_LOG_COLUMNS)
 
 
+def start_stream_etl(spark: SparkSession, records: DataFrame, out: str, ck: str, trigger: str | None) -> list[StreamingQuery]:
+    """Start the event log and the two queries that read it; returns all three.
+
+    Without a trigger each processes what there is before the next starts.
+    """
+    make_dirs(spark, f"{out}/events")
+    log = ingest.start_event_log(ingest.parsed_stream(records), out, ck, trigger)
+    _await([log], trigger)
+    readers = [ingest.start_delivery_metrics(ingest.event_log_stream(spark, out), out, ck, trigger),
+               ingest.start_route_performance_from_log(ingest.event_log_stream(spark, out), out, ck, trigger=trigger)]
+    _await(readers, trigger)
+    return [log, *readers]
+
+
 @job
 def stream_delivery_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                             checkpoint_dir: str | None = None, trigger: str | None = None) -> DataFrame:

@@ -40,15 +40,18 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int,
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Export as CSV with a header row and no index column.
+    """Export as CSV with one header row and no index column.
 
-    Parts are written in parallel, each with the header; an empty result
-    still gets a header-only file.  Timestamps are ISO-8601 UTC.
+    The rows are written in parallel as parts without a header.  The header is
+    a file of its own whose name sorts first, so the files joined in the order
+    of their names are one CSV.  Timestamps are ISO-8601 UTC.
     """
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-       .csv(path))
+    spark = df.sparkSession
+    df.write.mode("overwrite").option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/header.csv")
+    out = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True)
+    out.write(bytearray(",".join(df.columns) + "\n", "utf-8"))
+    out.close()
     return path
 
 

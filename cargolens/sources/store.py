@@ -6,11 +6,13 @@ overwrites its input or another run's output, and a re-run is a new folder.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.sources.sinks import export_csv, write_parquet
+from cargolens.sources.tables import path_exists
 from cargolens.sources.workspace import run_dir
 
 
@@ -25,6 +27,27 @@ def store_table(spark: SparkSession, job: str, table: str, df: DataFrame,
     return spark.read.parquet(path)
 
 
+def append_new(spark: SparkSession, job: str, base: DataFrame, table: str, tables_dir: str | None,
+               choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append rows to ``<tables_dir>/<table>`` and return those that this run appended.
+
+    ``choose`` gets all rows known so far, those of ``base`` and those that
+    earlier runs appended to the folder, and returns what is new.  The rows
+    are stored with the types of ``base``, so they read back as that table.
+    Without ``tables_dir`` the folder is one of this run alone.
+    """
+    folder = f"{tables_dir or run_dir(spark, job)}/{table}"
+    known = base
+    if path_exists(spark, folder):
+        known = base.unionByName(spark.read.schema(base.schema).parquet(folder))
+    fresh = choose(known)
+    typed = {f.name: F.col(f.name).cast(f.dataType) for f in base.schema if f.name in fresh.columns}
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in base.schema if f.name not in fresh.columns}
+    chosen = store_table(spark, job, f"{table}_appended", fresh)
+    chosen.withColumns(typed | missing).select(*base.columns).write.mode("append").parquet(folder)
+    return chosen
+
+
 def store_csv(spark: SparkSession, job: str, report: str, df: DataFrame) -> str:
     """Export ``df`` as a CSV report for one run of ``job``; returns its folder."""
     return export_csv(df, f"{run_dir(spark, job)}/{report}")

@@ -3,11 +3,10 @@
 Each sink is its own streaming query with its own checkpoint, so a restart
 resumes every sink exactly where it stopped:
 
-- ``start_event_log`` / ``start_quarantine``: decode records once, drop
-  repeated deliveries of a record (state bounded by a watermark on record
-  time), add delay flags, and append accepted events to an exactly-once
-  Parquet log and rejects to a quarantine; downstream streams read the log
-  instead of parsing the topic again;
+- ``start_event_log``: decode records once, leave out records stored before,
+  add delay flags, and append accepted events to a Parquet log and rejects to
+  a quarantine; downstream streams read the log instead of parsing the topic
+  again;
 - ``start_delivery_metrics``: the first terminal record per shipment, kept
   in keyed state (a streaming aggregation) so it is written once and never
   changes;
@@ -32,6 +31,7 @@ from cargolens.operators.routes import finish_routes, route_aggregates
 from cargolens.operators.state import fold_state
 from cargolens.sources.messages import DECODED_COLUMNS, parse_records
 from cargolens.sources.sinks import append_batch
+from cargolens.sources.tables import path_exists
 
 DEFAULT_TRIGGER = "10 seconds"
 EVENT_LOG_COLUMNS = DECODED_COLUMNS + ["delay_hours", "is_delayed", "on_time"]
@@ -87,15 +87,14 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(width, *RECORD_IDENTITY)
 
 
-def parsed_stream(records: DataFrame, dedup_delay: str = "2 hours") -> DataFrame:
-    """Parsed records with repeated deliveries of a (topic, partition, offset) dropped.
+def parsed_stream(records: DataFrame) -> DataFrame:
+    """Parsed records, however late they come.
 
-    Copies of a record share its record time, so deduplicating within a
-    watermark on record time is exact while keeping the state bounded.
+    A record may be delivered again.  Folds by shipment ignore repeats, and the
+    event log leaves out records that it holds already, so no record is ever
+    dropped for its age.
     """
-    parsed = parse_records(spread(records))
-    return (parsed.withWatermark("record_time", dedup_delay)
-                  .dropDuplicatesWithinWatermark(RECORD_IDENTITY))
+    return parse_records(spread(records))
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -103,34 +102,51 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
     return enrich_delay(parsed.filter("accepted").select(*DECODED_COLUMNS), STATUS_OR_HOURS)
 
 
+def not_yet_stored(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
+    """The batch's records, each once, without those that earlier batches stored.
+
+    Only stored rows in the offset ranges that the batch touches are read.
+    """
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(RECORD_IDENTITY)
+    ranges = batch.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    touched = F.lit(False)
+    for r in ranges:
+        touched = touched | ((F.col("partition") == r["partition"]) & F.col("offset").between(r["low"], r["high"]))
+    for table in ("events", "rejects"):
+        if path_exists(spark, f"{output_dir}/{table}"):
+            stored = spark.read.schema("partition int, offset long, batch_id long").parquet(f"{output_dir}/{table}")
+            stored = stored.where(touched & (F.col("batch_id") != batch_id)).select("partition", "offset")
+            once = once.join(stored, ["partition", "offset"], "left_anti")
+    return once
+
+
 def start_event_log(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
                     trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Append accepted events with delay flags to ``<output_dir>/events``.
+    """Append each record once, to ``<output_dir>/events`` or ``<output_dir>/rejects``.
 
-    The Parquet sink commits each micro-batch through its own log, so a
-    replayed batch is not written twice and downstream streams reading the
-    log see every committed file exactly once.
+    Events carry delay flags; records that cannot become events keep their
+    payload and the reason.  The topic is parsed once for both.  A replayed
+    batch leaves a folder that was written completely as it is, so a stream
+    that reads the log sees no row twice.
     """
-    events = accepted_events(parsed).select(*EVENT_LOG_COLUMNS)
-    writer = (events.writeStream.format("parquet").outputMode("append")
-                    .option("path", f"{output_dir}/events")
-                    .option("checkpointLocation", f"{checkpoint_dir}/event_log"))
-    return with_trigger(writer, trigger).start()
-
 
-def start_quarantine(parsed: DataFrame, output_dir: str, checkpoint_dir: str,
-                     trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Append records that cannot become events to ``<output_dir>/rejects`` with payload and reason."""
-    rejects = parsed.filter(~F.col("accepted")).select("partition", "offset", "payload", "reason")
-    writer = (rejects.writeStream.format("parquet").outputMode("append")
-                     .option("path", f"{output_dir}/rejects")
-                     .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = not_yet_stored(batch, output_dir, batch_id)
+        tables = {"events": accepted_events(new).select(*EVENT_LOG_COLUMNS),
+                  "rejects": new.filter(~F.col("accepted")).select("partition", "offset", "payload", "reason")}
+        for table, rows in tables.items():
+            if not path_exists(batch.sparkSession, f"{output_dir}/{table}/batch_id={batch_id}/_SUCCESS"):
+                append_batch(rows, f"{output_dir}/{table}", batch_id, skip_empty=False)
+
+    writer = (parsed.writeStream.foreachBatch(for_each_batch(write))
+                    .option("checkpointLocation", f"{checkpoint_dir}/event_log"))
     return with_trigger(writer, trigger).start()
 
 
 def event_log_stream(spark: SparkSession, output_dir: str) -> DataFrame:
     """The event log written by :func:`start_event_log`, read as a stream."""
-    return spark.readStream.schema(EVENT_LOG_SCHEMA).parquet(f"{output_dir}/events")
+    return spark.readStream.schema(f"{EVENT_LOG_SCHEMA}, batch_id long").parquet(f"{output_dir}/events").drop("batch_id")
 
 
 def first_terminal_records(events: DataFrame) -> DataFrame:

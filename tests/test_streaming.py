@@ -120,3 +120,52 @@ def test_delivery_metrics_and_state_survive_a_restart(spark, small_dir):
                                                            checkpoint_dir=f"{out}/sc"))[1]
     assert_same_rows(state_again, state_first)
     assert len({r[0] for r in state_first}) == len(state_first)
+
+
+def test_first_deliveries_are_kept_however_late_they_come(spark):
+    late = [record(0, 20, "B", record_time=T0 - timedelta(hours=3)), record(0, 21, "C", record_time=T0 - timedelta(days=3))]
+    broken = {**record(1, 5, "X", record_time=T0 - timedelta(days=3)), "value": b"{"}  # deliberately not JSON
+    folder = write_batches([[record(0, 1, "A")], [*late, broken], [late[0], record(0, 1, "A"), broken]])
+    out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
+    for _ in range(2):  # the second run is a restart
+        run(ingest.start_event_log(ingest.parsed_stream(stream_of(spark, folder)), out, f"{out}/ck", trigger=None))
+        events = [(r.offset, r.shipment_id) for r in spark.read.parquet(f"{out}/events").collect()]
+        assert sorted(events) == [(1, "A"), (20, "B"), (21, "C")]
+        assert [r.offset for r in spark.read.parquet(f"{out}/rejects").collect()] == [5]
+    run(ingest.start_shipment_state(ingest.parsed_stream(stream_of(spark, folder)), out, f"{out}/ck-state", trigger=None))
+    state = ingest.read_changelog(spark, f"{out}/shipment_state", "shipment_id", ingest.STREAM_STATE_COLUMNS)
+    assert {r.shipment_id for r in state.collect()} == {"A", "B", "C"}
+
+
+def test_a_topic_stored_as_parts_gives_the_same_rows_as_one_file(spark, small_dir):
+    parts = tempfile.mkdtemp(prefix="cargolens-stream-in-")
+    spark.read.parquet(f"{small_dir}/shipment_messages.parquet").repartition(3).write.parquet(f"{parts}/shipment_messages.parquet")
+    for job, ignored in ((streams.stream_etl, ()), (streams.stream_shipment_state, ())):
+        rows = spark_rows(job(spark, small_dir), ignored)[1]
+        assert rows
+        assert_same_rows(spark_rows(job(spark, parts), ignored)[1], rows)
+
+
+def test_an_absurd_value_gives_null_and_the_stream_goes_on(spark):
+    rows = [record(0, 1, "A", distance_km=1e12), record(0, 2, "B", event_time=T0 + timedelta(minutes=30)),
+            record(0, 3, "C", event_time=T0 + timedelta(minutes=60))]
+    folder = write_batches([[r] for r in rows])
+    out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
+    run(ingest.start_route_performance(stream_of(spark, folder), out, f"{out}/ck", trigger=None))
+    got = {r.window_start: r.avg_distance_km for r in spark.read.parquet(f"{out}/route_performance").collect()}
+    assert got[T0.replace(tzinfo=None)] is None and len(got) == 2
+
+
+def test_stream_etl_keeps_running_and_takes_up_new_records(spark):
+    folder = write_batches([[record(0, 1, "A")]])
+    out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
+    queries = streams.start_stream_etl(spark, stream_of(spark, folder), f"{out}/t", f"{out}/c", "1 second")
+    try:
+        queries[0].processAllAvailable()
+        more = write_batches([[record(0, 2, "B", status="delivered")]])
+        os.rename(f"{more}/batch000.parquet", f"{folder}/more.parquet")
+        queries[0].processAllAvailable()
+        assert {r.shipment_id for r in spark.read.parquet(f"{out}/t/events").collect()} == {"A", "B"}
+    finally:
+        for query in queries:
+            query.stop()
