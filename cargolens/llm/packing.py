@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.llm.common import by_size, share_code, shuffle_width, stored
+from cargolens.llm.common import by_size, share_code, shuffle_width
 from cargolens.llm.hashing import mixed, word_hashes
 
 DIMENSIONS, BITS = 4, 9
@@ -145,6 +145,16 @@ def _place_column(column: str = "text"):
     return place(F.col(column))
 
 
+def range_limits(sample: pd.DataFrame, tasks: int) -> np.ndarray:
+    """Last ``place`` of each range but the last, so that ranges hold about equal ``size``."""
+    sample = sample.sort_values("place")
+    upto = (sample["size"] + 1).cumsum().to_numpy()
+    if not len(upto):
+        return np.zeros(0, np.int64)
+    at = np.searchsorted(upto, upto[-1] * np.arange(1, tasks) / tasks)
+    return np.unique(sample["place"].to_numpy(np.int64)[np.minimum(at, len(upto) - 1)])
+
+
 def _pieces(rows: list[tuple], length: int, sequence: int) -> Iterator[tuple]:
     at = 0
     for doc, start, ids, total in rows:
@@ -207,10 +217,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
     place = F.shiftleft(_place_column(), TIE_BITS) + tie
 
     rows = texts.count()
-    sample = stored(texts.sample(min(1.0, RANGE_SAMPLE / max(rows, 1)), seed=1).select(place.alias("place")), "curve-sample")
+    sample = texts.sample(min(1.0, RANGE_SAMPLE / max(rows, 1)), seed=1).select(place.alias("place"), F.coalesce(F.length("text"), F.lit(0)).alias("size"))
     tasks = shuffle_width(spark)
-    ends = sorted(set(sample.approxQuantile("place", [i / tasks for i in range(1, tasks)], 0.2 / tasks))) if tasks > 1 else []
-    limits = np.array(ends, np.int64)
+    limits = range_limits(sample.toPandas(), tasks)
 
     @F.pandas_udf("int")
     def task_of(places: pd.Series) -> pd.Series:
