@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import sqrt
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from cargolens.llm.common import fold, share_code
 
 #: Training documents: at most about this many confirmed toxic ones and others.
-TOXIC_SAMPLE, UNLABELLED_SAMPLE = 3_000, 9_000
+TOXIC_SAMPLE, UNLABELLED_SAMPLE = 2_000, 5_000
 #: A mark is a word or the stem that begins it.  It counts if this many toxic training documents
 #: have it, and if its share among them stands out by this many standard errors.
 LEAST_TOXIC, LEAST_ERRORS = 3, 5.0
@@ -81,9 +82,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -40, 40)))
 
 
-def _chosen(toxic: Sequence[Counter], others: Sequence[Counter]) -> list[str]:
+def _bearers(documents: Sequence[set[str]], among: Container[str] | None = None) -> Counter:
+    """How many of the documents bear each mark."""
+    counts: Counter = Counter()
+    for words in documents:
+        counts.update({m for w in words for m in marks_of(w) if among is None or m in among})
+    return counts
+
+
+def _chosen(toxic: Sequence[set[str]], others: Sequence[set[str]]) -> list[str]:
     """Marks that toxic documents bear clearly more often than the others."""
-    inside, outside = Counter(m for d in toxic for m in d), Counter(m for d in others for m in d)
+    inside = Counter({m: n for m, n in _bearers(toxic).items() if n >= LEAST_TOXIC})
+    outside = _bearers(others, inside)
     t, u = len(toxic), len(others)
 
     def errors(mark: str) -> float:
@@ -91,7 +101,7 @@ def _chosen(toxic: Sequence[Counter], others: Sequence[Counter]) -> list[str]:
         share = (a + b) / (t + u)
         return (a / t - b / u) / sqrt(max(share * (1 - share), 1e-9) * (1 / t + 1 / u))
 
-    told = {m: e for m, a in inside.items() if a >= LEAST_TOXIC and (e := errors(m)) >= LEAST_ERRORS}
+    told = {m: e for m in inside if (e := errors(m)) >= LEAST_ERRORS}
     return sorted(told, key=lambda m: (-told[m], m))[:MOST_MARKS]
 
 
@@ -106,9 +116,8 @@ def learn_nonnegative(toxic: Sequence[set[str]], others: Sequence[set[str]], pri
     start = float(np.log(prior / (1 - prior)))
     if not toxic or not others:
         return ToxicityModel({}, 0.0, start)
-    borne = [Counter(m for w in words for m in marks_of(w)) for words in (*toxic, *others)]
-    place = {m: i for i, m in enumerate(_chosen(borne[: len(toxic)], borne[len(toxic):]))}
-    found = [[(place[m], n) for m, n in d.items() if m in place] for d in borne]
+    place = {m: i for i, m in enumerate(_chosen(toxic, others))}
+    found = [list(Counter(place[m] for w in words for m in marks_of(w) if m in place).items()) for words in (*toxic, *others)]
     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
     column, count = (np.array([x[k] for f in found for x in f], np.int64) for k in (0, 1))
     size = np.array([len(w) for w in (*toxic, *others)]) / SIZE_UNIT
@@ -145,8 +154,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 4, held
     confirmed = judged.where((F.col("toxic") == 1) & (draw < min(1.0, TOXIC_SAMPLE / max(total["toxic"], 1)))).select("doc_id").distinct().withColumn("confirmed", F.lit(1))
     trained = documents.where(fold("doc_id", folds) != held_out).select("doc_id", "text")
     drawn = trained.where(draw < min(1.0, UNLABELLED_SAMPLE / max(size, 1)))
-    toxic = [words_of(r["text"]) for r in trained.join(F.broadcast(confirmed), "doc_id", "left_semi").toLocalIterator()]
-    return learn_nonnegative(toxic, [words_of(r["text"]) for r in drawn.toLocalIterator()], prior)
+
+    def read(rows: DataFrame) -> list[set[str]]:
+        return [set(map(intern, words_of(r["text"]))) for r in rows.select("text").toLocalIterator()]
+
+    return learn_nonnegative(read(trained.join(F.broadcast(confirmed), "doc_id", "left_semi")), read(drawn), prior)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
