@@ -10,7 +10,6 @@ the codes tell which paragraphs and which runs in them do.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import zip_longest
 from zlib import crc32
@@ -75,9 +74,8 @@ def fingerprint_column(spark: SparkSession, text: Column) -> Column:
     share_code(spark)
 
     @F.pandas_udf("string")
-    def mark(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(fingerprint, na_action=None) if len(texts) else texts
+    def mark(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t) for t in texts], dtype=object)
 
     return mark(F.coalesce(text, F.lit("")))
 
