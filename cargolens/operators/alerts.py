@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.config import DEFAULT_AS_OF, AlertRules
@@ -122,3 +122,21 @@ def attention_counts(risk_scores: DataFrame, health: DataFrame, alert_log: DataF
         health.agg(count_where(F.col("bottleneck")).alias("bottlenecks")),
         alert_log.agg(count_where(F.col("resolved") == F.lit(False)).alias("active_alerts")),
     )
+
+
+def alert_incidents(alert_log: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Alerts raised again and again about one subject, as incidents.
+
+    An incident ends when the alert isn't raised for more than ``gap_seconds``.
+    Rows without a creation time are left out.  Repeats are merged before a
+    subject's instants are put in order, so that one subject's share of a task
+    is bounded by the number of refreshes.
+    """
+    raised = alert_log.filter(F.col("created_at").isNotNull()).groupBy(*ALERT_SUBJECT, "created_at").agg(
+        F.max(F.when(F.col("resolved"), F.col("resolved_at"))).alias("resolved_at"))
+    order = Window.partitionBy(*ALERT_SUBJECT).orderBy("created_at")
+    pause = F.unix_micros("created_at") - F.unix_micros(F.lag("created_at").over(order))
+    begins = raised.withColumn("_begins", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("long"))
+    incidents = begins.withColumn("_incident", F.sum("_begins").over(order)).groupBy(*ALERT_SUBJECT, "_incident")
+    return incidents.agg(F.min("created_at").alias("first_raised"), F.max("created_at").alias("last_raised"), F.count(F.lit(1)).alias("times_raised"),
+                         F.max("resolved_at").alias("resolved_at")).drop("_incident")

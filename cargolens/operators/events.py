@@ -15,6 +15,7 @@ from cargolens.sources.tables import ONE_ROW_PER_EVENT
 
 STATUS_OR_HOURS = "status_or_hours"
 HOURS_ONLY = "hours_only"
+STATUSES = ("created", "in_transit", "delivered", "delayed")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -38,6 +39,57 @@ def distinct_events(events: DataFrame) -> DataFrame:
                   .drop("_first_write"))
 
 
+def keep_touched(events: DataFrame, key: str, condition: Column) -> DataFrame:
+    """All rows of the keys that have at least one row meeting ``condition``.
+
+    The condition reaches the scan that finds the keys, so what follows
+    (compaction, state) shuffles the history of those keys alone.
+    """
+    touched = events.filter(condition).select(F.col(key).alias("_touched"))
+    return events.join(touched, F.col(key) == F.col("_touched"), "left_semi")
+
+
+def distinct_events_where(events: DataFrame, condition: Column) -> DataFrame:
+    """The distinct events that meet ``condition``, without compacting the others."""
+    if not events.schema["event_seq"].metadata.get(ONE_ROW_PER_EVENT):
+        events = keep_touched(events, "event_seq", condition)
+    return distinct_events(events).filter(condition)
+
+
+#: White space of any Unicode kind at either end of a text.
+OUTER_SPACE = r"^[\x09-\x0D\x85\p{Z}]+|[\x09-\x0D\x85\p{Z}]+$"
+
+
+def _trimmed(column: str) -> Column:
+    return F.regexp_replace(column, OUTER_SPACE, "")
+
+
+def clean_status() -> Column:
+    """The status in its one spelling; null if empty."""
+    return F.nullif(F.translate(F.lower(_trimmed("status")), "-", "_"), F.lit(""))
+
+
+def has_known_status() -> Column:
+    """Whether the cleaned status is one that shipments can have; never null."""
+    return F.coalesce(clean_status().isin(*STATUSES), F.lit(False))
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """One spelling per warehouse, region and status; a position of 0, 0 is no position.
+
+    Texts that are empty after trimming become null.  Cleaning again changes nothing.
+    """
+    no_position = (F.col("latitude") == 0) & (F.col("longitude") == 0)
+    cleaned = {
+        "warehouse_id": F.nullif(F.upper(_trimmed("warehouse_id")), F.lit("")),
+        "region": F.nullif(F.lower(_trimmed("region")), F.lit("")),
+        "status": clean_status(),
+        "latitude": F.when(~F.coalesce(no_position, F.lit(False)), F.col("latitude")),
+        "longitude": F.when(~F.coalesce(no_position, F.lit(False)), F.col("longitude")),
+    }
+    return events.withColumns(cleaned)
+
+
 def delay_gap(actual: Column | str = "actual_delivery_hours",
               estimated: Column | str = "estimated_delivery_hours") -> Column:
     """Actual minus estimated hours as a long; null if either is null."""

@@ -118,7 +118,7 @@ def with_previous_snapshot(snapshots: DataFrame, baseline: str = "previous") ->
 
     With ``baseline="previous"`` the baseline is the snapshot at the greatest
     ``calculated_at`` strictly below the row's own (same exact region); with
-    ``"first"`` it is the region's earliest snapshot, for every later row.
+    ``"first"`` it is the region's earliest snapshot with a rate, for every later row.
     Rows sharing an instant are never each other's baseline; when several
     rows share the baseline instant, the highest rate among them counts.
     The ordering runs over one row per region and instant (snapshots are
@@ -131,7 +131,7 @@ def with_previous_snapshot(snapshots: DataFrame, baseline: str = "previous") ->
     if baseline == "previous":
         prev_rate = F.lag("_rate_at").over(w)
     elif baseline == "first":
-        prev_rate = F.first("_rate_at").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        prev_rate = F.first("_rate_at", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     else:
         raise ValueError(f"unknown baseline {baseline!r}")
     has_prev = F.lag(F.lit(True)).over(w).isNotNull()

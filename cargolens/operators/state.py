@@ -96,7 +96,7 @@ def insert_if_absent(current: DataFrame, new: DataFrame, keys: Sequence[str],
 
 def upsert_snapshot(current: DataFrame, updates: DataFrame, key: str,
                     keep: Sequence[str] = ()) -> DataFrame:
-    """Replace rows of ``current`` by key with ``updates``; other keys survive.
+    """Replace rows of ``current`` by key with ``updates``; other keys survive.  A null key is a key.
 
     Columns in ``keep`` are insert-only: an existing row keeps its value.
     Presence flags (not ``coalesce``) decide, so an update may set nulls.
@@ -104,7 +104,7 @@ def upsert_snapshot(current: DataFrame, updates: DataFrame, key: str,
     cols = current.columns
     cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in cols]).withColumn("_c_present", F.lit(True))
     upd = updates.select(*[F.col(c).alias(f"_u_{c}") for c in cols]).withColumn("_u_present", F.lit(True))
-    joined = cur.join(upd, F.col(f"_c_{key}") == F.col(f"_u_{key}"), "full_outer")
+    joined = cur.join(upd, F.col(f"_c_{key}").eqNullSafe(F.col(f"_u_{key}")), "full_outer")
     in_upd = F.col("_u_present").isNotNull()
     in_cur = F.col("_c_present").isNotNull()
     out = []

@@ -129,6 +129,18 @@ def warehouse_health_history(state: DataFrame, warehouses: DataFrame | None, fir
     return detect_bottlenecks(stats, warehouses, rules).select("as_of", *HEALTH_COLUMNS)
 
 
+def capacity_forecast(daily: DataFrame, warehouses: DataFrame, rules: BottleneckRules = BottleneckRules()) -> DataFrame:
+    """Each warehouse's daily shipments against its capacity; ``near_limit`` above the bottleneck ratio.
+
+    ``daily`` has ``day, warehouse_id, shipments``; rows without a warehouse are left out.
+    """
+    known = warehouses.select("warehouse_id", F.col("capacity").alias("_capacity"))
+    capacity = F.coalesce("_capacity", F.lit(rules.default_capacity)).cast("int")
+    load = F.when(F.col("capacity") > 0, F.col("shipments") / F.col("capacity")).otherwise(0.0)
+    return (daily.filter(F.col("warehouse_id").isNotNull()).join(known, "warehouse_id", "left").withColumn("capacity", capacity).withColumn("load", load)
+                 .select("day", "warehouse_id", "shipments", "capacity", "load", (F.col("load") > rules.max_volume_ratio).alias("near_limit")))
+
+
 def performance_tier(rate, tiers: DelayTiers = DelayTiers()) -> Column:
     return band(rate, [(Decimal(str(tiers.critical_above)), "Critical"),
                        (Decimal(str(tiers.high_above)), "High"),

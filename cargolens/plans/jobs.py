@@ -32,9 +32,10 @@ from cargolens.operators import (
     state,
     warehouses,
 )
+from cargolens.operators.windows import trailing_window
 from cargolens.schemas import EVENT_COLUMNS
 from cargolens.sources import messages
-from cargolens.sources.store import append_new, store_csv, store_table
+from cargolens.sources.store import append_new, store_csv, store_table, store_version
 from cargolens.sources.sinks import write_parquet
 from cargolens.sources.tables import mark_one_row_per_event, read_table, write_compacted_marker
 from cargolens.sources.workspace import run_dir
@@ -69,34 +70,42 @@ HEALTH_STATE = ["warehouse_id", "is_delayed", "estimated_delivery_hours", "creat
 REFRESH_STATE = sorted(set(HEALTH_STATE + regions.STATE_COLUMNS_NEEDED + sla.STATE_COLUMNS_NEEDED))
 
 
-def _refresh_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _state(spark, data_dir, REFRESH_STATE)
+def _refresh_state(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """State of all shipments, or with ``as_of`` of those that its trailing 24 hours can hold.
+
+    A shipment's creation time is that of one of its events, so shipments
+    without a recent one are left out before any shuffle.
+    """
+    events = _events(spark, data_dir)
+    if as_of is not None:
+        events = ev_ops.keep_touched(events, "shipment_id", trailing_window("created_at", as_of))
+    return state.upsert_shipments(events, REFRESH_STATE)
 
 
-def _stored_refresh_state(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
+def _stored_refresh_state(spark: SparkSession, data_dir: str, job_name: str, as_of=None) -> DataFrame:
     """The refresh state written once for a job that feeds it to several analytics.
 
     Reading the written table back cuts the lineage, so the compaction and
     fold shuffles run once per job and a lost executor does not redo them.
     """
-    return store_table(spark, job_name, "shipment_state", _refresh_state(spark, data_dir))
+    return store_table(spark, job_name, "shipment_state", _refresh_state(spark, data_dir, as_of))
 
 
 def _health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
             shipment_state: DataFrame | None = None) -> DataFrame:
-    st = shipment_state if shipment_state is not None else _refresh_state(spark, data_dir)
+    st = shipment_state if shipment_state is not None else _refresh_state(spark, data_dir, as_of)
     return warehouses.warehouse_health(st, read_table(spark, data_dir, "warehouses"), as_of, rules.bottleneck)
 
 
 def _region_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         shipment_state: DataFrame | None = None) -> DataFrame:
-    st = shipment_state if shipment_state is not None else _refresh_state(spark, data_dir)
+    st = shipment_state if shipment_state is not None else _refresh_state(spark, data_dir, as_of)
     return regions.region_performance(st, as_of)
 
 
 def _shipment_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
                    shipment_state: DataFrame | None = None) -> DataFrame:
-    st = shipment_state if shipment_state is not None else _stored_refresh_state(spark, data_dir, "shipment_risk")
+    st = shipment_state if shipment_state is not None else _stored_refresh_state(spark, data_dir, "shipment_risk", as_of)
     return risk.shipment_risk(_events(spark, data_dir), _health(spark, data_dir, as_of, rules, st),
                               _region_performance(spark, data_dir, as_of, st), rules.risk, rules.bands)
 
@@ -146,6 +155,21 @@ def dedupe_event_log(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_table(spark, folder.rsplit("/", 1)[0], "shipment_events")
 
 
+@job
+def clean_event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Events in one spelling, one row each; events of unknown status go to a quarantine as they were."""
+    out = output_dir or run_dir(spark, "clean_event_log")
+    compact = store_table(spark, "clean_event_log", "distinct_events", ev_ops.distinct_events(_events(spark, data_dir)).select(*EVENT_COLUMNS))
+    write_parquet(compact.filter(~ev_ops.has_known_status()), f"{out}/quarantine")
+    return spark.read.parquet(write_parquet(ev_ops.clean_events(compact.filter(ev_ops.has_known_status())), f"{out}/events"))
+
+
+@job
+def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each shipment departed, was delayed and arrived, with hours waited and travelled."""
+    return shipments.shipment_milestones(_events(spark, data_dir))
+
+
 @job
 def delay_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's delay flag by status or hours."""
@@ -207,12 +231,12 @@ def delivery_metrics_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_
 # ---------------------------------------------------------------- warehouses
 
 @job
-def warehouse_health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Trailing-24-hour warehouse health; stores the table keeping stored capacity."""
-    health = _health(spark, data_dir, as_of)
-    stamped = health.withColumn("last_checked", instant(as_of))
-    stored = store_table(spark, "warehouse_health", "warehouse_health", stamped)
-    return stored.select(*warehouses.HEALTH_COLUMNS)
+def warehouse_health(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """Trailing-24-hour warehouse health; merged into the stored table, which keeps its capacities and idle warehouses."""
+    checked = store_table(spark, "warehouse_health", "checked", _health(spark, data_dir, as_of).withColumn("last_checked", instant(as_of)))
+    store_version(spark, "warehouse_health", "warehouse_health", tables_dir,
+                  lambda current: checked if current is None else state.upsert_snapshot(current, checked, "warehouse_id", keep=["capacity"]))
+    return checked.select(*warehouses.HEALTH_COLUMNS)
 
 
 @job
@@ -223,6 +247,12 @@ def warehouse_health_history(spark: SparkSession, data_dir: str, first_cut=HISTO
     return warehouses.warehouse_health_history(st, read_table(spark, data_dir, "warehouses"), first_cut, last_cut)
 
 
+@job
+def warehouse_capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shipments of each warehouse against its capacity."""
+    return warehouses.capacity_forecast(approx_daily_shipments(spark, data_dir), read_table(spark, data_dir, "warehouses"))
+
+
 @job
 def warehouse_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Warehouses tiered by delay rate, worst first."""
@@ -270,6 +300,12 @@ def region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.region_trend(read_table(spark, data_dir, "region_snapshots"))
 
 
+@job
+def region_trend_first_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored region snapshot labelled against the region's first one with a rate."""
+    return regions.region_trend(read_table(spark, data_dir, "region_snapshots"), baseline="first")
+
+
 @job
 def region_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored snapshots whose rate fell more than 15 points."""
@@ -303,7 +339,7 @@ def regional_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 @job
 def sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
     """SLA violations of the trailing 24 hours; stores new ones once per shipment."""
-    found = store_table(spark, "sla_violations", "found", sla.sla_violations(_refresh_state(spark, data_dir), as_of))
+    found = store_table(spark, "sla_violations", "found", sla.sla_violations(_refresh_state(spark, data_dir, as_of), as_of))
     _append_violations(spark, "sla_violations", data_dir, found, as_of, tables_dir)
     return found
 
@@ -311,7 +347,7 @@ def sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tabl
 @job
 def violation_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
     """Violations that this run appends: those of shipments without any stored violation."""
-    found = sla.sla_violations(_refresh_state(spark, data_dir), as_of)
+    found = sla.sla_violations(_refresh_state(spark, data_dir, as_of), as_of)
     return _append_violations(spark, "violation_store_dedup", data_dir, found, as_of, tables_dir)
 
 
@@ -324,7 +360,7 @@ def _append_violations(spark: SparkSession, name: str, data_dir: str, found: Dat
 def sla_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One-row SLA compliance summary."""
     # Four one-row aggregates read the state; it is written once so the fold runs once.
-    return sla.sla_metrics(_stored_refresh_state(spark, data_dir, "sla_metrics"), as_of)
+    return sla.sla_metrics(_stored_refresh_state(spark, data_dir, "sla_metrics", as_of), as_of)
 
 
 @job
@@ -414,6 +450,12 @@ def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.active_alerts(read_table(spark, data_dir, "alert_log"))
 
 
+@job
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each problem arose, how long it lasted and when it was resolved."""
+    return alerts.alert_incidents(read_table(spark, data_dir, "alert_log"))
+
+
 @job
 def attention_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Critical risks, bottlenecks and unresolved alerts."""
@@ -512,7 +554,7 @@ def executive_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def _snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    st = _stored_refresh_state(spark, data_dir, "executive_summary")
+    st = _stored_refresh_state(spark, data_dir, "executive_summary", as_of)
     health = _health(spark, data_dir, as_of, shipment_state=st)
     # One compaction serves both the event KPIs and the busiest warehouse.
     events = mark_one_row_per_event(ev_ops.distinct_events(_events(spark, data_dir).select(

@@ -74,6 +74,16 @@ def stream_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return _read_or_empty(spark, f"{out}/events", ingest.EVENT_LOG_SCHEMA, ingest.EVENT_LOG_COLUMNS)
 
 
+@job
+def stream_rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                             checkpoint_dir: str | None = None, trigger: str | None = None) -> DataFrame:
+    """The quarantine that the streaming event log writes: each rejected record once, with payload and reason."""
+    out, ck = _dirs(spark, "stream_rejected_messages", output_dir, checkpoint_dir)
+    _await([ingest.start_event_log(ingest.parsed_stream(_records(spark, data_dir)), out, ck, trigger)], trigger)
+    return _read_or_empty(spark, f"{out}/rejects", "partition int, offset long, payload string, reason string",
+                          ["partition", "offset", "payload", "reason"])
+
+
 def start_stream_etl(spark: SparkSession, records: DataFrame, out: str, ck: str, trigger: str | None) -> list[StreamingQuery]:
     """Start the event log and the two queries that read it; returns all three.
 

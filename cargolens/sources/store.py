@@ -48,6 +48,22 @@ def append_new(spark: SparkSession, job: str, base: DataFrame, table: str, table
     return chosen
 
 
+def store_version(spark: SparkSession, job: str, table: str, tables_dir: str | None,
+                  merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write the next version of ``<tables_dir>/<table>`` and return its rows.
+
+    ``merge`` gets the newest version's rows, or None at first.  Older versions
+    stay, so a reader never finds its files gone.  Without ``tables_dir`` the
+    folder is one of this run alone.
+    """
+    folder, version, current = f"{tables_dir or run_dir(spark, job)}/{table}", 0, None
+    if path_exists(spark, folder):
+        stored = spark.read.parquet(folder)
+        version = stored.agg(F.max("version")).first()[0]
+        current = stored.where(F.col("version") == version).drop("version")
+    return spark.read.parquet(write_parquet(merge(current), f"{folder}/version={version + 1}"))
+
+
 def store_csv(spark: SparkSession, job: str, report: str, df: DataFrame) -> str:
     """Export ``df`` as a CSV report for one run of ``job``; returns its folder."""
     return export_csv(df, f"{run_dir(spark, job)}/{report}")

@@ -38,3 +38,9 @@ def test_capacity_lookup_is_broadcast(spark, small_dir):
     df = jobs.warehouse_ranking(spark, small_dir)
     df.collect()
     assert "BroadcastHashJoin" in plan_text(df)
+
+
+def test_recent_questions_push_their_time_filter_to_the_scan(spark, small_dir):
+    for job, column in ((jobs.volume_by_hour, "event_timestamp"), (jobs.daily_report, "event_timestamp"), (jobs.warehouse_ranking, "created_at")):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert f"GreaterThan({column}," in plan

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import tempfile
+from datetime import timedelta
 from pathlib import Path
 
+from builders import AS_OF
 from cargolens.functions.timeparse import parse_iso_timestamp
 from cargolens.plans import jobs
 from cargolens.sources.sinks import export_csv
@@ -39,3 +41,16 @@ def test_report_parts_join_to_one_csv(spark):
 def test_date_time_before_a_newline_is_refused(spark):
     rows = spark.createDataFrame([("2026-05-30T10:15:00Z",), ("2026-05-30T10:15:00Z\n",), ("2026-05-30T10:15\n",)], "t string")
     assert [r.p is None for r in rows.select(parse_iso_timestamp(rows.t).alias("p")).collect()] == [False, True, True]
+
+
+def test_health_table_keeps_idle_warehouses_and_capacities(spark, small_dir):
+    tables = tempfile.mkdtemp(prefix="cargolens-tables-")
+    rebuilt = tempfile.mkdtemp(prefix="cargolens-data-")  # the same tables after every warehouse changed its capacity
+    read_table(spark, small_dir, "shipment_events").write.parquet(f"{rebuilt}/shipment_events.parquet")
+    read_table(spark, small_dir, "warehouses").selectExpr("* EXCEPT (capacity)", "7 AS capacity").write.parquet(f"{rebuilt}/warehouses.parquet")
+    first = {r.warehouse_id: r for r in jobs.warehouse_health(spark, small_dir, AS_OF - timedelta(days=5), tables).collect()}
+    later = {r.warehouse_id: r for r in jobs.warehouse_health(spark, rebuilt, AS_OF, tables).collect()}
+    stored = {r.warehouse_id: r for r in spark.read.parquet(f"{tables}/warehouse_health/version=2").collect()}
+    assert 0 < len(later) < len(first) and set(stored) == set(first)
+    assert any(r.capacity == 7 for r in later.values())
+    assert all(r.capacity == first[w].capacity and r.total_shipments == (later.get(w) or first[w]).total_shipments for w, r in stored.items())

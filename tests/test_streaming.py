@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cargolens.plans import streams
+from cargolens.plans import jobs, streams
 from cargolens.schemas import SHIPMENT_MESSAGES
 from cargolens.streaming import ingest
 from compare import assert_same_rows, spark_rows
@@ -169,3 +169,11 @@ def test_stream_etl_keeps_running_and_takes_up_new_records(spark):
     finally:
         for query in queries:
             query.stop()
+
+
+def test_the_quarantine_holds_each_rejected_record_once(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
+    rejected = spark_rows(jobs.rejected_messages(spark, small_dir).select("partition", "offset", "payload", "reason"))[1]
+    for _ in range(2):  # the second run is a restart
+        found = streams.stream_rejected_messages(spark, small_dir, output_dir=f"{out}/t", checkpoint_dir=f"{out}/c")
+        assert_same_rows(spark_rows(found)[1], rejected)
