@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from cargolens.operators.warehouses import capacity_forecast
 from cargolens.operators.model import delay_label, held_out
 from cargolens.plans import jobs
 from compare import duck
@@ -38,3 +39,10 @@ def test_delay_classifier_ranks_held_out_shipments(spark):
     assert predictions.count() == jobs.upsert_shipments(spark, data_dir).count()
     bounds = predictions.agg(F.min("delay_probability"), F.max("delay_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def test_capacity_forecast_flags_busy_days(spark):
+    daily = spark.createDataFrame([(1, "A", 90.0), (2, "A", 85.0), (1, "B", 5.0), (1, "C", 86.0), (1, None, 99.0)], "day int, warehouse_id string, shipments double")
+    sites = spark.createDataFrame([("A", 100), ("B", 0), ("C", None)], "warehouse_id string, capacity int")
+    got = {(r.day, r.warehouse_id): (r.capacity, r.load, r.near_limit) for r in capacity_forecast(daily, sites).collect()}
+    assert got == {(1, "A"): (100, 0.9, True), (2, "A"): (100, 0.85, False), (1, "B"): (0, 0.0, False), (1, "C"): (100, 0.86, True)}
