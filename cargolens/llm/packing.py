@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.llm.common import by_size, share_code, shuffle_width
@@ -135,14 +135,20 @@ def curve_places(texts: pd.Series) -> np.ndarray:
     return hilbert_place(points, BITS)
 
 
-def _place_column(column: str = "text"):
-    @F.pandas_udf("long")
-    def place(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in frames:
+def _dealing(limits: np.ndarray) -> Column:
+    """Each document's ``place``, where ties are spread by its id, and the ``task`` of the range that holds it.
+
+    One step gives both, so a task needs no second Python process.
+    """
+
+    @F.pandas_udf("place long, task int")
+    def deal(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, ties in frames:
             parts = [curve_places(p["text"]) for p in by_size(iter([texts.to_frame("text")]), "text", 1 << 21)]
-            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0, np.int64))
+            places = (np.concatenate([np.zeros(0, np.int64), *parts]) << TIE_BITS) + ties.to_numpy()
+            yield pd.DataFrame({"place": places, "task": np.searchsorted(limits, places, side="left").astype(np.int32)})
 
-    return place(F.col(column))
+    return deal("text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS)))
 
 
 def range_limits(sample: pd.DataFrame, tasks: int) -> np.ndarray:
@@ -213,18 +219,13 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
     spark.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rsplit("/", 1)[-1]
     texts = documents.select("doc_id", "text")
-    tie = F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))
-    place = F.shiftleft(_place_column(), TIE_BITS) + tie
 
     rows = texts.count()
-    sample = texts.sample(min(1.0, RANGE_SAMPLE / max(rows, 1)), seed=1).select(place.alias("place"), F.coalesce(F.length("text"), F.lit(0)).alias("size"))
+    sample = texts.sample(min(1.0, RANGE_SAMPLE / max(rows, 1)), seed=1).select(
+        _dealing(np.zeros(0, np.int64))["place"].alias("place"), F.coalesce(F.length("text"), F.lit(0)).alias("size"))
     tasks = shuffle_width(spark)
     limits = range_limits(sample.toPandas(), tasks)
 
-    @F.pandas_udf("int")
-    def task_of(places: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(limits, places.to_numpy(), side="left").astype("int32"))
-
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
@@ -244,5 +245,5 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
                 pieces = []
         yield pd.DataFrame(pieces, columns=columns)
 
-    dealt = texts.withColumn("place", place).withColumn("task", task_of("place")).repartitionById(tasks, F.col("task"))
+    dealt = texts.withColumn("dealt", _dealing(limits)).select("doc_id", "text", "dealt.place", "dealt.task").repartitionById(tasks, F.col("task"))
     return dealt.sortWithinPartitions("place", "doc_id").select("doc_id", "text").mapInPandas(pack, PIECE)
