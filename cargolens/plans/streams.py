@@ -9,6 +9,9 @@ same plan continuously; ``event_source`` also subscribes to Kafka.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +23,7 @@ from cargolens.plans.jobs import job
 from cargolens.schemas import DELIVERY_RECORDS
 from cargolens.sources.messages import DECODED_COLUMNS, decode_events, event_source
 from cargolens.sources.sinks import append_batch, write_parquet
-from cargolens.sources.tables import make_dirs, path_exists, read_table, table_path
+from cargolens.sources.tables import folder_names, make_dirs, path_exists, read_table, table_path
 from cargolens.sources.workspace import run_dir
 from cargolens.streaming import ingest
 
@@ -132,7 +135,7 @@ def stream_shipment_state(spark: SparkSession, data_dir: str, output_dir: str |
 def _current_state(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out}/shipment_state"
     if path_exists(spark, path):
-        return ingest.read_changelog(spark, path, "shipment_id", ingest.STREAM_STATE_COLUMNS)
+        return ingest.read_changelog(spark, path, "shipment_id", ingest.STREAM_STATE_COLUMNS, _STATE_SCHEMA)
     return spark.createDataFrame([], _STATE_SCHEMA)
 
 
@@ -187,29 +190,73 @@ def start_refresh_schedule(spark: SparkSession, refresh, checkpoint_dir: str, in
                  .trigger(processingTime=interval).start())
 
 
-def start_risk_scoring(spark: SparkSession, records: DataFrame, stats_dir: str, out: str, ck: str,
-                       as_of=DEFAULT_AS_OF, trigger: str | None = None, rules=DEFAULT_RULES):
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
+def start_risk_scoring(parsed: DataFrame, stats_dir: Callable[[], str], out: str, ck: str,
+                       clock: Callable[[], datetime] = _now, trigger: str | None = None, rules=DEFAULT_RULES) -> StreamingQuery:
     """Score each batch's events against the stats stored by the latest refresh.
 
-    Each shipment's last event in the batch is scored; the scores are
-    appended to the risk changelog, whose newest row per shipment is the
-    current score.
+    ``stats_dir`` gives the folder of that refresh at each batch, and ``clock``
+    the time that its scores are stamped with.  Each shipment's last event in
+    the batch is scored; the scores are appended to the risk changelog, whose
+    newest row per shipment is the current score.
     """
-    parsed = ingest.parsed_stream(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, stats = batch.sparkSession, stats_dir()
         ev = batch.filter("accepted").select(*DECODED_COLUMNS)
         last = ingest.last_decoded_events(ev, risk.RULE_INPUT_COLUMNS)
-        health = spark.read.parquet(f"{stats_dir}/warehouse_health")
-        perf = spark.read.parquet(f"{stats_dir}/region_performance")
+        health = spark.read.parquet(f"{stats}/warehouse_health")
+        perf = spark.read.parquet(f"{stats}/region_performance")
         scores = risk.score_events(last, health, perf, rules.risk, rules.bands)
-        append_batch(scores.withColumn("updated_at", instant(as_of)), f"{out}/shipment_risk", batch_id)
+        append_batch(scores.withColumn("updated_at", instant(clock())), f"{out}/shipment_risk", batch_id)
 
     writer = parsed.writeStream.foreachBatch(ingest.for_each_batch(write)).option("checkpointLocation",
                                                                                  f"{ck}/risk_scoring")
     return ingest.with_trigger(writer, trigger).start()
 
 
+def latest_refresh(spark: SparkSession, out: str) -> str | None:
+    """Folder of the newest complete refresh that :func:`start_intelligence` wrote; its alerts are written last."""
+    for name in reversed(folder_names(spark, f"{out}/refreshes")):
+        if path_exists(spark, f"{out}/refreshes/{name}/alerts/_SUCCESS"):
+            return f"{out}/refreshes/{name}"
+    return None
+
+
+def start_intelligence(spark: SparkSession, records: DataFrame, warehouse_dim: DataFrame, snapshots: DataFrame, out: str, ck: str,
+                       trigger: str = ingest.DEFAULT_TRIGGER, interval: str = "30 seconds",
+                       clock: Callable[[], datetime] = _now) -> list[StreamingQuery]:
+    """Keep shipment state, risk scores and the intelligence tables up to date until stopped.
+
+    The topic is parsed once, into the event log; state and scores stream from
+    it.  Every ``interval`` the tables are refreshed as of ``clock()``.  Each
+    refresh is a folder of its own, so readers never find files gone, and
+    compares regions with the refresh before.  Returns the queries of event
+    log, state, refresh and scores.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    make_dirs(spark, f"{out}/events")
+    log = ingest.start_event_log(ingest.parsed_stream(records), out, ck, trigger)
+    events = ingest.event_log_stream(spark, out).withColumn("accepted", F.lit(True))
+    state_query = ingest.start_shipment_state(events, out, ck, trigger)
+    rates = ["region", "on_time_rate", "calculated_at"]
+
+    def refresh(_batch_id: int) -> None:
+        now, before, known = clock(), latest_refresh(spark, out), snapshots.select(*rates)
+        if before:
+            known = known.unionByName(spark.read.parquet(f"{before}/region_performance").select(*rates))
+        decoded = spark.read.schema(f"{ingest.EVENT_LOG_SCHEMA}, batch_id long").parquet(f"{out}/events")
+        refresh_tables(spark, _current_state(spark, out), decoded, warehouse_dim, known, f"{out}/refreshes/{now:%Y%m%dT%H%M%S%f}", now)
+
+    if latest_refresh(spark, out) is None:
+        refresh(0)  # scores need a first one
+    schedule = start_refresh_schedule(spark, refresh, f"{ck}/refreshes", interval)
+    return [log, state_query, schedule, start_risk_scoring(events, lambda: latest_refresh(spark, out), out, ck, clock, trigger)]
+
+
 def _current_risk(spark: SparkSession, out: str) -> DataFrame:
     return ingest.read_changelog(spark, f"{out}/shipment_risk", "shipment_id", RISK_TABLE_COLUMNS)
 
@@ -224,7 +271,7 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                              f"{out}/decoded_events")
     refresh_tables(spark, _current_state(spark, out), decoded, read_table(spark, data_dir, "warehouses"),
                    read_table(spark, data_dir, "region_snapshots"), f"{out}/stats", as_of)
-    _await([start_risk_scoring(spark, _records(spark, data_dir), f"{out}/stats", out, ck, as_of)], None)
+    _await([start_risk_scoring(ingest.parsed_stream(_records(spark, data_dir)), lambda: f"{out}/stats", out, ck, lambda: as_of)], None)
     return _current_risk(spark, out)
 
 

@@ -46,6 +46,13 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder, none if it is missing, on any file system Hadoop can reach."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
 def mark_one_row_per_event(events: DataFrame) -> DataFrame:
     """Tag ``event_seq`` so compaction knows the frame is already compacted."""
     return events.withMetadata("event_seq", {ONE_ROW_PER_EVENT: True})

@@ -256,19 +256,24 @@ def start_shipment_state(parsed: DataFrame, output_dir: str, checkpoint_dir: str
     events = parsed.filter("accepted").select(*DECODED_COLUMNS)
     updates = shipment_state_updates(events)
 
+    # Alone, the write is the batch's only action, so nothing has to be persisted.
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{output_dir}/shipment_state", batch_id)
+        append_batch(batch, f"{output_dir}/shipment_state", batch_id, skip_empty=on_batch is not None)
         if on_batch is not None:
             on_batch(batch.sparkSession, batch, batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(for_each_batch(write))
+    writer = (updates.writeStream.outputMode("update").foreachBatch(for_each_batch(write) if on_batch else write)
                      .option("checkpointLocation", f"{checkpoint_dir}/shipment_state"))
     return with_trigger(writer, trigger).start()
 
 
-def read_changelog(spark: SparkSession, table_dir: str, key: str, schema_columns) -> DataFrame:
-    """Current rows of a per-batch changelog: each key's row from its latest batch."""
-    log = spark.read.parquet(table_dir)
+def read_changelog(spark: SparkSession, table_dir: str, key: str, schema_columns, schema: str | None = None) -> DataFrame:
+    """Current rows of a per-batch changelog: each key's row from its latest batch.
+
+    With ``schema`` the log can be read while its first batch is still being written.
+    """
+    reader = spark.read.schema(f"{schema}, batch_id long") if schema else spark.read
+    log = reader.parquet(table_dir)
     cols = [c for c in schema_columns if c != key]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cargolens.plans import jobs, streams
-from cargolens.schemas import SHIPMENT_MESSAGES
+from cargolens.schemas import REGION_SNAPSHOTS, SHIPMENT_MESSAGES, WAREHOUSES
 from cargolens.streaming import ingest
 from compare import assert_same_rows, spark_rows
 
@@ -177,3 +178,34 @@ def test_the_quarantine_holds_each_rejected_record_once(spark, small_dir):
     for _ in range(2):  # the second run is a restart
         found = streams.stream_rejected_messages(spark, small_dir, output_dir=f"{out}/t", checkpoint_dir=f"{out}/c")
         assert_same_rows(spark_rows(found)[1], rejected)
+
+
+def test_intelligence_tables_follow_the_topic(spark):
+    folder = write_batches([[record(0, 1, "A")]])
+    out = tempfile.mkdtemp(prefix="cargolens-stream-out-")
+    started = time.time()
+    queries = streams.start_intelligence(
+        spark, stream_of(spark, folder), spark.createDataFrame([], WAREHOUSES), spark.createDataFrame([], REGION_SNAPSHOTS), f"{out}/t", f"{out}/c",
+        trigger="1 second", interval="1 second", clock=lambda: T0 + timedelta(seconds=time.time() - started))
+
+    def wait_for(shipments):
+        for _ in range(120):
+            assert all(q.exception() is None for q in queries)
+            regions = spark.read.parquet(f"{streams.latest_refresh(spark, f'{out}/t')}/region_performance").collect()
+            if [r.total_shipments for r in regions] == [shipments]:
+                return regions[0]
+            time.sleep(0.5)
+        raise AssertionError(f"no refresh holds {shipments} shipments")
+
+    try:
+        assert wait_for(1).on_time_rate == 0
+        more = write_batches([[record(0, 2, "B", status="delivered", actual_delivery_hours=9)]])
+        os.rename(f"{more}/batch000.parquet", f"{folder}/more.parquet")
+        assert wait_for(2).on_time_rate == 50
+        trends = [r.trend for r in spark.read.parquet(f"{out}/t/refreshes/*/region_performance").where("total_shipments = 2").orderBy("calculated_at").collect()]
+        assert trends[0] == "improving" and set(trends[1:]) <= {"stable"}
+        queries[3].processAllAvailable()
+        assert {r.shipment_id for r in spark.read.parquet(f"{out}/t/shipment_risk").collect()} == {"A", "B"}
+    finally:
+        for query in queries:
+            query.stop()
