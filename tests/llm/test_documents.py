@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cargolens.llm.fingerprints import differing_paragraphs, fingerprint, likeness
 from cargolens.llm.langid import identify_languages, learn_languages
-from cargolens.llm.licenses import scan_licenses
+from cargolens.llm.licenses import scan_licenses, standard_notices
 from cargolens.llm.mixing import mix_sources, repeat_copies
 from cargolens.llm.ngram_join import join_similar
 from cargolens.llm.packing import hilbert_place, pack_documents
@@ -159,6 +159,19 @@ def test_notices_are_found_in_place(spark):
     assert sorted(found) == [(1, "MIT", 3), (5, "Apache-2.0", 0), (5, "Apache-2.0", 1807)]
 
 
+def test_notices_are_told_apart_whatever_their_punctuation(spark):
+    gnu = ("/* This {0} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {1} Public License as published by\n"
+           " * the Free Software Foundation; either version {2} of the License, or\n * (at your option) any later version. */")
+    bsd = standard_notices()["BSD-2-Clause"][0]
+    notices = {"GPL-2.0": gnu.format("program", "General", "2"), "GPL-3.0": gnu.format("program", "General", "3"),
+               "LGPL-2.1": gnu.format("library", "Lesser General", "2.1"), "AGPL-3.0": gnu.format("program", "Affero General", "3"),
+               "MIT": "Released under the MIT License, as is", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0 (see there)", "BSD-2-Clause": bsd,
+               "BSD-3-Clause": standard_notices()["BSD-3-Clause"][0], "ISC": standard_notices()["ISC"][0], "CC0-1.0": "SPDX-License-Identifier: CC0-1.0",
+               "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"}
+    documents = spark.createDataFrame([(i, f"some words - before: {text}") for i, text in enumerate(notices.values())], "doc_id long, text string")
+    assert [r.license for r in scan_licenses(documents).orderBy("doc_id").collect()] == list(notices)
+
+
 def test_empty_tables_give_empty_results(spark, no_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
