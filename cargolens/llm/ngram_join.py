@@ -9,8 +9,9 @@ out at once.
    travel as arrays, an n-gram once for each batch, however many texts have it.
 2. Each batch learns its repeated n-grams and orders every set's.
 3. Sets that share a prefix n-gram form groups, which hold every possible link.
-4. Groups are compared in blocks of bounded size.  Length, positional and
-   suffix filters leave few pairs, and each of these is verified once.
+4. Groups are cut into blocks of bounded size, and each pair of blocks is
+   compared in one task.  Length, positional and suffix filters leave few pairs,
+   and each of these is verified once.  Links are counted, never stored.
 """
 
 from __future__ import annotations
@@ -124,49 +125,64 @@ def _order(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _linked(frame: pd.DataFrame) -> pd.DataFrame:
-    """Rows that ask are compared with all of a block; returns each row's group by the smallest id."""
-    frame = frame.sort_values("asks", ascending=False, kind="stable").drop_duplicates("doc_id").reset_index(drop=True)
+    """Compares the sets of a block with each other, or with those of a second block.
+
+    Returns how many documents have a set that each set links with, and each
+    set's group by the smallest id.
+    """
+    frame = frame.sort_values(["second", "doc_id"]).reset_index(drop=True)
+    asking, alone = int((~frame["second"]).sum()), frame["a"].iloc[0] == frame["b"].iloc[0]
+    if len(frame) == 1 or asking == 0 or (asking == len(frame) and not alone):  # one of the two blocks may be empty
+        return pd.DataFrame({"node": [], "other": [], "links": []})
     sets = [np.frombuffer(g, np.uint64) for g in frame["grams"]]
     lengths = np.array([len(s) for s in sets])
     starts = np.cumsum(lengths) - lengths
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    size, before = frame["n_shingles"].to_numpy(), frame["before"].to_numpy()
+    size, before, copies = (frame[c].to_numpy() for c in ("n_shingles", "before", "copies"))
     prefix = np.array([len(p) for p in frame["prefix"]])
-    head_starts = np.cumsum(prefix) - prefix
-    head_place = np.arange(prefix.sum()) - np.repeat(head_starts, prefix)
-    heads = tokens[np.repeat(starts, prefix) + head_place]
-    owner = np.repeat(np.arange(len(sets)), lengths)
-    cells = np.bincount(owner * CELLS + tokens % CELLS, minlength=len(sets) * CELLS).reshape(-1, CELLS)
+    cells = np.bincount(np.repeat(np.arange(len(sets)), lengths) * CELLS + tokens % CELLS, minlength=len(sets) * CELLS).reshape(-1, CELLS)
+    # The sets to compare with: those of the second block, or all of the only one.
+    begin = 0 if alone else asking
+    others = np.arange(begin, len(sets))
+    head_starts = np.cumsum(prefix[begin:]) - prefix[begin:]
+    head_place = np.arange(prefix[begin:].sum()) - np.repeat(head_starts, prefix[begin:])
+    heads = tokens[np.repeat(starts[begin:], prefix[begin:]) + head_place]
     top, below = LEAST.numerator, LEAST.denominator
-    label, place = frame["doc_id"].to_numpy().copy(), np.full(tokens.max() + 1, -1)
-    for i in np.flatnonzero(frame["asks"]):
+    label, links, place = frame["doc_id"].to_numpy().copy(), np.zeros(len(sets), np.int64), np.full(tokens.max() + 1, -1)
+    for i in range(asking):
         own = tokens[starts[i]:starts[i] + lengths[i]]
         place[own[: prefix[i]]] = np.arange(prefix[i])
         # Least overlap for the union's share; then filters by length and by the places of the first common n-gram.
-        need = -(-top * (size[i] + size) // (top + below))
-        common = np.where(place[heads] >= 0, head_place, len(tokens))
-        first = np.minimum.reduceat(common, head_starts)
+        need = -(-top * (size[i] + size[begin:]) // (top + below))
+        met = place[heads]
+        first = np.minimum.reduceat(np.where(met >= 0, head_place, len(tokens)), head_starts)
         meets = first < len(tokens)
-        at = np.where(meets, place[heads[head_starts + np.where(meets, first, 0)]], 0)
-        possible = np.minimum(size[i] - before[i] - at, size - before - first)
+        at = np.where(meets, met[head_starts + np.where(meets, first, 0)], 0)
+        possible = np.minimum(size[i] - before[i] - at, size[begin:] - before[begin:] - first)
         place[own[: prefix[i]]] = -1
-        near = np.flatnonzero(meets & (possible >= need) & (np.minimum(size[i], size) * below >= np.maximum(size[i], size) * top) & (label != label[i]))
-        near = near[np.minimum(cells[i], cells[near]).sum(axis=1) >= need[near]]
-        if len(near):
-            place[own] = 0
-            overlap = np.array([(place[tokens[starts[j]:starts[j] + lengths[j]]] == 0).sum() for j in near])
-            place[own] = -1
-            joined = np.unique(np.append(label[near[overlap >= need[near]]], label[i]))
+        alike = np.minimum(size[i], size[begin:]) * below >= np.maximum(size[i], size[begin:]) * top
+        near = np.flatnonzero(meets & (possible >= need) & alike & (others > i))
+        near = near[np.minimum(cells[i], cells[begin + near]).sum(axis=1) >= need[near]]
+        if len(near) == 0:
+            continue
+        place[own] = 0
+        if 4 * len(near) > len(others):
+            overlap = np.add.reduceat(place[tokens[starts[begin]:]] == 0, starts[begin:] - starts[begin], dtype=np.int64)[near]
+        else:
+            overlap = np.array([np.count_nonzero(place[tokens[starts[j]:starts[j] + lengths[j]]] == 0) for j in begin + near])
+        place[own] = -1
+        linked = begin + near[overlap >= need[near]]
+        links[i] += copies[linked].sum()
+        links[linked] += copies[i]
+        joined = np.unique(np.append(label[linked], label[i]))
+        if len(joined) > 1:
             label[np.isin(label, joined)] = joined[0]
-    return pd.DataFrame({"node": frame["doc_id"], "other": label})
-
-
-def _compare(rows: DataFrame) -> DataFrame:
-    return stored(rows.groupBy("group", "block").applyInPandas(_linked, "node long, other long").where("node != other"), "ngram-links")
+    found = pd.DataFrame({"node": frame["doc_id"], "other": label, "links": links})
+    return found[links > 0]
 
 
 def _links(sets: DataFrame) -> DataFrame:
-    """Links among sets that may have partners, enough to connect all that are linked."""
+    """Links among sets that may have partners: ``node, other, links``, with several rows for a set of a large group."""
     heads = sets.select("doc_id", F.explode("prefix").alias("gram"))
     least = heads.groupBy("gram").agg(F.min("doc_id").alias("other"), F.count("*").alias("n")).where("n > 1")
     met = heads.join(least, "gram").select(F.col("doc_id").alias("node"), "other")
@@ -174,29 +190,20 @@ def _links(sets: DataFrame) -> DataFrame:
     groups = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct()), "ngram-groups")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     rows = groups.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "blocks")
-    rows = stored(sets.join(rows, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).withColumn("asks", F.lit(True)), "ngram-blocks")
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    split = rows.where("blocks > 1")
-    # A group's first set is compared with every block, which ties the blocks together.
-    links = _compare(rows.unionByName(split.where(F.col("doc_id") == F.col("group")).withColumn("block", everywhere)))
-    if split.isEmpty():
-        return links
-    # Sets outside the largest part of a split group are compared with all of it.
-    parts = connected_components(links).withColumnRenamed("node", "doc_id")
-    parted = split.select("doc_id", "group").join(parts, "doc_id", "left").select("doc_id", "group", F.coalesce("component", "doc_id").alias("part"))
-    largest = parted.groupBy("group", "part").count().groupBy("group").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
-    rest = stored(parted.join(largest, "group").where("part != largest").select("doc_id"), "ngram-rest")
-    if rest.isEmpty():
-        return links
-    asking = split.join(rest, "doc_id").withColumn("block", everywhere)
-    return links.unionByName(_compare(split.withColumn("asks", F.lit(False)).unionByName(asking)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # A block meets itself and every other block of its group once.
+    met_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = rows.withColumn("met", met_block).select(
+        "doc_id", "group", F.least("block", "met").alias("a"), F.greatest("block", "met").alias("b"), (F.col("block") > F.col("met")).alias("second"))
+    return stored(sets.join(pairs, "doc_id").groupBy("group", "a", "b").applyInPandas(_linked, "node long, other long, links long"), "ngram-links")
 
 
 def join_similar(documents: DataFrame) -> DataFrame:
-    """Each document's set size and component: ``doc_id, n_shingles, component_id``.
+    """Each document's set size, links and component: ``doc_id, n_shingles, n_links, component_id``.
 
     Two documents link when their sets of 5-word n-grams have a Jaccard
-    similarity of at least 0.75; ``component_id`` is the smallest ``doc_id``
+    similarity of at least 0.75.  ``n_links`` counts the other documents linked
+    directly, equal ones too; ``component_id`` is the smallest ``doc_id``
     reachable by links.  A text with fewer words is one n-gram; null texts and
     texts without words have none and link with nothing.  Other columns are dropped.
     """
@@ -214,9 +221,12 @@ def join_similar(documents: DataFrame) -> DataFrame:
     asked = documents.select("doc_id", "text").mapInPandas(ask, MESSAGE).repartitionById(parts, F.col("part"))
     ordered = asked.mapInPandas(_answer, MESSAGE).groupBy("batch").applyInPandas(_order, SETS)
     found = stored(ordered, "ngram-sets")
-    equal = stored(found.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first")), "equal-sets")
-    sets = found.where("grams is not null").join(equal.select(F.col("first").alias("doc_id")), "doc_id").drop("set")
-    components = connected_components(_links(sets)).withColumnRenamed("node", "first")
-    equal = equal.join(components, "first", "left").select("set", F.coalesce("component", "first").alias("component_id"))
+    equal = stored(found.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "equal-sets")
+    sets = found.where("grams is not null").join(equal.select(F.col("first").alias("doc_id"), "copies"), "doc_id").drop("set")
+    links = _links(sets)
+    components = connected_components(links.select("node", "other")).withColumnRenamed("node", "first")
+    counts = links.groupBy(F.col("node").alias("first")).agg(F.sum("links").alias("links"))
+    equal = equal.join(components, "first", "left").join(counts, "first", "left").select(
+        "set", F.coalesce("component", "first").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return found.select("doc_id", "n_shingles", "set").join(equal, "set", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cargolens.llm import ngram_join
 from cargolens.llm.fingerprints import differing_paragraphs, fingerprint, likeness
 from cargolens.llm.langid import identify_languages, learn_languages
 from cargolens.llm.licenses import scan_licenses, standard_notices
@@ -38,15 +39,24 @@ def components(ids, linked) -> dict:
     return label
 
 
-def test_similar_documents_equal_all_pairs(documents, texts):
+@pytest.mark.parametrize("block", [ngram_join.BLOCK, 3])
+def test_similar_documents_equal_all_pairs(documents, texts, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    texts = [*texts, *(" ".join([*"abcdefghijklmnopqrstuvwxyz"[:k], *map(str, range(40))]) for k in range(12))]  # a chain of near copies
+    documents = documents.select("doc_id", "text").unionByName(
+        documents.sparkSession.createDataFrame(list(enumerate(texts))[-12:], "doc_id long, text string"))
+
     def shingles(text):
         w = words(text)
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
     sets = [shingles(t) for t in texts]
-    want = components(range(len(texts)), lambda a, b: bool(sets[a] & sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar(documents).collect()}
-    assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
+    def linked(a, b):
+        return bool(sets[a] & sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+
+    want = components(range(len(texts)), linked)
+    got = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in join_similar(documents).collect()}
+    assert got == {i: (len(s), sum(linked(i, j) for j in range(len(sets)) if j != i), want[i]) for i, s in enumerate(sets)}
 
 
 def test_packing_holds_every_id_once(documents, texts):
