@@ -21,9 +21,8 @@ from cargolens.llm.components import connected_components
 
 #: Vectors for which a label gets another cell, and the most vectors that centroids are fitted to.
 CELL, FIT_SAMPLE = 4_000, 20_000
-#: Distance from the border between two cells within which a vector also visits the other cell.
-#: Vectors of cosine 0.98 are 0.2 apart; the part of that across a given border is rarely above half.
-BORDER = 0.1
+#: Added for rounding to the distance from a border within which a vector also visits the cell across it.
+MARGIN = 1e-6
 BLOCK = 4_096
 
 
@@ -105,13 +104,15 @@ def link_embeddings(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     centroids = {(label, width): fit_centroids(unit_rows(part["embedding"]), -(-int(part["count"].iloc[0]) // CELL))
                  for (label, width), part in fitted.groupby(["label", "width"])}
     shared = spark.sparkContext.broadcast(centroids)
+    # Linked vectors are at most so far apart, so each visits the other's cell.
+    border = float(np.sqrt(max(0.0, 2 - 2 * least))) + MARGIN
 
     @F.pandas_udf("array<int>")
     def cells(sets: pd.DataFrame, rows: pd.Series) -> pd.Series:
         found = pd.Series([[0]] * len(rows), dtype=object)
         for key, places in sets.groupby(["label", "width"]).indices.items():
             if key in shared.value and len(shared.value[key]) > 1:
-                for i, value in zip(places, _cells(unit_rows(rows.iloc[places]), shared.value[key], BORDER)):
+                for i, value in zip(places, _cells(unit_rows(rows.iloc[places]), shared.value[key], border)):
                     found.iat[i] = value
         return found
 

@@ -38,6 +38,14 @@ def test_links_equal_all_pairs_also_over_cells_and_blocks(spark, monkeypatch):
     assert link_embeddings(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_both_of_a_pair_count_a_link_far_behind_a_border(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL", 1)
+    monkeypatch.setattr(embeddings, "fit_centroids", lambda rows, cells: np.eye(2))
+    angles = np.radians([36.4, 45.5])  # the border is at 45 degrees, 0.15 from the first vector
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))], 1) for i, a in enumerate(angles)]
+    assert {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame(rows, VECTORS)).collect()} == {0: 1, 1: 1}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(3, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, other long")).collect()}
