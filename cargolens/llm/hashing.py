@@ -21,7 +21,8 @@ WINDOW = 1 << 18
 _bytes = np.arange(256, dtype=np.uint8)
 SPACE = (_bytes == 0x20) | ((_bytes >= 0x09) & (_bytes <= 0x0D))
 _lower = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes)
-VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[_lower]
+EXACT = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+VALUE = EXACT[_lower]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -37,36 +38,48 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def _window_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_hashes(raw: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start places of the words of ``raw``."""
     edge = np.diff(np.concatenate([[True], SPACE[raw], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     up, down = _powers(1 << max(WINDOW, len(raw)).bit_length())
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(VALUE[raw] * up[: len(raw)], out=sums[1:])
+    np.cumsum(values[raw] * up[: len(raw)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts]), starts
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and where each text's begin (one more at the end).
+def place_words(raw: np.ndarray, values: np.ndarray = VALUE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and start places of all words of ``raw``, UTF-8 bytes that end with a space or control.
 
-    Null texts have no words.
+    ``values`` gives each byte's part in the hash; ``EXACT`` tells A-Z from a-z.
     """
-    parts = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
-    begins = np.cumsum([0, *(len(p) + 1 for p in parts)])
-    raw = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
-    hashes, places, at = [], [], 0
+    hashes, places, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(raw):
         end = min(len(raw), at + WINDOW)
         while end < len(raw) and not SPACE[raw[end - 1]]:
             gap = np.flatnonzero(SPACE[raw[end:end + WINDOW]])
             end = end + int(gap[0]) + 1 if len(gap) else min(len(raw), end + WINDOW)
-        h, s = _window_hashes(raw[at:end])
+        h, s = _window_hashes(raw[at:end], values)
         hashes.append(h)
         places.append(s + at)
         at = end
-    found = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    return found, np.searchsorted(np.concatenate(places), begins) if hashes else np.zeros(len(parts) + 1, np.int64)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def joined_bytes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 bytes, each followed by a line feed, and where each begins (one more at the end)."""
+    parts = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
+    return np.frombuffer(b"\n".join([*parts, b""]), np.uint8), np.cumsum([0, *(len(p) + 1 for p in parts)])
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and where each text's begin (one more at the end).
+
+    Null texts have no words.
+    """
+    raw, begins = joined_bytes(texts)
+    hashes, places = place_words(raw)
+    return hashes, np.searchsorted(places, begins)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

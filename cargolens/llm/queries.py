@@ -15,6 +15,7 @@ from cargolens.llm.common import fold
 from cargolens.llm.embeddings import link_embeddings
 from cargolens.llm.langid import identify_languages, learn_languages
 from cargolens.llm.licenses import scan_licenses
+from cargolens.llm.line_quality import judge_lines, learn_lines
 from cargolens.llm.mixing import mix_sources
 from cargolens.llm.ngram_join import join_similar
 from cargolens.llm.packing import pack_documents
@@ -76,3 +77,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them."""
     return score_texts(table(spark, data_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it is kept, by its content lines."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_lines(documents, learn_lines(documents, table(spark, data_dir, "labels"))).drop("text", "boilerplate")
