@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.llm.collocations import mine_phrases
 from cargolens.llm.common import fold
+from cargolens.llm.divergence import audit_sources
 from cargolens.llm.embeddings import link_embeddings
 from cargolens.llm.langid import identify_languages, learn_languages
 from cargolens.llm.licenses import scan_licenses
@@ -83,3 +85,13 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether it is kept, by its content lines."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return judge_lines(documents, learn_lines(documents, table(spark, data_dir, "labels"))).drop("text", "boilerplate")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms each of them overuses."""
+    return audit_sources(table(spark, data_dir, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return mine_phrases(table(spark, data_dir, "documents"))
