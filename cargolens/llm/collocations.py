@@ -34,7 +34,9 @@ SCALE = 2_000_000
 #: The first limit is the score of the two-word phrase at this multiple of ``TOP``, which grows as much each time.
 AHEAD = 4
 #: Characters of text counted at once, and distinct runs that a task holds before it spills them.
-BATCH, HELD = 1 << 21, 1 << 21
+BATCH, HELD = 1 << 20, 1 << 20
+#: Rows that a task hands over at once.
+HANDED = 1 << 17
 #: Bits of a filter, as a power of two.
 FILTER_BITS = 27
 
@@ -108,6 +110,12 @@ def _combined(parts: list[np.ndarray]) -> np.ndarray:
 def count_runs(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
     """Counts of the runs of words of ``lang, text`` that ``growth`` asks for, in parts."""
     held = [np.zeros((4, 0), np.uint64)]
+
+    def spill() -> Iterator[pa.RecordBatch]:
+        rows = held.pop().view(np.int64)
+        for at in range(0, rows.shape[1], HANDED):
+            yield rows_of(RUNS, *rows[:, at:at + HANDED])
+
     for part in by_size((b.to_pandas() for b in batches), "text", BATCH):
         words, _, places, raw = _words(part)
         starts = max(0, len(words) - growth.length + 1)
@@ -131,9 +139,10 @@ def count_runs(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa
         if sum(h.shape[1] for h in held) > HELD:
             held = [_combined(held)]
             if held[0].shape[1] > HELD // 2:
-                yield rows_of(RUNS, *held[0].view(np.int64))
-                held = [held[0][:, :0]]
-    yield rows_of(RUNS, *_combined(held).view(np.int64))
+                yield from spill()
+    if held:
+        held = [_combined(held)]
+        yield from spill()
 
 
 def _grown(texts: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
