@@ -134,5 +134,7 @@ def to_utc(value) -> datetime:
 
 
 def instant(value) -> Column:
-    """A timestamp literal for an instant (see :func:`to_utc`)."""
+    """A timestamp literal for an instant (see :func:`to_utc`); a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     return F.lit(to_utc(value)).cast("timestamp")

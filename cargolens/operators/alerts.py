@@ -37,8 +37,12 @@ def delayed_volume_alert(state: DataFrame, as_of=DEFAULT_AS_OF,
 
     Severity by delayed share: above 20% Critical, above 10% High, else Medium.
     """
-    agg = state.agg(F.count(F.lit(1)).alias("_rows"), count_where(F.col("is_delayed")).alias("_d"))
-    fired = agg.filter(F.col("_d") > rules.delayed_count_threshold)
+    return volume_alerts(state.agg(F.count(F.lit(1)).alias("_rows"), count_where(F.col("is_delayed")).alias("_d")), as_of, rules)
+
+
+def volume_alerts(counts: DataFrame, as_of, rules: AlertRules = AlertRules()) -> DataFrame:
+    """The delayed-volume alert of each row of ``_rows`` shipments, ``_d`` of them delayed, if it has one."""
+    fired = counts.filter(F.col("_d") > rules.delayed_count_threshold)
     share = F.col("_d") * F.lit(100)
     severity = (F.when(share > F.lit(Decimal(str(rules.delayed_critical_pct))) * F.col("_rows"), F.lit("Critical"))
                  .when(share > F.lit(Decimal(str(rules.delayed_high_pct))) * F.col("_rows"), F.lit("High"))
@@ -71,8 +75,12 @@ def region_performance_alerts(performance: DataFrame, snapshots: DataFrame, as_o
     before ``as_of`` that has a rate; regions without one are skipped.
     """
     prev = latest_snapshot_rate(snapshots, as_of)
-    joined = performance.join(prev, "region")
-    fired = joined.filter(F.col("previous_rate") - F.col("on_time_rate")
+    return region_fall_alerts(performance.join(prev, "region"), as_of, rules)
+
+
+def region_fall_alerts(performance: DataFrame, as_of, rules: AlertRules = AlertRules()) -> DataFrame:
+    """Rows of region performance whose rate is more than 15 points below their ``previous_rate``."""
+    fired = performance.filter(F.col("previous_rate") - F.col("on_time_rate")
                           > F.lit(Decimal(str(rules.region_drop_points))))
     return _alert(fired, "region_performance", F.lit("High"),
                   drop_message(F.col("region"), F.col("previous_rate"), F.col("on_time_rate")),

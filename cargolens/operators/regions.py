@@ -22,7 +22,7 @@ from cargolens.config import (
     AlertRules,
     TrendRules,
 )
-from cargolens.functions.exprs import count_where, format_2dp, instant, percent, rounded_mean
+from cargolens.functions.exprs import format_2dp, instant, percent, rounded_mean
 from cargolens.operators.warehouses import daily_cut
 from cargolens.operators.windows import trailing_window
 
@@ -31,23 +31,26 @@ PERFORMANCE_COLUMNS = ["region", "total_shipments", "delivered", "delayed", "in_
 STATE_COLUMNS_NEEDED = ["region", "status", "actual_delivery_hours", "created_at"]
 
 
+def region_counts() -> dict[str, Column]:
+    """What a shipment adds to its region's sums: itself, its exact status and its hours, unless null or zero."""
+    hours = F.coalesce("actual_delivery_hours", F.lit(0))
+    statuses = {"delivered": STATUS_DELIVERED, "delayed": STATUS_DELAYED, "in_transit": STATUS_IN_TRANSIT}
+    return {"total_shipments": F.lit(1)} | {name: F.coalesce(F.col("status") == status, F.lit(False)).cast("int") for name, status in statuses.items()} | {
+        "_h_sum": hours, "_h_n": (hours != 0).cast("int")}
+
+
 def region_stats(state: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
-    """Per key: counts by exact status, delivered share, mean delivery hours.
+    """Per key: counts by exact status, delivered share, mean delivery hours."""
+    return finish_region_stats(state.groupBy(*keys).agg(*(F.sum(v.cast("long")).alias(name) for name, v in region_counts().items())), keys)
+
 
-    The mean skips null and zero hours (negatives stay) and is 0 when no
-    hours remain.  Rates and means round half away from zero.
+def finish_region_stats(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rates and means from the sums of :func:`region_counts`.
+
+    The mean is 0 when no hours remain (negatives count).  Both round half away
+    from zero.
     """
-    hours = F.col("actual_delivery_hours")
-    counted = hours.isNotNull() & (hours != 0)
-    agg = state.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        count_where(F.col("status") == STATUS_DELIVERED).alias("delivered"),
-        count_where(F.col("status") == STATUS_DELAYED).alias("delayed"),
-        count_where(F.col("status") == STATUS_IN_TRANSIT).alias("in_transit"),
-        F.sum(F.when(counted, hours.cast("long"))).alias("_h_sum"),
-        count_where(counted).alias("_h_n"),
-    )
-    return agg.select(
+    return sums.select(
         *keys, "total_shipments", "delivered", "delayed", "in_transit",
         percent("delivered", "total_shipments").alias("on_time_rate"),
         F.when(F.col("_h_n") > 0, rounded_mean("_h_sum", "_h_n"))

@@ -69,6 +69,20 @@ def last_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return picked.select("shipment_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
 
 
+def event_scores(warehouse_rate: Column, busy: Column, rules: RiskRules = RiskRules(), bands: RiskBands = RiskBands()) -> dict[str, Column]:
+    """The five rules on an event's own columns, its warehouse's delay rate and whether the busy region has high volume."""
+    rate_label = F.format_string("Warehouse %s delay rate %s%%", F.col("warehouse_id"), format_2dp(warehouse_rate))
+    rule_list = [
+        long_distance_rule(rules),
+        (rate_label, warehouse_rate > F.lit(rules.warehouse_delay_rate), rules.warehouse_points),
+        (F.lit(rules.busy_region_label),
+         (F.lower("region") == F.lit(rules.busy_region)) & busy, rules.busy_region_points),
+        (F.lit(rules.delayed_label), is_delayed_expr(HOURS_ONLY), rules.delayed_points),
+        short_sla_rule(rules),
+    ]
+    return score_rules(rule_list, bands, rules.max_score, rules.no_risk_reason)
+
+
 def score_events(last: DataFrame, health: DataFrame, regions: DataFrame,
                  rules: RiskRules = RiskRules(), bands: RiskBands = RiskBands()) -> DataFrame:
     """Five-rule delay risk of one event per shipment.
@@ -85,16 +99,7 @@ def score_events(last: DataFrame, health: DataFrame, regions: DataFrame,
                   .withColumn("_busy_key", F.when(F.lower("region") == F.lit(rules.busy_region),
                                                   F.lit(rules.busy_region)))
                   .join(F.broadcast(busy), "_busy_key", "left"))  # one region, so one row at most
-    rate_label = F.format_string("Warehouse %s delay rate %s%%", F.col("warehouse_id"), format_2dp("_wh_rate"))
-    rule_list = [
-        long_distance_rule(rules),
-        (rate_label, F.col("_wh_rate") > F.lit(rules.warehouse_delay_rate), rules.warehouse_points),
-        (F.lit(rules.busy_region_label),
-         (F.lower("region") == F.lit(rules.busy_region)) & F.col("_busy"), rules.busy_region_points),
-        (F.lit(rules.delayed_label), is_delayed_expr(HOURS_ONLY), rules.delayed_points),
-        short_sla_rule(rules),
-    ]
-    out = score_rules(rule_list, bands, rules.max_score, rules.no_risk_reason)
+    out = event_scores(F.col("_wh_rate"), F.col("_busy"), rules, bands)
     return scored.select("shipment_id", *[out[c].alias(c) for c in RISK_COLUMNS[1:]])
 
 

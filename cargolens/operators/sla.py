@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ def sla_inputs(state: DataFrame, as_of=DEFAULT_AS_OF, hours: int = 24) -> DataFr
                         & trailing_window("created_at", as_of, hours))
 
 
-def find_violations(inputs: DataFrame, rules: SlaRules = SlaRules()) -> DataFrame:
+def find_violations(inputs: DataFrame, rules: SlaRules = SlaRules(), keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose actual hours exceed the estimate plus grace, with a severity band.
 
-    Status is ignored; a null estimate never violates.
+    Status is ignored; a null estimate never violates.  Columns in ``keep`` pass through.
     """
     over = (F.col("actual_delivery_hours").cast("long") - F.col("estimated_delivery_hours").cast("long")
             - F.lit(rules.grace_hours))
@@ -35,7 +37,7 @@ def find_violations(inputs: DataFrame, rules: SlaRules = SlaRules()) -> DataFram
         F.col("estimated_delivery_hours").alias("estimated_hours"),
         F.col("actual_delivery_hours").alias("actual_hours"),
         F.col("_over").try_cast("decimal(10,2)").alias("violation_hours"),
-        severity.alias("severity"),
+        severity.alias("severity"), *keep,
     )
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cargolens.config import DEFAULT_AS_OF, BottleneckRules, DelayTiers
 from cargolens.functions.exprs import (
     band,
-    count_where,
     exact_ratio,
     format_2dp,
     instant,
@@ -35,14 +34,16 @@ def _dec(x) -> Column:
     return F.lit(Decimal(str(x)))
 
 
+def warehouse_counts() -> dict[str, Column]:
+    """What a shipment adds to its warehouse's sums: itself, a delay (stored flag) and its estimate."""
+    estimate = F.col("estimated_delivery_hours")
+    return {"total_shipments": F.lit(1), "_delayed": F.coalesce(F.col("is_delayed"), F.lit(False)).cast("int"),
+            "_est_sum": F.coalesce(estimate, F.lit(0)), "_est_count": estimate.isNotNull().cast("int")}
+
+
 def warehouse_stats(state: DataFrame, keys: Sequence[str] = ("warehouse_id",)) -> DataFrame:
-    """Per key: shipments, delayed shipments (stored flag) and estimate sums."""
-    return state.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        count_where(F.col("is_delayed")).alias("_delayed"),
-        F.sum(F.col("estimated_delivery_hours").cast("long")).alias("_est_sum"),
-        F.count("estimated_delivery_hours").alias("_est_count"),
-    )
+    """Per key: shipments, delayed shipments and estimate sums."""
+    return state.groupBy(*keys).agg(*(F.sum(v.cast("long")).alias(name) for name, v in warehouse_counts().items()))
 
 
 def detect_bottlenecks(stats: DataFrame, warehouses: DataFrame | None,

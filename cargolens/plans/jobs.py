@@ -10,7 +10,7 @@ their own writes; nothing is collected to the driver.
 from __future__ import annotations
 
 import functools
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +25,21 @@ from cargolens.operators import (
     executive,
     metrics,
     regions,
+    replay,
     risk,
     routes,
     shipments,
     sla,
     state,
+    timeline,
     warehouses,
 )
 from cargolens.operators.windows import trailing_window
-from cargolens.schemas import EVENT_COLUMNS
+from cargolens.schemas import EVENT_COLUMNS, TABLES
 from cargolens.sources import messages
 from cargolens.sources.store import append_new, store_csv, store_table, store_version
 from cargolens.sources.sinks import write_parquet
-from cargolens.sources.tables import mark_one_row_per_event, read_table, write_compacted_marker
+from cargolens.sources.tables import mark_one_row_per_event, path_exists, read_table, write_compacted_marker
 from cargolens.sources.workspace import run_dir
 
 
@@ -399,6 +401,19 @@ def risk_score_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_score_basic(_events(spark, data_dir))
 
 
+@job
+def risk_score_history(spark: SparkSession, data_dir: str, every: timedelta = timedelta(seconds=30), rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every event's risk by the statistics that the last refresh before it had stored."""
+    events = _events(spark, data_dir)
+    span = events.agg(F.min(F.unix_micros("processed_at")).alias("first"), F.max(F.unix_micros("processed_at")).alias("last")).first()
+    step = every // timedelta(microseconds=1)
+    first = (span["first"] or 0) // step  # refreshes run at multiples of the interval
+    schedule = timeline.Schedule(datetime.fromtimestamp(first * every.total_seconds(), timezone.utc), every, (span["last"] or 0) // step - first + 1)
+    versions = store_table(spark, "risk_score_history", "shipment_versions", timeline.shipment_versions(events, schedule))
+    return replay.score_history(ev_ops.distinct_events(events.select(*EVENT_COLUMNS)), timeline.health_timeline(versions, None, schedule, rules.bottleneck),
+                                timeline.region_timeline(versions, schedule), schedule, rules)
+
+
 @job
 def risk_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputed band of every stored score."""
@@ -444,6 +459,43 @@ def alert_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, t
                       lambda known: alerts.alerts_to_store(raised, known))
 
 
+def _stored_version(spark: SparkSession, tables_dir: str, table: str) -> DataFrame | None:
+    folder = f"{tables_dir}/{table}"
+    if not path_exists(spark, folder):
+        return None
+    rows = spark.read.parquet(folder)
+    return rows.where(F.col("version") == rows.agg(F.max("version")).first()[0]).drop("version")
+
+
+@job
+def intelligence_replay(spark: SparkSession, data_dir: str, first_cut=HISTORY_FIRST_CUT, last_cut=HISTORY_LAST_CUT,
+                        every: timedelta = timedelta(days=1), tables_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The alert table after refreshes at regular instants, each over the tables that the one before left.
+
+    Also keeps the tables of warehouse health, region performance and SLA
+    violations.  A run over existing ``tables_dir`` continues from them.
+    """
+    name, tables = "intelligence_replay", tables_dir or run_dir(spark, "intelligence_replay")
+    schedule = timeline.Schedule(first_cut, every, (last_cut - first_cut) // every + 1)
+    versions = store_table(spark, name, "shipment_versions", timeline.shipment_versions(_events(spark, data_dir), schedule))
+    old_health, old_regions = (_stored_version(spark, tables, t) for t in ("warehouse_health", "region_performance"))
+    if old_regions is not None:  # a repeated refresh compares with the one before it, not with itself
+        repeated = F.col("calculated_at") >= instant(first_cut)
+        old_regions = old_regions.withColumn("on_time_rate", F.when(repeated, F.col("previous_rate")).otherwise(F.col("on_time_rate")))
+    health = timeline.health_timeline(versions, read_table(spark, data_dir, "warehouses"), schedule, rules.bottleneck)
+    health = store_table(spark, name, "health_timeline", replay.with_stored(health.select(*warehouses.HEALTH_COLUMNS, "refresh", "until"), old_health))
+    performance = store_table(spark, name, "region_timeline", replay.with_stored(timeline.region_timeline(versions, schedule), old_regions))
+
+    append_new(spark, name, spark.createDataFrame([], TABLES["alert_log"]), "alert_log", tables,
+               lambda known: alerts.alerts_to_store(replay.first_alerts(versions, health, performance, schedule, rules), known))
+    append_new(spark, name, spark.createDataFrame([], TABLES["violation_log"]), "violation_log", tables,
+               lambda known: state.insert_if_absent(known, replay.first_violations(versions, schedule, rules), ["shipment_id"]))
+    for table, key, keep, rows in (("warehouse_health", "warehouse_id", ["capacity"], replay.final_health(health, schedule)),
+                                   ("region_performance", "region", [], replay.final_performance(performance, schedule))):
+        store_version(spark, name, table, tables, lambda current: rows if current is None else state.upsert_snapshot(current, rows, key, keep=keep))
+    return spark.read.schema(TABLES["alert_log"]).parquet(f"{tables}/alert_log").select(*alerts.ALERT_COLUMNS)
+
+
 @job
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved alerts by type and severity."""

@@ -46,6 +46,11 @@ def medium_dir() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""

@@ -26,9 +26,8 @@ def test_held_out_rule(spark):
     assert [r[0] for r in df.select(held_out(F.col("s"))).collect()] == [True, True, False, False]
 
 
-def test_delay_classifier_ranks_held_out_shipments(spark):
-    from conftest import data_root
-    data_dir = f"{data_root()}/sf0.1"
+def test_delay_classifier_ranks_held_out_shipments(spark, large_dir):
+    data_dir = large_dir
     predictions = jobs.delay_classifier(spark, data_dir)
     labelled = (jobs.upsert_shipments(spark, data_dir).withColumn("label", delay_label())
                 .filter(F.col("label").isNotNull() & held_out(F.col("shipment_id"))))
