@@ -62,8 +62,8 @@ def rounded_mean(total, count, precision: int = 10) -> Column:
 
 
 def rounded_mean_decimal(total_hundredths, count, precision: int = 10) -> Column:
-    """Mean of ``decimal(_, 2)`` values from the sum of their hundredths."""
-    return exact_ratio(total_hundredths, count, 2, precision, unit_scale=2)
+    """Mean of ``decimal(_, 2)`` values from the sum of their hundredths; null where the sum has more than 18 digits."""
+    return exact_ratio(_col(total_hundredths).try_cast("decimal(18,0)"), count, 2, precision, unit_scale=2)
 
 
 def hundredths(c) -> Column:

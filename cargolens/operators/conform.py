@@ -7,6 +7,7 @@ route refused rows to a quarantine instead of failing the whole batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -38,13 +39,13 @@ def _two_decimals(c: str) -> tuple[Column, Column]:
     return F.when(fits, rounded.cast("decimal(10,2)")), ok
 
 
-def conform_shipments(decoded: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def conform_shipments(decoded: DataFrame, as_of=DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """Decoded events shaped for the shipment table, with the first failed check.
 
     Checks, in order: ``too_long`` (text over its column's length, in code
     points, untrimmed), ``out_of_range`` (weight or distance with more than
     8 digits before the point after rounding).  Rejected rows keep their
-    other values.
+    other values.  Columns in ``keep`` pass through.
     """
     too_long = None
     for c, n in MAX_LENGTHS.items():
@@ -57,4 +58,4 @@ def conform_shipments(decoded: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return decoded.withColumns({
         "weight_kg": weight, "distance_km": distance, "is_delayed": is_delayed_expr(STATUS_OR_HOURS),
         "processed_at": instant(as_of), "reject_reason": reason,
-    }).select(*CONFORMED_COLUMNS)
+    }).select(*CONFORMED_COLUMNS, *keep)

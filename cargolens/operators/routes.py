@@ -27,7 +27,7 @@ def route_aggregates(events: DataFrame, width: str = "5 minutes", time_col: str
         count_where(F.col("status") == STATUS_DELIVERED).alias("delivered_shipments"),
         F.sum(F.col("actual_delivery_hours").cast("long")).alias("_h_sum"),
         F.count("actual_delivery_hours").alias("_h_n"),
-        F.sum(hundredths("distance_km")).alias("_km_sum"),
+        F.sum(hundredths("distance_km").cast("decimal(20,0)")).alias("_km_sum"),
         F.count("distance_km").alias("_km_n"),
     )
 

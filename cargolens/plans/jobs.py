@@ -37,9 +37,9 @@ from cargolens.operators import (
 from cargolens.operators.windows import trailing_window
 from cargolens.schemas import EVENT_COLUMNS, TABLES
 from cargolens.sources import messages
-from cargolens.sources.store import append_new, store_csv, store_table, store_version
+from cargolens.sources.store import append_new, latest_version, store_csv, store_table, store_version
 from cargolens.sources.sinks import write_parquet
-from cargolens.sources.tables import mark_one_row_per_event, path_exists, read_table, write_compacted_marker
+from cargolens.sources.tables import mark_one_row_per_event, read_table, write_compacted_marker
 from cargolens.sources.workspace import run_dir
 
 
@@ -459,14 +459,6 @@ def alert_store_dedup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, t
                       lambda known: alerts.alerts_to_store(raised, known))
 
 
-def _stored_version(spark: SparkSession, tables_dir: str, table: str) -> DataFrame | None:
-    folder = f"{tables_dir}/{table}"
-    if not path_exists(spark, folder):
-        return None
-    rows = spark.read.parquet(folder)
-    return rows.where(F.col("version") == rows.agg(F.max("version")).first()[0]).drop("version")
-
-
 @job
 def intelligence_replay(spark: SparkSession, data_dir: str, first_cut=HISTORY_FIRST_CUT, last_cut=HISTORY_LAST_CUT,
                         every: timedelta = timedelta(days=1), tables_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -478,7 +470,7 @@ def intelligence_replay(spark: SparkSession, data_dir: str, first_cut=HISTORY_FI
     name, tables = "intelligence_replay", tables_dir or run_dir(spark, "intelligence_replay")
     schedule = timeline.Schedule(first_cut, every, (last_cut - first_cut) // every + 1)
     versions = store_table(spark, name, "shipment_versions", timeline.shipment_versions(_events(spark, data_dir), schedule))
-    old_health, old_regions = (_stored_version(spark, tables, t) for t in ("warehouse_health", "region_performance"))
+    old_health, old_regions = (latest_version(spark, f"{tables}/{t}")[1] for t in ("warehouse_health", "region_performance"))
     if old_regions is not None:  # a repeated refresh compares with the one before it, not with itself
         repeated = F.col("calculated_at") >= instant(first_cut)
         old_regions = old_regions.withColumn("on_time_rate", F.when(repeated, F.col("previous_rate")).otherwise(F.col("on_time_rate")))

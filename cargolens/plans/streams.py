@@ -20,9 +20,11 @@ from cargolens.config import DEFAULT_AS_OF, DEFAULT_RULES
 from cargolens.functions.exprs import instant
 from cargolens.operators import alerts, delivery, regions, risk, sla, state, warehouses
 from cargolens.plans.jobs import job
-from cargolens.schemas import DELIVERY_RECORDS
+from cargolens.schemas import DELIVERY_RECORDS, SHIPMENT_STATE_COLUMNS
+from cargolens.sources.changelog import append_changes
 from cargolens.sources.messages import DECODED_COLUMNS, decode_events, event_source
 from cargolens.sources.sinks import append_batch, write_parquet
+from cargolens.sources.store import latest_version, store_version
 from cargolens.sources.tables import folder_names, make_dirs, path_exists, read_table, table_path
 from cargolens.sources.workspace import run_dir
 from cargolens.streaming import ingest
@@ -55,6 +57,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema, columns) -> DataFrame
 _DELIVERY_SCHEMA = ("shipment_id string, region string, status string, estimated_delivery_hours int, "
                     "actual_delivery_hours int, delay_hours int, is_delayed boolean, on_time boolean, "
                     "processed_at timestamp")
+_ROUTE_SCHEMA = ("region string, window_start timestamp, window_end timestamp, total_shipments long, delayed_shipments long, "
+                 "delivered_shipments long, avg_delivery_hours decimal(10,2), avg_distance_km decimal(10,2), on_time_rate decimal(5,2)")
 _STATE_SCHEMA = ("shipment_id string, vehicle_id string, warehouse_id string, region string, latitude double, "
                  "longitude double, status string, weight_kg double, distance_km double, is_delayed boolean, "
                  "created_at timestamp, estimated_delivery_hours int, actual_delivery_hours int, "
@@ -119,7 +123,7 @@ def stream_route_performance(spark: SparkSession, data_dir: str, output_dir: str
     out, ck = _dirs(spark, "stream_route_performance", output_dir, checkpoint_dir)
     q = ingest.start_route_performance(_records(spark, data_dir), out, ck, trigger=trigger)
     _await([q], trigger)
-    return spark.read.parquet(f"{out}/route_performance")
+    return _read_or_empty(spark, f"{out}/route_performance", _ROUTE_SCHEMA, [field.split()[0] for field in _ROUTE_SCHEMA.split(", ")])
 
 
 @job
@@ -133,10 +137,31 @@ def stream_shipment_state(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _current_state(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/shipment_state"
-    if path_exists(spark, path):
-        return ingest.read_changelog(spark, path, "shipment_id", ingest.STREAM_STATE_COLUMNS, _STATE_SCHEMA)
-    return spark.createDataFrame([], _STATE_SCHEMA)
+    return ingest.read_changelog(spark, f"{out}/shipment_state", "shipment_id", ingest.STREAM_STATE_COLUMNS, _STATE_SCHEMA)
+
+
+@job
+def stream_into_shipments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None,
+                          checkpoint_dir: str | None = None) -> DataFrame:
+    """The stored shipment table brought up to date from the topic.
+
+    Known shipments take status, delay flag and actual hours of their last
+    record, new ones are inserted, and all others stay as they are.  The
+    table under ``tables_dir`` starts as the state of the stored event log;
+    each run adds a version, from which a run with a new checkpoint starts.
+    Refused records go to ``refused`` there.
+    """
+    out, ck = _dirs(spark, "stream_into_shipments", tables_dir, checkpoint_dir)
+    # The table as it was at the checkpoint's start: late records may still change what the topic inserted since.
+    start = f"{ck}/shipments_at_start"
+    if not path_exists(spark, f"{start}/_SUCCESS"):
+        _, table = latest_version(spark, f"{out}/shipments")
+        write_parquet(table if table is not None else state.upsert_shipments(read_table(spark, data_dir, "shipment_events")), start)
+    _await(ingest.start_shipment_updates(ingest.parsed_stream(_records(spark, data_dir)), out, ck, as_of, None), None)
+    shipments = spark.read.parquet(start)
+    changes = ingest.read_changelog(spark, f"{ck}/changes", "shipment_id", SHIPMENT_STATE_COLUMNS, shipments.selectExpr(*SHIPMENT_STATE_COLUMNS).schema.toDDL())
+    fixed = [c for c in SHIPMENT_STATE_COLUMNS if c not in state.STATE_UPDATE_COLUMNS]
+    return store_version(spark, "stream_into_shipments", "shipments", out, lambda _: state.upsert_snapshot(shipments, changes, "shipment_id", keep=fixed))
 
 
 def refresh_tables(spark: SparkSession, shipment_state: DataFrame, decoded: DataFrame, warehouse_dim: DataFrame,
@@ -211,7 +236,7 @@ def start_risk_scoring(parsed: DataFrame, stats_dir: Callable[[], str], out: str
         health = spark.read.parquet(f"{stats}/warehouse_health")
         perf = spark.read.parquet(f"{stats}/region_performance")
         scores = risk.score_events(last, health, perf, rules.risk, rules.bands)
-        append_batch(scores.withColumn("updated_at", instant(clock())), f"{out}/shipment_risk", batch_id)
+        append_changes(scores.withColumn("updated_at", instant(clock())), f"{out}/shipment_risk", batch_id, "shipment_id")
 
     writer = parsed.writeStream.foreachBatch(ingest.for_each_batch(write)).option("checkpointLocation",
                                                                                  f"{ck}/risk_scoring")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.sources.sinks import export_csv, write_parquet
-from cargolens.sources.tables import path_exists
+from cargolens.sources.tables import folder_names, path_exists
 from cargolens.sources.workspace import run_dir
 
 
@@ -48,6 +48,14 @@ def append_new(spark: SparkSession, job: str, base: DataFrame, table: str, table
     return chosen
 
 
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of a table's newest complete version; 0 and None at first."""
+    for number in sorted((int(n.removeprefix("version=")) for n in folder_names(spark, folder) if n.startswith("version=")), reverse=True):
+        if path_exists(spark, f"{folder}/version={number}/_SUCCESS"):
+            return number, spark.read.parquet(f"{folder}/version={number}")
+    return 0, None
+
+
 def store_version(spark: SparkSession, job: str, table: str, tables_dir: str | None,
                   merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """Write the next version of ``<tables_dir>/<table>`` and return its rows.
@@ -56,11 +64,8 @@ def store_version(spark: SparkSession, job: str, table: str, tables_dir: str | N
     stay, so a reader never finds its files gone.  Without ``tables_dir`` the
     folder is one of this run alone.
     """
-    folder, version, current = f"{tables_dir or run_dir(spark, job)}/{table}", 0, None
-    if path_exists(spark, folder):
-        stored = spark.read.parquet(folder)
-        version = stored.agg(F.max("version")).first()[0]
-        current = stored.where(F.col("version") == version).drop("version")
+    folder = f"{tables_dir or run_dir(spark, job)}/{table}"
+    version, current = latest_version(spark, folder)
     return spark.read.parquet(write_parquet(merge(current), f"{folder}/version={version + 1}"))
 
 

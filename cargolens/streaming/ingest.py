@@ -21,14 +21,19 @@ overwrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargolens.config import TERMINAL_STATUSES
+from cargolens.functions.exprs import instant
+from cargolens.operators.conform import conform_shipments
 from cargolens.operators.events import HOURS_ONLY, STATUS_OR_HOURS, enrich_delay, is_delayed_expr
 from cargolens.operators.routes import finish_routes, route_aggregates
 from cargolens.operators.state import fold_state
+from cargolens.sources.changelog import append_changes, read_changes
 from cargolens.sources.messages import DECODED_COLUMNS, parse_records
 from cargolens.sources.sinks import append_batch
 from cargolens.sources.tables import path_exists
@@ -258,7 +263,7 @@ def start_shipment_state(parsed: DataFrame, output_dir: str, checkpoint_dir: str
 
     # Alone, the write is the batch's only action, so nothing has to be persisted.
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{output_dir}/shipment_state", batch_id, skip_empty=on_batch is not None)
+        append_changes(batch, f"{output_dir}/shipment_state", batch_id, "shipment_id")
         if on_batch is not None:
             on_batch(batch.sparkSession, batch, batch_id)
 
@@ -272,9 +277,36 @@ def read_changelog(spark: SparkSession, table_dir: str, key: str, schema_columns
 
     With ``schema`` the log can be read while its first batch is still being written.
     """
-    reader = spark.read.schema(f"{schema}, batch_id long") if schema else spark.read
-    log = reader.parquet(table_dir)
-    cols = [c for c in schema_columns if c != key]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return read_changes(spark, table_dir, key, schema_columns, schema)
+
+
+def start_shipment_updates(parsed: DataFrame, output_dir: str, checkpoint_dir: str, as_of, trigger: str | None = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+    """What the topic changes in the shipment table, and a quarantine of the records that it cannot take.
+
+    ``<checkpoint_dir>/changes`` keeps one row for each shipment with an
+    accepted record: the first fixes all columns, the last sets status, delay
+    flag and actual hours.  ``<output_dir>/refused`` holds every other record
+    once, with its payload and the reason.
+    """
+    accepted = conform_shipments(parsed.filter("accepted"), as_of, keep=["topic", "record_time", "payload"])
+    folded = shipment_state_updates(accepted.filter(F.col("reject_reason").isNull())).withColumn("processed_at", instant(as_of))
+
+    checkpoint = crc32(checkpoint_dir.encode())  # batches of another checkpoint have the same numbers
+
+    def keep_changes(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, f"{checkpoint_dir}/changes", batch_id, "shipment_id")
+
+    refused = accepted.filter(F.col("reject_reason").isNotNull()).select(*RECORD_IDENTITY, "payload", F.col("reject_reason").alias("reason"))
+    refused = refused.unionByName(parsed.filter(~F.col("accepted")).select(*RECORD_IDENTITY, "payload", "reason"))
+
+    def keep_refused(batch: DataFrame, batch_id: int) -> None:
+        once, folder = batch.dropDuplicates(RECORD_IDENTITY), f"{output_dir}/refused"
+        if path_exists(batch.sparkSession, folder):
+            known = batch.sparkSession.read.parquet(folder).where((F.col("checkpoint") != checkpoint) | (F.col("batch_id") != batch_id))
+            once = once.join(known, RECORD_IDENTITY, "left_anti")
+        append_batch(once, f"{folder}/checkpoint={checkpoint}", batch_id)
+
+    writers = {"shipment_changes": folded.writeStream.outputMode("update").foreachBatch(keep_changes),
+               "refused": refused.writeStream.foreachBatch(for_each_batch(keep_refused))}
+    return [with_trigger(writer.option("checkpointLocation", f"{checkpoint_dir}/{name}"), trigger).start() for name, writer in writers.items()]
 
