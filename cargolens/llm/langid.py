@@ -3,9 +3,12 @@
 For each language a suffix automaton holds labelled text.  A document is read
 through it greedily: a phrase is the longest stretch that occurs in the
 labelled text, and the next phrase begins where it ends.  The language that
-needs the fewest phrases for the document's letters wins.  All documents of a
-batch go through an automaton side by side, so the cost per character is a few
-array operations.
+needs the fewest phrases for the document wins.
+
+A batch is cut into lanes that are read side by side, so the cost per character
+is a few array operations.  Lanes begin without knowing the phrase they are in;
+afterwards each is read again with the state that the lane before it left, until
+both readings agree.  The phrases are those of reading every text by itself.
 """
 
 from __future__ import annotations
@@ -22,15 +25,13 @@ from cargolens.llm.common import by_size, fold, share_code
 
 #: Labelled text for each language: this many characters from at most this many documents.
 SAMPLE_CHARS, SAMPLE_DOCUMENTS = 20_000, 60
-#: Letters that the automata tell apart; rarer ones match nothing.
-LETTERS = 62
 UNKNOWN = "und"
-#: Characters read one after another by each of the lanes that a batch is dealt to.
+#: Characters in a lane.
 LANE = 256
 
 
-def suffix_automaton(codes: Sequence[int], letters: int) -> np.ndarray:
-    """Transitions ``[state, letter]`` of the automaton of all substrings; 0 (the start) means none."""
+def suffix_automaton(codes: Sequence[int]) -> list[dict[int, int]]:
+    """Transitions by letter of each state of the automaton of all substrings; state 0 is the start."""
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for code in codes:
@@ -56,69 +57,121 @@ def suffix_automaton(codes: Sequence[int], letters: int) -> np.ndarray:
                     step[at][code] = twin
                     at = link[at]
         last = new
-    table = np.zeros((len(step), letters), np.int32)
-    for state, moves in enumerate(step):
-        for code, to in moves.items():
-            table[state, code] = to
-    return table
+    return step
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """One parsing table per language over a shared alphabet.
+class PhraseTable:
+    """An automaton's transitions, laid into each other's gaps.
 
-    A table entry is twice the next state, plus 1 if a phrase ended before the
-    letter.  Code 0 stands for characters outside the alphabet.
+    That of a state and a letter, if there is one, stands at ``base[state] +
+    letter``, where ``owner`` names the state.
     """
 
+    base: np.ndarray
+    owner: np.ndarray
+    to: np.ndarray
+    start: np.ndarray
+
+    @classmethod
+    def build(cls, step: list[dict[int, int]], letters: int) -> PhraseTable:
+        """``letters`` is one more than the highest letter code."""
+        base, taken, free = np.zeros(len(step), np.int32), bytearray(letters), letters
+        for state in sorted(range(len(step)), key=lambda s: -len(step[s])):
+            codes = sorted(step[state])
+            if not codes:
+                continue
+            at = free
+            while True:
+                taken.extend(bytes(max(0, at + letters + 1 - len(taken))))
+                if not any(taken[at - codes[0] + c] for c in codes):
+                    break
+                at += 1
+            for c in codes:
+                taken[at - codes[0] + c] = 1
+            base[state] = at - codes[0]
+            while free < len(taken) and taken[free]:
+                free += 1
+        owner, to = np.full(len(taken) + letters, -1, np.int32), np.zeros(len(taken) + letters, np.int32)
+        for state, moves in enumerate(step):
+            for code, target in moves.items():
+                owner[base[state] + code], to[base[state] + code] = state, target
+        start = np.zeros(letters, np.int32)
+        start[list(step[0])] = list(step[0].values())
+        return cls(base, owner, to, start)
+
+    def read(self, state: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next state of each lane, and whether its phrase ended before the letter."""
+        at = self.base[state] + letters
+        goes_on = self.owner[at] == state
+        return np.where(goes_on, self.to[at], self.start[letters]), ~goes_on
+
+    def ends(self, lanes: np.ndarray) -> np.ndarray:
+        """Where phrases end in a text dealt to ``lanes[character, lane]``; the first one begins anew."""
+        states, ended = np.empty(lanes.shape, np.int32), np.empty(lanes.shape, bool)
+        state = np.zeros(lanes.shape[1], np.int32)
+        for t, letters in enumerate(lanes):
+            state, ended[t] = self.read(state, letters)
+            states[t] = state
+        again = np.arange(1, lanes.shape[1])
+        while len(again):
+            state = states[-1, again - 1]
+            open_lanes = again
+            for t in range(len(lanes)):
+                state, ended[t, open_lanes] = self.read(state, lanes[t, open_lanes])
+                differs = states[t, open_lanes] != state
+                if not differs.any():
+                    open_lanes = open_lanes[:0]
+                    break
+                open_lanes, state = open_lanes[differs], state[differs]
+                states[t, open_lanes] = state
+            again = open_lanes[open_lanes + 1 < lanes.shape[1]] + 1  # they leave another state than before
+        return ended
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """One phrase table per language; code 0 stands for characters that no sample has."""
+
     languages: tuple[str, ...]
     alphabet: str
-    tables: tuple[np.ndarray, ...]
+    tables: tuple[PhraseTable, ...]
 
     @classmethod
     def learn(cls, samples: dict[str, str]) -> LanguageModels:
         """Build the automata from labelled text per language."""
         texts = {lang: " ".join(text.lower().split()) for lang, text in sorted(samples.items())}
-        letters, counts = np.unique(list("".join(texts.values())) or [" "], return_counts=True)
-        keep = (letters == " ") | np.char.isalpha(letters)
-        ranked = letters[keep][np.argsort(-counts[keep], kind="stable")]
-        alphabet = "".join(ranked[:LETTERS])
+        alphabet = "".join(sorted(c for c in set("".join(texts.values())) if c == " " or c.isalpha()))
         code = {c: i + 1 for i, c in enumerate(alphabet)}
         tables = []
         for text in texts.values():
-            goto = suffix_automaton([code.get(c, 0) for c in text], len(alphabet) + 1)
-            goto[:, 0] = 0
-            tables.append(np.where(goto > 0, goto * 2, goto[0] * 2 + 1).astype(np.int32))
+            step = suffix_automaton([code.get(c, 0) for c in text])
+            for moves in step:
+                moves.pop(0, None)
+            tables.append(PhraseTable.build(step, len(alphabet) + 1))
         return cls(tuple(texts), alphabet, tuple(tables))
 
     def phrases(self, texts: Sequence[str]) -> np.ndarray:
         """Phrases that each text needs, ``[text, language]``."""
-        points = np.frombuffer("\n".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        lengths = np.array([len(t.lower()) + 1 for t in texts])
-        codes = np.zeros(0x110000, np.uint8)
+        lowered = [t.lower() for t in texts]
+        points = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        lengths = np.array([len(t) + 1 for t in lowered])
+        codes = np.zeros(0x110000, np.int32)
         codes[[ord(c) for c in self.alphabet]] = np.arange(1, len(self.alphabet) + 1)
         lanes = -(-len(points) // LANE)
-        dealt = np.zeros(lanes * LANE, np.uint8)
+        dealt = np.zeros(lanes * LANE, np.int32)
         dealt[: len(points)] = codes[points]
-        dealt = np.ascontiguousarray(dealt.reshape(lanes, LANE).T).astype(np.int32)
+        dealt = np.ascontiguousarray(dealt.reshape(lanes, LANE).T)
         begins = np.cumsum(lengths) - lengths
-        found = np.empty((len(texts), len(self.tables)), np.int64)
-        for k, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
-            state, ended = np.zeros(lanes, np.int32), np.empty((LANE, lanes), np.uint8)
-            for t in range(LANE):
-                entry = flat[state * width + dealt[t]]
-                ended[t] = entry & 1
-                state = entry >> 1
-            found[:, k] = np.add.reduceat(ended.T.ravel()[: len(points)], begins, dtype=np.int64)
-        return found
+        return np.stack([np.add.reduceat(t.ends(dealt).T.ravel()[: len(points)], begins, dtype=np.int64) for t in self.tables], axis=1)
 
     def identify(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text.
 
         The score is how much of the phrases that the runner-up needs are
         spared, as evidence for the winner: near 1 for clear texts, one half or
-        less for ties.  Texts without letters are ``und`` with score 0.
+        less for ties, which go to the language that sorts first.  Texts without
+        letters are ``und`` with score 0.
         """
         texts = [t if isinstance(t, str) else "" for t in texts]
         has_letters = np.array([any(map(str.isalpha, t)) for t in texts], bool)
@@ -133,7 +186,8 @@ def learn_languages(documents: DataFrame, folds: int = 4, held_out: int = 2) ->
     """Learn from a bounded sample of each language's labelled documents outside the held-out fold.
 
     The sample is at most about ``SAMPLE_DOCUMENTS`` documents of a language,
-    drawn by hashed id, and ``SAMPLE_CHARS`` characters of their text.
+    drawn by hashed id, which share ``SAMPLE_CHARS`` characters: what short ones
+    leave goes to the longer ones.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold("doc_id", folds) != held_out)).select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -143,11 +197,16 @@ def learn_languages(documents: DataFrame, folds: int = 4, held_out: int = 2) ->
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, SAMPLE_DOCUMENTS / count)).otherwise(share)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(1 << 53)) / float(1 << 53)
-    each = SAMPLE_CHARS * 4 // SAMPLE_DOCUMENTS
-    rows = labelled.where(draw < share).select("doc_id", "lang", F.substring("text", 1, each).alias("text")).collect()
-    samples: dict[str, str] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"])):
-        samples[row["lang"]] = (samples.get(row["lang"], "") + " " + row["text"])[:SAMPLE_CHARS]
+    drawn: dict[str, list[str]] = {}
+    for row in labelled.where(draw < share).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect():
+        drawn.setdefault(row["lang"], []).append(row["text"])
+    samples = {}
+    for lang, texts in drawn.items():
+        parts, left = [], SAMPLE_CHARS
+        for n, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+            parts.append(text[: left // (len(texts) - n)])
+            left -= len(parts[-1])
+        samples[lang] = " ".join(parts)
     return LanguageModels.learn(samples)
 
 
