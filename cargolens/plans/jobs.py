@@ -223,11 +223,12 @@ def delivery_metrics(spark: SparkSession, data_dir: str, tables_dir: str | None
 
 
 @job
-def delivery_metrics_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Recorded metrics plus new rows for every unrecorded shipment; stores the table."""
-    table = delivery.delivery_metrics_backfill(_state(spark, data_dir), read_table(spark, data_dir, "delivery_records"),
-                                               as_of)
-    return store_table(spark, "delivery_metrics_backfill", "delivery_records", table)
+def delivery_metrics_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """Recorded metrics plus new rows for every unrecorded shipment, which are appended to the table."""
+    name, tables = "delivery_metrics_backfill", tables_dir or run_dir(spark, "delivery_metrics_backfill")
+    recorded = read_table(spark, data_dir, "delivery_records")
+    append_new(spark, name, recorded, "delivery_records", tables, lambda known: delivery.new_delivery_records(_state(spark, data_dir), known, as_of))
+    return recorded.unionByName(spark.read.schema(recorded.schema).parquet(f"{tables}/delivery_records"))
 
 
 # ---------------------------------------------------------------- warehouses
@@ -278,16 +279,17 @@ def warehouse_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 # ---------------------------------------------------------------- regions
 
 @job
-def region_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Region performance of the trailing 24 hours; stores it as a region snapshot."""
-    perf = _region_performance(spark, data_dir, as_of)
-    previous = regions.latest_snapshot_rate(read_table(spark, data_dir, "region_snapshots"), as_of)
-    snapshot = (perf.join(previous, "region", "left")
-                    .withColumn("trend", regions.trend_label(F.col("on_time_rate") - F.col("previous_rate")))
-                    .withColumn("calculated_at", instant(as_of))
-                    .drop("previous_rate"))
-    stored = store_table(spark, "region_performance", "region_snapshots", snapshot)
-    return stored.select(*regions.PERFORMANCE_COLUMNS)
+def region_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """Region performance of the trailing 24 hours; appended to the region snapshots, whose newest rate gives the trend."""
+    perf = store_table(spark, "region_performance", "regions", _region_performance(spark, data_dir, as_of))
+
+    def snapshot(known: DataFrame) -> DataFrame:
+        rated = perf.join(regions.latest_snapshot_rate(known, as_of), "region", "left").withColumns({
+            "trend": regions.trend_label(F.col("on_time_rate") - F.col("previous_rate")), "calculated_at": instant(as_of)})
+        return state.insert_if_absent(known, rated.drop("previous_rate"), ["region", "calculated_at"], null_safe=True)
+
+    append_new(spark, "region_performance", read_table(spark, data_dir, "region_snapshots"), "region_snapshots", tables_dir, snapshot)
+    return perf
 
 
 @job
@@ -386,13 +388,12 @@ def shipment_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 @job
-def risk_snapshot_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Fresh scores merged into the stored risk table; stores the new snapshot."""
+def risk_snapshot_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """Fresh scores merged into the newest version of the risk table, as its next one."""
     updates = _shipment_risk(spark, data_dir, as_of).withColumns(
         {"created_at": instant(as_of), "updated_at": instant(as_of)})
-    merged = state.upsert_snapshot(read_table(spark, data_dir, "risk_scores"), updates, "shipment_id",
-                                   keep=["created_at"])
-    return store_table(spark, "risk_snapshot_merge", "risk_scores", merged)
+    return store_version(spark, "risk_snapshot_merge", "risk_scores", tables_dir, lambda current: state.upsert_snapshot(
+        read_table(spark, data_dir, "risk_scores") if current is None else current, updates, "shipment_id", keep=["created_at"]))
 
 
 @job
@@ -613,9 +614,12 @@ def _snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 
 @job
-def executive_summary_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One executive summary row; appends it to the executive summary table."""
-    return store_table(spark, "executive_summary_snapshot", "executive_summary", _snapshot(spark, data_dir, as_of))
+def executive_summary_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+    """One executive summary row; appends it to the executive summary table, once for each instant."""
+    row = store_table(spark, "executive_summary_snapshot", "row", _snapshot(spark, data_dir, as_of))
+    append_new(spark, "executive_summary_snapshot", spark.createDataFrame([], row.schema), "executive_summary", tables_dir,
+               lambda known: state.insert_if_absent(known, row, ["calculated_at"]))
+    return row
 
 
 @job

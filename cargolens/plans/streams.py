@@ -9,7 +9,7 @@ same plan continuously; ``event_source`` also subscribes to Kafka.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,11 @@ from cargolens.config import DEFAULT_AS_OF, DEFAULT_RULES
 from cargolens.functions.exprs import instant
 from cargolens.operators import alerts, delivery, regions, risk, sla, state, warehouses
 from cargolens.plans.jobs import job
-from cargolens.schemas import DELIVERY_RECORDS, SHIPMENT_STATE_COLUMNS
+from cargolens.schemas import DELIVERY_RECORDS, SHIPMENT_STATE_COLUMNS, TABLES
 from cargolens.sources.changelog import append_changes
 from cargolens.sources.messages import DECODED_COLUMNS, decode_events, event_source
 from cargolens.sources.sinks import append_batch, write_parquet
-from cargolens.sources.store import latest_version, store_version
+from cargolens.sources.store import append_new, latest_version, store_version
 from cargolens.sources.tables import folder_names, make_dirs, path_exists, read_table, table_path
 from cargolens.sources.workspace import run_dir
 from cargolens.streaming import ingest
@@ -165,21 +165,25 @@ def stream_into_shipments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 
 def refresh_tables(spark: SparkSession, shipment_state: DataFrame, decoded: DataFrame, warehouse_dim: DataFrame,
-                   snapshots: DataFrame, out: str, as_of=DEFAULT_AS_OF, rules=DEFAULT_RULES) -> DataFrame:
+                   snapshots: DataFrame, out: str, as_of=DEFAULT_AS_OF, rules=DEFAULT_RULES, before: str | None = None) -> DataFrame:
     """One intelligence refresh: warehouse health, regions with trend, SLA violations, alerts.
 
     Computed from current shipment state in that order and written under
-    ``out``; returns the alerts of this refresh.
+    ``out``; returns the alerts of this refresh.  Warehouses and regions without
+    recent shipments keep their rows of the refresh in the folder ``before``.
     """
+    def kept(rows: DataFrame, table: str, key: str, keep: Sequence[str] = ()) -> DataFrame:
+        return state.upsert_snapshot(spark.read.parquet(f"{before}/{table}"), rows, key, keep) if before else rows
+
     stamp = instant(as_of)
     health = warehouses.warehouse_health(shipment_state, warehouse_dim, as_of, rules.bottleneck)
-    health = write_and_read(spark, health.withColumn("last_checked", stamp), f"{out}/warehouse_health")
+    health = write_and_read(spark, kept(health.withColumn("last_checked", stamp), "warehouse_health", "warehouse_id", ["capacity"]), f"{out}/warehouse_health")
     perf = regions.region_performance(shipment_state, as_of)
     previous = regions.latest_snapshot_rate(snapshots, as_of)
     perf_rows = (perf.join(previous, "region", "left")
                      .withColumn("trend", regions.trend_label(F.col("on_time_rate") - F.col("previous_rate")))
                      .withColumn("calculated_at", stamp).drop("previous_rate"))
-    perf = write_and_read(spark, perf_rows, f"{out}/region_performance")
+    perf = write_and_read(spark, kept(perf_rows, "region_performance", "region"), f"{out}/region_performance")
     violations = sla.sla_violations(shipment_state, as_of, rules.sla).withColumn("created_at", stamp)
     write_and_read(spark, violations, f"{out}/sla_violations")
     last = ingest.last_decoded_events(decoded, risk.RULE_INPUT_COLUMNS)
@@ -259,7 +263,8 @@ def start_intelligence(spark: SparkSession, records: DataFrame, warehouse_dim: D
     The topic is parsed once, into the event log; state and scores stream from
     it.  Every ``interval`` the tables are refreshed as of ``clock()``.  Each
     refresh is a folder of its own, so readers never find files gone, and
-    compares regions with the refresh before.  Returns the queries of event
+    starts from the one before.  Alerts and violations are appended once, to
+    ``alert_log`` and ``violation_log``.  Returns the queries of event
     log, state, refresh and scores.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -274,7 +279,12 @@ def start_intelligence(spark: SparkSession, records: DataFrame, warehouse_dim: D
         if before:
             known = known.unionByName(spark.read.parquet(f"{before}/region_performance").select(*rates))
         decoded = spark.read.schema(f"{ingest.EVENT_LOG_SCHEMA}, batch_id long").parquet(f"{out}/events")
-        refresh_tables(spark, _current_state(spark, out), decoded, warehouse_dim, known, f"{out}/refreshes/{now:%Y%m%dT%H%M%S%f}", now)
+        folder = f"{out}/refreshes/{now:%Y%m%dT%H%M%S%f}"
+        raised = refresh_tables(spark, _current_state(spark, out), decoded, warehouse_dim, known, folder, now, before=before)
+        append_new(spark, "intelligence", spark.createDataFrame([], TABLES["alert_log"]), "alert_log", out, lambda log: alerts.alerts_to_store(raised, log))
+        found = spark.read.parquet(f"{folder}/sla_violations")
+        append_new(spark, "intelligence", spark.createDataFrame([], TABLES["violation_log"]), "violation_log", out,
+                   lambda log: state.insert_if_absent(log, found, ["shipment_id"]))
 
     if latest_refresh(spark, out) is None:
         refresh(0)  # scores need a first one

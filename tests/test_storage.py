@@ -7,6 +7,8 @@ import tempfile
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from builders import AS_OF
 from cargolens.functions.timeparse import parse_iso_timestamp
 from cargolens.plans import jobs
@@ -54,3 +56,21 @@ def test_health_table_keeps_idle_warehouses_and_capacities(spark, small_dir):
     assert 0 < len(later) < len(first) and set(stored) == set(first)
     assert any(r.capacity == 7 for r in later.values())
     assert all(r.capacity == first[w].capacity and r.total_shipments == (later.get(w) or first[w]).total_shipments for w, r in stored.items())
+
+
+def test_later_runs_continue_from_stored_tables(spark, small_dir, tmp_path):
+    tables = {"tables_dir": str(tmp_path)}
+    later = AS_OF + timedelta(minutes=30)
+    for as_of in (AS_OF, AS_OF, later):
+        jobs.region_performance(spark, small_dir, as_of, **tables)
+        jobs.executive_summary_snapshot(spark, small_dir, as_of, **tables)
+    snapshots = spark.read.parquet(f"{tmp_path}/region_snapshots")
+    assert snapshots.groupBy("region", "calculated_at").count().where("count > 1").count() == 0
+    assert {r.trend for r in snapshots.where(F.col("calculated_at") == F.lit(later)).collect()} == {"stable"}  # compared with half an hour before
+    assert spark.read.parquet(f"{tmp_path}/executive_summary").count() == 2
+    first = jobs.delivery_metrics_backfill(spark, small_dir, **tables).count()
+    assert jobs.delivery_metrics_backfill(spark, small_dir, **tables).count() == first
+    jobs.risk_snapshot_merge(spark, small_dir, AS_OF, **tables)
+    again = jobs.risk_snapshot_merge(spark, small_dir, later, **tables)
+    new = again.join(read_table(spark, small_dir, "risk_scores"), "shipment_id", "left_anti")
+    assert new.count() > 0 and new.where(F.col("created_at") != F.lit(AS_OF)).count() == 0  # created by the first run

@@ -202,10 +202,16 @@ def test_intelligence_tables_follow_the_topic(spark):
         more = write_batches([[record(0, 2, "B", status="delivered", actual_delivery_hours=9)]])
         os.rename(f"{more}/batch000.parquet", f"{folder}/more.parquet")
         assert wait_for(2).on_time_rate == 50
+        third = write_batches([[record(0, 3, "C", warehouse_id="WH-CCC", actual_delivery_hours=30)]])
+        os.rename(f"{third}/batch000.parquet", f"{folder}/third.parquet")
+        wait_for(3)
+        time.sleep(3)
         trends = [r.trend for r in spark.read.parquet(f"{out}/t/refreshes/*/region_performance").where("total_shipments = 2").orderBy("calculated_at").collect()]
         assert trends[0] == "improving" and set(trends[1:]) <= {"stable"}
         queries[3].processAllAvailable()
-        assert {r.shipment_id for r in spark.read.parquet(f"{out}/t/shipment_risk").collect()} == {"A", "B"}
+        late = spark.read.parquet(f"{out}/t/violation_log").collect()
+        assert [(r.shipment_id, r.actual_hours) for r in late] == [("C", 30)]  # by several refreshes, stored once
+        assert {r.shipment_id for r in spark.read.parquet(f"{out}/t/shipment_risk").collect()} == {"A", "B", "C"}
     finally:
         for query in queries:
             query.stop()
