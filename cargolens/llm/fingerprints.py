@@ -1,54 +1,83 @@
 """Document fingerprints: a hash tree over sections, paragraphs and short runs of words.
 
 Lines are paragraphs.  A section ends after a paragraph whose own digest says
-so, so an inserted paragraph doesn't move later borders.  A fingerprint is the
-root's digest, a colon, and the codes of all runs; a comma ends a paragraph
-and a semicolon a section.  Equal roots mean equal texts; where roots differ,
-the codes tell which paragraphs and which runs in them do.
+so, and a run after a word whose own hash does, so an insertion changes only
+what surrounds it.  A fingerprint is the root's digest, a colon and the
+sections, separated by semicolons: each has its digest, an equals sign and its
+paragraphs, separated by commas, with their digests, a full stop and the codes
+of their runs.  Equal roots mean equal texts; where roots differ, descending into
+the branches whose digests differ finds the edits.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+from difflib import SequenceMatcher
 from hashlib import blake2b
-from itertools import zip_longest
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm.common import share_code
+from cargolens.llm.common import by_size, share_code
+from cargolens.llm.hashing import EXACT, joined_bytes, mixed, place_words
 
-#: Words in a run, hexadecimal digits of a run's code, and paragraphs in a section on average.
+#: Words in a run on average, hexadecimal digits of a run's code, and paragraphs in a section on average.
 RUN, CODE, SECTION = 4, 6, 8
+#: Characters of text fingerprinted at once.
+BATCH = 1 << 20
+
+_by_place = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
 def _digest(data: bytes) -> bytes:
     return blake2b(data, digest_size=16).digest()
 
 
-def fingerprint(text: str | None) -> str:
-    """Fingerprint of a text; null counts as empty."""
-    sections, paragraphs, codes = [], [], []
-    for line in (text or "").encode("utf-8", "surrogatepass").split(b"\n"):
-        words = line.split(b" ")
-        runs = np.array([crc32(b" ".join(words[i:i + RUN])) for i in range(0, len(words), RUN)], ">u4")
-        codes.append(runs.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex())
-        paragraphs.append(_digest(line))
-        if paragraphs[-1][0] % SECTION == 0:
-            sections.append(_digest(b"".join(paragraphs)))
-            paragraphs = []
-            codes.append(";")
-        else:
-            codes.append(",")
-    sections.append(_digest(b"".join(paragraphs)))
-    return f"{_digest(b''.join(sections)).hex()}:{''.join(codes)}"
+def _run_codes(raw: np.ndarray, line_ends: np.ndarray) -> list[str]:
+    """The codes of each line's runs of words, joined."""
+    words, places = place_words(raw, EXACT)
+    lines = np.searchsorted(line_ends, places)
+    begins = np.append(True, (words[:-1] % np.uint64(RUN) == 0) | (lines[1:] != lines[:-1]))[: len(words)]
+    starts = np.flatnonzero(begins)
+    within = np.arange(len(words)) - starts[np.cumsum(begins) - 1] if len(words) else places
+    sums = np.add.reduceat(words * _by_place[within % 64], starts) if len(words) else words
+    codes = mixed(sums).astype(">u8").view(np.uint8).reshape(-1, 8)[:, : CODE // 2].tobytes().hex()
+    bounds = CODE * np.searchsorted(lines[starts], np.arange(len(line_ends) + 1))
+    return [codes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def fingerprints(texts: Sequence[str | None]) -> list[str]:
+    """Fingerprint of each text; null counts as empty."""
+    raw, begins = joined_bytes(texts)
+    data, line_ends = raw.tobytes(), np.flatnonzero(raw == 10)
+    codes, firsts, at = _run_codes(raw, line_ends), np.searchsorted(line_ends, begins), 0
+    result = []
+    for first, last in zip(firsts[:-1], firsts[1:]):
+        sections, digests, paragraphs, marks = [], [], [], []
+        for line in range(first, last):
+            digest = _digest(data[at:line_ends[line]])
+            at = int(line_ends[line]) + 1
+            paragraphs.append(digest)
+            marks.append(f"{digest[:6].hex()}.{codes[line]}")
+            if digest[0] % SECTION == 0 or line == last - 1:
+                digests.append(_digest(b"".join(paragraphs)))
+                sections.append(f"{digests[-1][:6].hex()}={','.join(marks)}")
+                paragraphs, marks = [], []
+        result.append(f"{_digest(b''.join(digests)).hex()}:{';'.join(sections)}")
+    return result
+
+
+def _sections(mark: str) -> list[tuple[str, list[str]]]:
+    """Digest and paragraphs of each section."""
+    return [(digest, paragraphs.split(",")) for digest, _, paragraphs in (s.partition("=") for s in mark.partition(":")[2].split(";"))]
 
 
 def _runs(mark: str) -> list[str]:
-    return [p[i:i + CODE] for p in mark.partition(":")[2].replace(";", ",").split(",") for i in range(0, len(p), CODE)]
+    found = [p.partition(".")[2] for _, paragraphs in _sections(mark) for p in paragraphs]
+    return [p[i:i + CODE] for p in found for i in range(0, len(p), CODE)]
 
 
 def likeness(one: str | None, other: str | None) -> float:
@@ -58,15 +87,29 @@ def likeness(one: str | None, other: str | None) -> float:
     if one.partition(":")[0] == other.partition(":")[0]:
         return 1.0
     a, b = Counter(_runs(one)), Counter(_runs(other))
-    return 2 * sum((a & b).values()) / (a.total() + b.total())
+    return 2 * sum((a & b).values()) / max(1, a.total() + b.total())
+
+
+def _unmatched(a: Sequence[str], b: Sequence[str]) -> list[tuple[range, range]]:
+    steps = SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
+    return [(range(i, j), range(k, n)) for kind, i, j, k, n in steps if kind != "equal"]
+
 
+def differing_paragraphs(one: str, other: str) -> tuple[list[int], list[int]]:
+    """Numbers of the paragraphs of each text that the other lacks at that point.
 
-def differing_paragraphs(one: str, other: str) -> list[int]:
-    """Numbers of the paragraphs that differ, by place; none where the roots are equal."""
+    Only sections whose digests find no partner are looked into.
+    """
     if one.partition(":")[0] == other.partition(":")[0]:
-        return []
-    a, b = (m.partition(":")[2].replace(";", ",").split(",")[:-1] for m in (one, other))
-    return [i for i, (x, y) in enumerate(zip_longest(a, b)) if x != y]
+        return [], []
+    trees, found = (_sections(one), _sections(other)), ([], [])
+    places = [np.cumsum([0, *(len(paragraphs) for _, paragraphs in tree)]) for tree in trees]
+    for sections in _unmatched(*([digest for digest, _ in tree] for tree in trees)):
+        inside = [[p for s in part for p in tree[s][1]] for part, tree in zip(sections, trees)]
+        for paragraphs in _unmatched(*inside):
+            for numbers, part, start, place in zip(found, paragraphs, sections, places):
+                numbers.extend(int(place[start.start]) + p for p in part)
+    return found
 
 
 def fingerprint_column(spark: SparkSession, text: Column) -> Column:
@@ -75,7 +118,8 @@ def fingerprint_column(spark: SparkSession, text: Column) -> Column:
 
     @F.pandas_udf("string")
     def mark(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t) for t in texts], dtype=object)
+        parts = by_size(iter([texts.to_frame("text")]), "text", BATCH)
+        return pd.Series([m for part in parts for m in fingerprints(list(part["text"]))], dtype=object)
 
     return mark(F.coalesce(text, F.lit("")))
 

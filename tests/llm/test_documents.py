@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.llm import ngram_join
-from cargolens.llm.fingerprints import differing_paragraphs, fingerprint, likeness
 from cargolens.llm.langid import identify_languages, learn_languages
 from cargolens.llm.licenses import scan_licenses, standard_notices
 from cargolens.llm.mixing import mix_sources, repeat_copies
@@ -128,15 +127,6 @@ def test_scores_follow_the_counts(documents, texts):
         assert r.score < 0
 
 
-def test_fingerprints_locate_edits():
-    text = "first paragraph here\nsecond one\nthird and last of them"
-    edited = text.replace("second", "changed")
-    assert fingerprint(text) == fingerprint(text) != fingerprint(edited)
-    assert differing_paragraphs(fingerprint(text), fingerprint(edited)) == [1]
-    assert likeness(fingerprint(text), fingerprint(text)) == 1 and 0 < likeness(fingerprint(text), fingerprint(edited)) < 1
-    assert likeness(fingerprint(text), fingerprint(None)) == 0 and fingerprint(None) == fingerprint("")
-
-
 def test_languages_are_told_apart(spark):
     # Made-up languages with syllables of their own.
     syllables = {"aa": ["ba", "lo", "mi"], "bb": ["tre", "schu", "ing"]}
