@@ -28,6 +28,8 @@ SAMPLE_CHARS, SAMPLE_DOCUMENTS = 20_000, 60
 UNKNOWN = "und"
 #: Characters in a lane.
 LANE = 256
+#: Places tried for a state with several transitions before it goes behind all others.
+TRIES = 32
 
 
 def suffix_automaton(codes: Sequence[int]) -> list[dict[int, int]]:
@@ -76,22 +78,21 @@ class PhraseTable:
     @classmethod
     def build(cls, step: list[dict[int, int]], letters: int) -> PhraseTable:
         """``letters`` is one more than the highest letter code."""
-        base, taken, free = np.zeros(len(step), np.int32), bytearray(letters), letters
+        base, taken, free, near = np.zeros(len(step), np.int32), bytearray(3 * letters + TRIES), letters, letters
         for state in sorted(range(len(step)), key=lambda s: -len(step[s])):
-            codes = sorted(step[state])
+            codes = [c - min(step[state]) for c in step[state]]
             if not codes:
                 continue
-            at = free
-            while True:
-                taken.extend(bytes(max(0, at + letters + 1 - len(taken))))
-                if not any(taken[at - codes[0] + c] for c in codes):
-                    break
-                at += 1
+            if len(codes) == 1:  # fits into any gap
+                free = at = taken.find(0, free)
+            else:  # near the last one, or behind all others
+                at = next((k for k in range(near, near + TRIES) if not any(taken[k + c] for c in codes)), len(taken) - letters)
+                near = at
             for c in codes:
-                taken[at - codes[0] + c] = 1
-            base[state] = at - codes[0]
-            while free < len(taken) and taken[free]:
-                free += 1
+                taken[at + c] = 1
+            base[state] = at - min(step[state])
+            if at + 2 * letters + TRIES > len(taken):
+                taken.extend(bytes(at + 2 * letters + TRIES - len(taken)))
         owner, to = np.full(len(taken) + letters, -1, np.int32), np.zeros(len(taken) + letters, np.int32)
         for state, moves in enumerate(step):
             for code, target in moves.items():
