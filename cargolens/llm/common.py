@@ -7,8 +7,10 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +77,15 @@ def by_size(frames: Iterator[pd.DataFrame], column: str, limit: int) -> Iterator
         run = frame[column].str.len().fillna(0).to_numpy().cumsum() // limit
         for _, part in frame.groupby(run, sort=False):
             yield part.reset_index(drop=True)
+
+
+def cut_by_size(rows: pa.Array | pa.RecordBatch, texts: pa.Array, limit: int) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Cut Arrow rows into runs whose ``texts`` hold about ``limit`` bytes, without copying them.
+
+    Only the run at hand then needs to be turned into Python strings.
+    """
+    run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // limit
+    edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield rows.slice(a, b - a)

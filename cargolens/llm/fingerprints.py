@@ -18,16 +18,17 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm.common import by_size, share_code
+from cargolens.llm.common import cut_by_size, share_code
 from cargolens.llm.hashing import EXACT, joined_bytes, mixed, place_words
 
 #: Words in a run on average, hexadecimal digits of a run's code, and paragraphs in a section on average.
 RUN, CODE, SECTION = 4, 6, 8
-#: Characters of text fingerprinted at once.
-BATCH = 1 << 20
+#: Bytes of text fingerprinted at once.
+BATCH = 1 << 18
 
 _by_place = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -116,10 +117,9 @@ def fingerprint_column(spark: SparkSession, text: Column) -> Column:
     """The fingerprint of each row's whole text; null texts get that of the empty text."""
     share_code(spark)
 
-    @F.pandas_udf("string")
-    def mark(texts: pd.Series) -> pd.Series:
-        parts = by_size(iter([texts.to_frame("text")]), "text", BATCH)
-        return pd.Series([m for part in parts for m in fingerprints(list(part["text"]))], dtype=object)
+    @F.arrow_udf("string")
+    def mark(texts: pa.Array) -> pa.Array:
+        return pa.array([m for part in cut_by_size(texts, texts, BATCH) for m in fingerprints(part.to_pylist())], pa.string())
 
     return mark(F.coalesce(text, F.lit("")))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cargolens.llm.common import cut_by_size
 from cargolens.llm.fingerprints import differing_paragraphs, fingerprint_column, fingerprints, likeness, likeness_column
 
 
@@ -51,3 +53,13 @@ def test_columns_equal_single_texts(spark, texts):
     mark = fingerprint_column(spark, F.col("text"))
     found = rows.withColumn("fingerprint", mark).withColumn("same", likeness_column(spark, F.col("fingerprint"), F.col("fingerprint"))).collect()
     assert len(found) == len(texts) + 1 and all(r.same == 1 and r.fingerprint == fingerprints([texts[r.doc_id]])[0] for r in found)
+
+
+def test_a_batch_is_read_in_small_runs():
+    """Only a run at a time becomes Python strings, and no text is lost or cut."""
+    texts = [*["ä" * 40] * 30, None, "", "x" * 500, *["short"] * 9]
+    column = pa.array(texts, pa.string())
+    runs = [part.to_pylist() for part in cut_by_size(column, column, 200)]
+    assert [t for run in runs for t in run] == texts
+    assert all(sum(len((t or "").encode()) for t in run[1:]) <= 200 for run in runs)
+    assert not list(cut_by_size(column[:0], column[:0], 200))
