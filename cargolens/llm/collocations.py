@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.llm.common import by_size, rows_of, share_code, stored
+from cargolens.llm.common import cut_by_size, rows_of, share_code, stored
 from cargolens.llm.hashing import STEP, joined_bytes, mixed, place_words, word_hashes
 
 #: Longest phrase, least count, phrases to return for each language.
@@ -33,8 +33,8 @@ COVERED = 80
 SCALE = 2_000_000
 #: The first limit is the score of the two-word phrase at this multiple of ``TOP``, which grows as much each time.
 AHEAD = 4
-#: Characters of text counted at once, and distinct runs that a task holds before it spills them.
-BATCH, HELD = 1 << 20, 1 << 20
+#: Bytes of text counted at once, and distinct runs that a task holds before it spills them.
+BATCH, HELD = 1 << 19, 1 << 19
 #: Rows that a task hands over at once.
 HANDED = 1 << 17
 #: Bits of a filter, as a power of two.
@@ -86,7 +86,7 @@ def _words(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words of ``lang, text`` by language, in parts; the empty word stands for all words."""
-    for part in by_size((b.to_pandas() for b in batches), "text", BATCH):
+    for part in (p.to_pandas() for b in batches for p in cut_by_size(b, b.column("text"), BATCH)):
         keys, owners, places, raw = _words(part)
         found, first, counts = np.unique(keys, return_index=True, return_counts=True)
         ends = np.flatnonzero((raw == 10) | (raw == 32) | (raw == 9))
@@ -116,7 +116,7 @@ def count_runs(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa
         for at in range(0, rows.shape[1], HANDED):
             yield rows_of(RUNS, *rows[:, at:at + HANDED])
 
-    for part in by_size((b.to_pandas() for b in batches), "text", BATCH):
+    for part in (p.to_pandas() for b in batches for p in cut_by_size(b, b.column("text"), BATCH)):
         words, _, places, raw = _words(part)
         starts = max(0, len(words) - growth.length + 1)
         pieces = np.cumsum(raw == 10)[places]
