@@ -12,7 +12,7 @@ Bit counts of texts add up, so any number of tasks can count their own texts.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -28,13 +28,15 @@ GATES = 1 << CONTEXTS
 #: Mixed log odds are rounded to buckets, of which so many make 1 and which reach up to the limit.
 FINE, LIMIT = 8, 12
 BUCKETS = 2 * FINE * LIMIT + 1
+#: How far the first step moves a weight, and for how many uses of a bucket its own value counts.
+RATE, PLAIN_USES = 0.05, 50.0
 #: Bytes whose bits are predicted together.
 BLOCK = 1 << 15
 #: Bytes read together; in a longer text, contexts begin anew after so many.
 PIECE = 1 << 21
 SPACE, END = 0x20, 0x0A
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Odd factors that tell the places of a word's bytes apart.
+_FACTORS = np.random.default_rng(10).integers(1 << 31, size=256, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def plain_text(text: str | None) -> bytes:
@@ -97,34 +99,45 @@ class Reading:
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.symbols = np.frombuffer(b"".join(texts), np.uint8)
-        n = len(self.symbols)
-        self.steps = np.zeros(n, np.uint32)  # the byte before, which is an end for a text's first, and the byte
+        # The byte before, which is an end for a text's first, and the byte.
+        self.steps = np.zeros(len(self.symbols), np.uint32)
         self.steps[1:] = self.symbols[:-1]
         self.steps[self.starts] = END
         self.steps = (self.steps << np.uint32(8)) | self.symbols
-        self.at = np.arange(n)
-        self.first = np.repeat(self.starts, self.sizes)
-        power = np.full(n + 1, _BASE, np.uint64)
-        power[0] = 1
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((self.symbols + np.uint64(1)) * np.multiply.accumulate(power)[:n], out=self.sums[1:])
-        power[1:] = _INVERSE
-        self.shift = np.multiply.accumulate(power)
-
-    def since(self, start: np.ndarray) -> np.ndarray:
-        """Hash of the bytes from ``start`` up to each byte."""
-        value = (self.sums[:-1] - self.sums[start]) * self.shift[start]
-        return ((value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
-
-    def contexts(self) -> list[np.ndarray]:
-        """Where each context's counts begin in its table, for every byte."""
-        opens = np.concatenate([[True], (self.symbols == SPACE) | (self.symbols == END)])[:len(self.at)]
+
+    def _last(self) -> Iterator[np.ndarray]:
+        """Hashes of each byte's last bytes in its text, by ``ORDERS``."""
+        codes, value = self.symbols + np.uint32(1), np.zeros(len(self.symbols), np.uint32)
+        for k in range(1, max(ORDERS) + 1):
+            past = codes[:-k] * _FACTORS[-k]
+            for j in range(k):  # those that would reach into the text before
+                over = self.starts[self.sizes > j] + j
+                past[over[over >= k] - k] = 0
+            value[k:] += past
+            if k in ORDERS:
+                yield value
+
+    def _words(self) -> Iterator[np.ndarray]:
+        """Hashes of each byte's word so far, alone and with the word before."""
+        opens = np.concatenate([[False], self.symbols[:-1] == SPACE])[:len(self.symbols)]
         opens[self.starts] = True
         begins = np.flatnonzero(opens)
-        word = np.cumsum(opens) - 1
-        before = np.maximum(begins[np.maximum(word - 1, 0)], self.first)
-        starts = [*(np.maximum(self.at - k, self.first) for k in ORDERS), begins[word], before]
-        return [self.since(s) >> np.uint32(32 - SLOTS) for s in starts]
+        lengths = np.diff(begins, append=len(opens))
+        place = np.arange(len(opens)) - np.repeat(begins, lengths)
+        sums = np.zeros(len(opens) + 1, np.uint32)
+        np.cumsum((self.symbols + np.uint32(1)) * _FACTORS.take(place, mode="wrap"), out=sums[1:], dtype=np.uint32)
+        so_far = sums[:-1] - np.repeat(sums[begins], lengths)
+        yield so_far
+        before = np.zeros(len(begins), np.uint32)
+        before[1:] = np.diff(sums[begins])
+        before[np.searchsorted(begins, self.starts)] = 0
+        yield so_far + np.repeat((before ^ (before >> np.uint32(15))) * _FACTORS[0], lengths)
+
+    def contexts(self) -> Iterator[np.ndarray]:
+        """Where each context's counts begin in its table, for every byte."""
+        for values in (self._last(), self._words()):
+            for value in values:
+                yield (value ^ (value >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOTS)
 
 
 def step_counts(texts: Sequence[bytes]) -> np.ndarray:
@@ -160,54 +173,64 @@ class BitModel:
     def __init__(self, trees: CodeTrees, odds: np.ndarray) -> None:
         self.trees, self.odds = trees, odds
         self.weights = np.full((CONTEXTS, GATES), 0.3, np.float32)
-        self.plain = 1 / (1 + np.exp(-np.linspace(-LIMIT, LIMIT, BUCKETS)))
-        self.refined = np.tile(self.plain, 256)  # by node and bucket: how often a 1 came true
-        self.settle()
+        self.refine(np.zeros((256 * BUCKETS, 2)))
 
-    def settle(self) -> None:
-        """Log10 probabilities of a 0 and a 1 by node and bucket, as the model stands."""
-        ones = np.clip((np.tile(self.plain, 256) + self.refined) / 2, 1e-5, 1 - 1e-5)
+    def refine(self, met: np.ndarray) -> None:
+        """Set the log10 probabilities of a 0 and a 1 by node and bucket from how often each came true there."""
+        plain = np.tile(1 / (1 + np.exp(-np.linspace(-LIMIT, LIMIT, BUCKETS))), 256)
+        ones = np.clip((met[:, 1] + PLAIN_USES * plain) / (met.sum(axis=1) + PLAIN_USES), 1e-5, 1 - 1e-5)
         self.told = np.log10(np.stack([1 - ones, ones], axis=1)).astype(np.float32).ravel()
 
-    def score(self, texts: Sequence[bytes], rate: float = 0.0) -> np.ndarray:
-        """Log10 probability of each text; with a ``rate``, the mix adapts after each prediction."""
-        reading = Reading(texts)
-        contexts, total = reading.contexts(), np.zeros(len(reading.symbols))
-        for at in range(0, len(total), BLOCK):
+    def learn(self, told: Iterable[tuple[np.ndarray, ...]]) -> None:
+        """Take the mix that separate ``MixFit`` tell, each weight by how often it was used."""
+        weights, uses, met = self.weights * 1e-3, np.full(GATES, 1e-3), np.zeros(256 * BUCKETS * 2)
+        for own, used, cells in told:
+            weights, uses, met = weights + own * used, uses + used, met + cells
+        self.weights = (weights / uses).astype(np.float32)
+        self.refine(met.reshape(-1, 2))
+
+    def bits(self, reading: Reading) -> Iterator[tuple[np.ndarray, ...]]:
+        """The texts' bits, many at a time: their bytes' places, nodes, the bits, and each context's log odds in steps."""
+        contexts = np.stack(list(reading.contexts()))
+        for at in range(0, len(reading.steps), BLOCK):
             length = self.trees.lengths[reading.steps[at:at + BLOCK]]
             order = np.argsort(~length, kind="stable")  # long paths first, so that those left at a depth lie together
             left = len(order) - np.cumsum(np.bincount(length))
-            steps, *slots = (c[at:at + BLOCK][order].astype(np.intp) for c in (reading.steps, *contexts))
-            told = np.zeros(len(order), np.float32)
+            steps, slots = reading.steps[at:at + BLOCK].take(order).astype(np.intp), contexts[:, at:at + BLOCK].take(order, axis=1).astype(np.intp)
             for nodes, bits, m in zip(self.trees.nodes, self.trees.bits, (len(order), *left[1:])):
                 if m:
-                    told[:m] += self._bits([c[:m] for c in slots], nodes.take(steps[:m]).astype(np.intp), bits.take(steps[:m]), rate)
-            total[at + order] = told
-        if rate:
-            self.settle()
-        return np.add.reduceat(total, reading.starts) if len(texts) else np.zeros(0)
+                    node = nodes.take(steps[:m]).astype(np.intp)
+                    yield at + order[:m], node, bits.take(steps[:m]), [odds.take(slot[:m] ^ node).astype(np.float32) for odds, slot in zip(self.odds, slots)]
 
-    def _bits(self, contexts: list, node: np.ndarray, bit: np.ndarray, rate: float) -> np.ndarray:
-        """Log10 probability of one bit at each place."""
-        inputs = [odds.take(context ^ node) for odds, context in zip(self.odds, contexts)]
-        known = np.zeros(len(node), np.uint8)
+    def mix(self, inputs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of a 1 for each bit, and which weights gave them."""
+        known = np.zeros(len(inputs[0]), np.uint8)
         for k, value in enumerate(inputs):
             known |= (value != 0).view(np.uint8) << np.uint8(k)
         gate = known.astype(np.intp)
-        mixed = np.zeros(len(node), np.float32)
+        mixed = np.zeros(len(gate), np.float32)
         for weights, value in zip(self.weights * np.float32(STEP), inputs):
-            mixed += weights.take(gate) * value
-        np.clip(mixed, -LIMIT, LIMIT, out=mixed)
-        cell = (mixed * np.float32(FINE) + np.float32(FINE * LIMIT + 0.5)).astype(np.intp) + node * BUCKETS
-        found = self.told.take(cell * 2 + bit)
-        if rate:
-            missed = bit - 1 / (1 + np.exp(-mixed))
-            share = rate / np.sqrt(np.bincount(gate, minlength=GATES) + 1.0)
-            for weights, value in zip(self.weights, inputs):
-                weights += share * np.bincount(gate, missed * value * STEP, GATES)
-            met, ones = np.bincount(cell, minlength=len(self.refined)), np.bincount(cell, bit, len(self.refined))
-            self.refined += (ones - met * self.refined) / (met + 50.0)
-        return found
+            part = weights.take(gate)
+            part *= value
+            mixed += part
+        return np.clip(mixed, -LIMIT, LIMIT, out=mixed), gate
+
+    @staticmethod
+    def cells(mixed: np.ndarray, node: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """Where ``told`` has the chance of each bit."""
+        cell = (mixed * np.float32(FINE) + np.float32(FINE * LIMIT + 0.5)).astype(np.intp)
+        cell += node * BUCKETS
+        cell *= 2
+        cell += bit
+        return cell
+
+    def score(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Log10 probability of each text."""
+        reading = Reading(texts)
+        total = np.zeros(len(reading.symbols))
+        for places, node, bit, inputs in self.bits(reading):
+            total[places] += self.told.take(self.cells(self.mix(inputs)[0], node, bit))
+        return np.add.reduceat(total, reading.starts) if len(texts) else np.zeros(0)
 
     def score_whole(self, texts: Sequence[bytes]) -> np.ndarray:
         """Log10 probability of each text, however long."""
@@ -217,9 +240,29 @@ class BitModel:
         return total
 
 
-def fit_mix(model: BitModel, texts: Sequence[bytes], rates: Sequence[float] = (0.02, 0.005), together: int = 4) -> BitModel:
-    """Let the model's mix adapt to texts that its counts leave out, online and once for each rate."""
-    for rate in rates:
-        for at in range(0, len(texts), together):
-            model.score(texts[at:at + together], rate)
-    return model
+class MixFit:
+    """Learns how to mix from texts that the model's counts leave out; what separate tasks learnt adds up."""
+
+    def __init__(self, trees: CodeTrees) -> None:
+        self.model = BitModel(trees, np.zeros((CONTEXTS, 0), np.int8))
+        self.slopes = np.full((CONTEXTS, GATES), 1e-6)
+        self.uses = np.zeros(GATES)
+        self.met = np.zeros(256 * BUCKETS * 2, np.int64)
+
+    def read(self, odds: np.ndarray, texts: Sequence[bytes]) -> None:
+        """Adapt the weights after each prediction from ``odds``, by steps that shrink as slopes add up."""
+        self.model.odds = odds
+        for _, node, bit, inputs in self.model.bits(Reading(texts)):
+            mixed, gate = self.model.mix(inputs)
+            np.add.at(self.met, self.model.cells(mixed, node, bit), 1)
+            missed = bit - 1 / (1 + np.exp(-mixed))
+            uses = np.bincount(gate, minlength=GATES)
+            self.uses += uses
+            for weights, slopes, value in zip(self.model.weights, self.slopes, inputs):
+                slope = np.bincount(gate, missed * value, GATES) * STEP / np.maximum(uses, 1)
+                slopes += slope**2
+                weights += RATE * slope / np.sqrt(slopes)
+
+    def told(self) -> tuple[np.ndarray, ...]:
+        """Weights, how often each choice of them was used, and what came true by node and bucket."""
+        return self.model.weights, self.uses, self.met

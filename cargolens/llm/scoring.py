@@ -1,9 +1,10 @@
 """Scoring texts with a language model of the corpus: mixed predictions of bits, beside plain word counts.
 
 Each task counts the bits of its own training texts by context; the counts are
-summed by ranges of slots and shared as log odds.  A small sample, which these
-counts leave out, fits how they are mixed (see ``bitmodel``).  Words are counted
-exactly over the whole corpus: each batch of texts asks for its distinct words.
+summed by ranges of slots and shared as log odds.  How they are mixed is learnt
+from all training texts too: each half of them reads the counts of the other
+(see ``bitmodel``).  Words are counted exactly over the whole corpus: each batch
+of texts asks for its distinct words.
 """
 
 from __future__ import annotations
@@ -18,52 +19,91 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.llm.bitmodel import CONTEXTS, SLOTS, BitModel, CodeTrees, count_bits, fit_mix, log_odds, pieces, plain_text, step_counts
+from cargolens.llm.bitmodel import CONTEXTS, SLOTS, BitModel, CodeTrees, MixFit, count_bits, log_odds, pieces, plain_text, step_counts
 from cargolens.llm.common import by_size, fold, share_code, shuffle_width, stored
 
-#: Documents that fit the mix: about so many, at most this share of all, none longer than so many characters.
-MIX_SAMPLE, MIX_SHARE, MIX_LENGTH = 400, 0.05, 20_000
 #: Characters whose bits one task counts before it passes its counts on, and counts in a message.
 TASK_CHARS, SLICE = 1 << 28, 1 << 19
+#: A task that learns the mix reads at least so many characters, as it starts anew.
+MIX_CHARS = 1 << 23
 BATCH = 1 << 23
 
 
+COUNTS = "half int, slice int, told binary"
+
+
+def _read(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of each half, many at a time."""
+    for frame in frames:
+        for half, texts in frame.groupby("half")["text"]:
+            for _, parts in pieces([plain_text(t) for t in texts]):
+                yield half, parts
+
+
+def _steps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each byte followed each byte in a task's texts."""
+    total = np.zeros((256, 256), np.int64)
+    for _, parts in _read(frames):
+        total += step_counts(parts)
+    step = np.flatnonzero(total)
+    yield pd.DataFrame({"step": step, "n": total.ravel()[step]})
+
+
 def _count(frames: Iterator[pd.DataFrame], trees: CodeTrees) -> Iterator[pd.DataFrame]:
     """How often each bit followed each context in a task's texts, by slices of the tables."""
-    counts = np.zeros((CONTEXTS, 2 << SLOTS), np.uint32)
-    for frame in frames:
-        for _, parts in pieces([plain_text(t) for t in frame["text"]]):
-            count_bits(trees, parts, counts)
-    for number, part in enumerate(counts.reshape(-1, SLICE)):
-        if part.any():
-            yield pd.DataFrame({"slice": [number], "told": [zlib.compress(part.tobytes(), 1)]})
+    counts: dict[int, np.ndarray] = {}
+    for half, parts in _read(frames):
+        if half not in counts:
+            counts[half] = np.zeros((CONTEXTS, 2 << SLOTS), np.uint32)
+        count_bits(trees, parts, counts[half])
+    for half, tables in counts.items():
+        for number, part in enumerate(tables.reshape(-1, SLICE)):
+            if part.any():
+                yield pd.DataFrame({"half": [half], "slice": [number], "told": [zlib.compress(part.tobytes(), 1)]})
 
 
 def _total(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Log odds of each slice after summing all tasks' counts."""
+    """Log odds of each slice after summing all tasks' counts: of either half, and of both as half 2."""
     totals: dict[int, np.ndarray] = {}
     for frame in frames:
-        for number, told in zip(frame["slice"], frame["told"]):
-            total = totals.setdefault(number, np.zeros(SLICE, np.uint64))
-            total += np.frombuffer(zlib.decompress(told), np.uint32)
+        for half, number, told in frame.itertuples(index=False):
+            total = totals.setdefault(number, np.zeros((2, SLICE), np.uint64))
+            total[half] += np.frombuffer(zlib.decompress(told), np.uint32)
     for number, total in totals.items():
-        yield pd.DataFrame({"slice": [number], "told": [log_odds(total).tobytes()]})
+        for half, counts in enumerate((*total, total.sum(axis=0))):
+            yield pd.DataFrame({"half": [half], "slice": [number], "told": [log_odds(counts).tobytes()]})
 
 
-def learn_bits(texts: DataFrame, drawn: Column) -> BitModel:
-    """A model that counts the bits of every ``text`` but the ``drawn`` ones, which fit the mix."""
+def learn_bits(texts: DataFrame) -> BitModel:
+    """A model of the column ``text``: bits are counted on all rows, and so is how well either half's counts foretell the other."""
     spark = texts.sparkSession
-    sample = [plain_text(r["text"]) for r in texts.where(drawn).select("text").collect()]
-    trees = CodeTrees(step_counts(sample))
-    counted = texts.where(~drawn).select("text")
-    chars = counted.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(chars / TASK_CHARS))
-    slices = counted.coalesce(tasks).mapInPandas(lambda frames: _count(frames, trees), "slice int, told binary")
-    odds = np.zeros(((CONTEXTS << SLOTS) * 2 // SLICE, SLICE // 2), np.int8)
+    # Equal texts share a half, so that a copy doesn't vouch for itself.
+    texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
+    trees = np.zeros(1 << 16)
+    found = texts.mapInPandas(_steps, "step int, n long").groupBy("step").agg(F.sum("n").alias("n")).toPandas()
+    trees[found["step"]] = found["n"]
+    shape = CodeTrees(trees.reshape(256, 256))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(trees.sum() / TASK_CHARS))
+    halves = [texts.where(F.col("half") == half).coalesce(math.ceil(tasks / 2)) for half in (0, 1)]
+    slices = halves[0].unionByName(halves[1]).mapInPandas(lambda frames: _count(frames, shape), COUNTS)
+    odds = np.zeros((3, (CONTEXTS << SLOTS) * 2 // SLICE, SLICE // 2), np.int8)
     # The tables have a fixed size, whatever the corpus: a byte for each slot.
-    for row in slices.repartitionById(shuffle_width(spark), F.col("slice") % shuffle_width(spark)).mapInPandas(_total, slices.schema).collect():
-        odds[row["slice"]] = np.frombuffer(row["told"], np.int8)
-    return fit_mix(BitModel(trees, odds.reshape(CONTEXTS, -1)), sample)
+    for row in slices.repartitionById(shuffle_width(spark), F.col("slice") % shuffle_width(spark)).mapInPandas(_total, COUNTS).collect():
+        odds[row["half"], row["slice"]] = np.frombuffer(row["told"], np.int8)
+    odds = odds.reshape(3, CONTEXTS, -1)
+    shared = spark.sparkContext.broadcast(odds[:2])
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learnt = MixFit(shape)
+        for half, parts in _read(frames):
+            learnt.read(shared.value[1 - half], parts)
+        yield pd.DataFrame({"told": [zlib.compress(pickle.dumps(learnt.told()), 1)]})
+
+    readers = texts.coalesce(int(max(1, min(trees.sum() // MIX_CHARS, 4 * tasks)))).mapInPandas(fit, "told binary")
+    model = BitModel(shape, odds[2])
+    model.learn(pickle.loads(zlib.decompress(row["told"])) for row in readers.collect())
+    shared.destroy()
+    return model
 
 
 class _Numbers(dict):
@@ -161,9 +201,7 @@ def score_texts(documents: DataFrame, folds: int = 7, held_out: int = 2) -> Data
     share_code(spark)
     parts = shuffle_width(spark)
     rows = documents.select("doc_id", "text", (fold("doc_id", folds) != held_out).alias("trained"))
-    share = min(MIX_SHARE, MIX_SAMPLE / max(documents.count(), 1))
-    drawn = (F.pmod(F.xxhash64("doc_id", F.lit(10)), F.lit(1 << 30)) < int((1 << 30) * share)) & (F.coalesce(F.length("text"), F.lit(0)) <= MIX_LENGTH)
-    model = spark.sparkContext.broadcast(learn_bits(rows.where("trained"), drawn))
+    model = spark.sparkContext.broadcast(learn_bits(rows.where("trained")))
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext

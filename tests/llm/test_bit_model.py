@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from cargolens.llm import bitmodel as b
+from cargolens.llm.scoring import learn_bits
 
 TRAINING = ["the cat sat on the mat", "The dog sat on the log and the cat ran", "", None, "ein Hund läuft über die Straße", "собака бежит по улице"]
 
@@ -68,3 +69,25 @@ def test_long_texts_are_read_whole(model):
     cut = [parts for _, parts in b.pieces([text, b"\n", text], limit=1000)]
     assert b"".join(p for parts in cut for p in parts) == text + b"\n" + text
     assert all(sum(map(len, parts)) <= 1000 for parts in cut)
+
+
+def test_every_training_text_shapes_the_model(spark):
+    """Byte trees and the mix are learnt from all rows, also from more texts than a small sample and from long ones."""
+    rows = [(f"{'short words ' * (k % 7)}{k}",) for k in range(900)] + [("Ω" * 30_000,)]  # made-up texts
+    learnt = learn_bits(spark.createDataFrame(rows, "text string"))
+    plain = [b.plain_text(t) for t, in rows]
+    assert (learnt.trees.lengths == b.CodeTrees(b.step_counts(plain)).lengths).all()
+    counts = np.zeros((b.CONTEXTS, 2 << b.SLOTS), np.uint32)
+    b.count_bits(learnt.trees, plain, counts)
+    assert (learnt.odds == np.stack([b.log_odds(c) for c in counts])).all()
+
+
+def test_the_mix_trusts_what_foretells(model):
+    """Bits that the other texts' counts foretell become likelier, whichever tasks learnt from them."""
+    texts = [b.plain_text("the cat sat on the mat and the dog sat on the log")] * 40
+    fits = [b.MixFit(model.trees) for _ in range(2)]
+    for fit in fits:
+        fit.read(model.odds, texts)
+    learnt = b.BitModel(model.trees, model.odds)
+    learnt.learn(fit.told() for fit in fits)
+    assert learnt.score(texts[:1])[0] > model.score(texts[:1])[0] + 1
