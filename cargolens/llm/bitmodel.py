@@ -29,7 +29,7 @@ GATES = 1 << CONTEXTS
 FINE, LIMIT = 8, 12
 BUCKETS = 2 * FINE * LIMIT + 1
 #: How far the first step moves a weight, and for how many uses of a bucket its own value counts.
-RATE, PLAIN_USES = 0.05, 50.0
+RATE, PLAIN_USES = 0.01, 50.0
 #: Bytes whose bits are predicted together.
 BLOCK = 1 << 15
 #: Bytes read together; in a longer text, contexts begin anew after so many.
