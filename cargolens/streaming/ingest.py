@@ -288,16 +288,16 @@ def start_shipment_updates(parsed: DataFrame, output_dir: str, checkpoint_dir: s
     flag and actual hours.  ``<output_dir>/refused`` holds every other record
     once, with its payload and the reason.
     """
-    accepted = conform_shipments(parsed.filter("accepted"), as_of, keep=["topic", "record_time", "payload"])
-    folded = shipment_state_updates(accepted.filter(F.col("reject_reason").isNull())).withColumn("processed_at", instant(as_of))
+    conformed = conform_shipments(parsed, as_of, keep=["topic", "record_time", "payload", "reason"])
+    conformed = conformed.withColumn("reason", F.coalesce("reason", "reject_reason"))
+    folded = shipment_state_updates(conformed.filter(F.col("reason").isNull())).withColumn("processed_at", instant(as_of))
 
     checkpoint = crc32(checkpoint_dir.encode())  # batches of another checkpoint have the same numbers
 
     def keep_changes(batch: DataFrame, batch_id: int) -> None:
         append_changes(batch, f"{checkpoint_dir}/changes", batch_id, "shipment_id")
 
-    refused = accepted.filter(F.col("reject_reason").isNotNull()).select(*RECORD_IDENTITY, "payload", F.col("reject_reason").alias("reason"))
-    refused = refused.unionByName(parsed.filter(~F.col("accepted")).select(*RECORD_IDENTITY, "payload", "reason"))
+    refused = conformed.filter(F.col("reason").isNotNull()).select(*RECORD_IDENTITY, "payload", "reason")
 
     def keep_refused(batch: DataFrame, batch_id: int) -> None:
         once, folder = batch.dropDuplicates(RECORD_IDENTITY), f"{output_dir}/refused"

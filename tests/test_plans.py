@@ -7,7 +7,11 @@ import inspect
 
 import pytest
 
+from cargolens.operators.conform import conform_shipments
 from cargolens.plans import jobs
+from cargolens.sources.messages import parse_records
+from cargolens.sources.tables import read_table
+from cargolens.streaming.ingest import spread
 
 BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if not n.startswith("_") and f.__module__ == jobs.__name__ and n not in ("job", "delay_classifier")]
@@ -44,3 +48,11 @@ def test_recent_questions_push_their_time_filter_to_the_scan(spark, small_dir):
     for job, column in ((jobs.volume_by_hour, "event_timestamp"), (jobs.daily_report, "event_timestamp"), (jobs.warehouse_ranking, "created_at")):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert f"GreaterThan({column}," in plan
+
+
+def test_records_are_parsed_once_and_after_they_are_spread(spark, small_dir):
+    parsed = parse_records(spread(read_table(spark, small_dir, "shipment_messages")))
+    conformed = conform_shipments(parsed.filter("accepted"))
+    plan = conformed.filter("reject_reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert plan.index("parseJson") < plan.index("RepartitionByExpression")
