@@ -30,8 +30,10 @@ FINE, LIMIT = 8, 12
 BUCKETS = 2 * FINE * LIMIT + 1
 #: How far the first step moves a weight, and for how many uses of a bucket its own value counts.
 RATE, PLAIN_USES = 0.01, 50.0
-#: Bytes whose bits are predicted together.
-BLOCK = 1 << 15
+#: Bytes whose bits are looked up together: few, so that all about them stays in a processor's cache.
+BLOCK = 1 << 12
+#: Log10 probabilities are summed as whole numbers, of which so many make 1, so that sums don't depend on their order.
+GRAIN = 1 << 24
 #: Bytes read together; in a longer text, contexts begin anew after so many.
 PIECE = 1 << 21
 SPACE, END = 0x20, 0x0A
@@ -60,6 +62,11 @@ def pieces(texts: Sequence[bytes], limit: int = PIECE) -> Iterator[tuple[list[in
         yield places, parts
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Values at places that are known to be inside, which saves looking for others."""
+    return values.take(places, mode="clip")
+
+
 class CodeTrees:
     """Paths of all bytes after each byte: ``nodes[k, 256 * before + byte]`` is where bit k is told, ``bits`` that bit."""
 
@@ -71,6 +78,17 @@ class CodeTrees:
         for b, path in enumerate(paths):
             for k, (node, bit) in enumerate(path):
                 self.nodes[k, b], self.bits[k, b] = node, bit
+        # The same paths laid end to end.
+        self._turns = np.array([2 * node + bit for path in paths for node, bit in path], np.uint16)
+        self._firsts = np.cumsum(self.lengths, dtype=np.intp) - self.lengths
+
+    def follow(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All bits on the steps' paths, one step after the other: whose they are, and twice their node and the bit."""
+        lengths = _at(self.lengths, steps).astype(np.intp)
+        owners = np.repeat(np.arange(len(steps)), lengths)
+        places = _at(_at(self._firsts, steps) - np.cumsum(lengths) + lengths, owners)
+        places += np.arange(len(owners))
+        return owners, _at(self._turns, places)
 
     @staticmethod
     def _paths(counts: np.ndarray) -> list[tuple]:
@@ -150,15 +168,19 @@ def count_bits(trees: CodeTrees, texts: Sequence[bytes], counts: np.ndarray) ->
     reading = Reading(texts)
     for table, context in zip(counts, reading.contexts()):
         # Equal contexts with equal bytes are counted together, in the order of the table.
-        steps = np.sort((context.astype(np.uint64) << np.uint64(16)) | reading.steps)
+        steps = context.astype(np.uint64)
+        steps <<= np.uint64(16)
+        steps |= reading.steps
+        steps.sort()
         begins = np.flatnonzero(np.concatenate([[True], steps[1:] != steps[:-1]]))[:len(steps)]
         times = np.diff(begins, append=len(steps)).astype(np.uint32)
-        slots, steps = (steps[begins] >> np.uint64(16)).astype(np.intp), (steps[begins] & np.uint64(0xFFFF)).astype(np.intp)
-        for k, (nodes, bits) in enumerate(zip(trees.nodes, trees.bits)):
-            left = np.flatnonzero(trees.lengths.take(steps) > k)
-            if len(left) < len(steps):
-                slots, steps, times = slots[left], steps[left], times[left]
-            np.add.at(table, (slots ^ nodes.take(steps)) * 2 + bits.take(steps), times)
+        steps = steps[begins]
+        for at in range(0, len(steps), BLOCK):
+            part = steps[at:at + BLOCK]
+            owners, turns = trees.follow((part & np.uint64(0xFFFF)).astype(np.intp))
+            cells = _at((part >> np.uint64(16) << np.uint64(1)).astype(np.intp), owners)
+            cells ^= turns
+            np.add.at(table, cells, _at(times[at:at + BLOCK], owners))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -173,64 +195,69 @@ class BitModel:
     def __init__(self, trees: CodeTrees, odds: np.ndarray) -> None:
         self.trees, self.odds = trees, odds
         self.weights = np.full((CONTEXTS, GATES), 0.3, np.float32)
-        self.refine(np.zeros((256 * BUCKETS, 2)))
+        self.refine(np.zeros(BUCKETS * 512))
 
     def refine(self, met: np.ndarray) -> None:
-        """Set the log10 probabilities of a 0 and a 1 by node and bucket from how often each came true there."""
-        plain = np.tile(1 / (1 + np.exp(-np.linspace(-LIMIT, LIMIT, BUCKETS))), 256)
-        ones = np.clip((met[:, 1] + PLAIN_USES * plain) / (met.sum(axis=1) + PLAIN_USES), 1e-5, 1 - 1e-5)
-        self.told = np.log10(np.stack([1 - ones, ones], axis=1)).astype(np.float32).ravel()
+        """Set the log10 probabilities of a 0 and a 1 by bucket and node from how often each came true there."""
+        met = met.reshape(BUCKETS, 256, 2)
+        plain = 1 / (1 + np.exp(-np.linspace(-LIMIT, LIMIT, BUCKETS)))[:, None]
+        ones = np.clip((met[..., 1] + PLAIN_USES * plain) / (met.sum(axis=2) + PLAIN_USES), 1e-5, 1 - 1e-5)
+        self.told = np.rint(np.log10(np.stack([1 - ones, ones], axis=2)) * GRAIN).astype(np.int32).ravel()
 
     def learn(self, told: Iterable[tuple[np.ndarray, ...]]) -> None:
         """Take the mix that separate ``MixFit`` tell, each weight by how often it was used."""
-        weights, uses, met = self.weights * 1e-3, np.full(GATES, 1e-3), np.zeros(256 * BUCKETS * 2)
+        weights, uses, met = self.weights * 1e-3, np.full(GATES, 1e-3), np.zeros(BUCKETS * 512)
         for own, used, cells in told:
             weights, uses, met = weights + own * used, uses + used, met + cells
         self.weights = (weights / uses).astype(np.float32)
-        self.refine(met.reshape(-1, 2))
+        self.refine(met)
 
-    def bits(self, reading: Reading) -> Iterator[tuple[np.ndarray, ...]]:
-        """The texts' bits, many at a time: their bytes' places, nodes, the bits, and each context's log odds in steps."""
-        contexts = np.stack(list(reading.contexts()))
+    def bits(self, reading: Reading) -> Iterator[tuple]:
+        """The texts' bits, some bytes' at a time: their bytes' places, twice their nodes and the bits, and each context's log odds in steps."""
+        contexts = list(reading.contexts())
         for at in range(0, len(reading.steps), BLOCK):
-            length = self.trees.lengths[reading.steps[at:at + BLOCK]]
-            order = np.argsort(~length, kind="stable")  # long paths first, so that those left at a depth lie together
-            left = len(order) - np.cumsum(np.bincount(length))
-            steps, slots = reading.steps[at:at + BLOCK].take(order).astype(np.intp), contexts[:, at:at + BLOCK].take(order, axis=1).astype(np.intp)
-            for nodes, bits, m in zip(self.trees.nodes, self.trees.bits, (len(order), *left[1:])):
-                if m:
-                    node = nodes.take(steps[:m]).astype(np.intp)
-                    yield at + order[:m], node, bits.take(steps[:m]), [odds.take(slot[:m] ^ node).astype(np.float32) for odds, slot in zip(self.odds, slots)]
+            owners, turns = self.trees.follow(reading.steps[at:at + BLOCK].astype(np.intp))
+            nodes = (turns >> np.uint16(1)).astype(np.intp)
+            inputs = []
+            for odds, context in zip(self.odds, contexts):
+                slots = _at(context[at:at + BLOCK].astype(np.intp), owners)
+                slots ^= nodes
+                inputs.append(_at(odds, slots))
+            owners += at
+            yield owners, turns, inputs
 
     def mix(self, inputs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of a 1 for each bit, and which weights gave them."""
         known = np.zeros(len(inputs[0]), np.uint8)
-        for k, value in enumerate(inputs):
-            known |= (value != 0).view(np.uint8) << np.uint8(k)
+        for value in inputs[::-1]:
+            known += known
+            known += value != 0
         gate = known.astype(np.intp)
         mixed = np.zeros(len(gate), np.float32)
         for weights, value in zip(self.weights * np.float32(STEP), inputs):
-            part = weights.take(gate)
+            part = _at(weights, gate)
             part *= value
             mixed += part
         return np.clip(mixed, -LIMIT, LIMIT, out=mixed), gate
 
     @staticmethod
-    def cells(mixed: np.ndarray, node: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    def cells(mixed: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """Where ``told`` has the chance of each bit."""
-        cell = (mixed * np.float32(FINE) + np.float32(FINE * LIMIT + 0.5)).astype(np.intp)
-        cell += node * BUCKETS
-        cell *= 2
-        cell += bit
-        return cell
+        cells = (mixed * np.float32(FINE) + np.float32(FINE * LIMIT + 0.5)).astype(np.int32)
+        cells *= 512
+        cells += turns
+        return cells
 
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         """Log10 probability of each text."""
         reading = Reading(texts)
-        total = np.zeros(len(reading.symbols))
-        for places, node, bit, inputs in self.bits(reading):
-            total[places] += self.told.take(self.cells(self.mix(inputs)[0], node, bit))
-        return np.add.reduceat(total, reading.starts) if len(texts) else np.zeros(0)
+        total = np.zeros(len(texts), np.int64)
+        for places, turns, inputs in self.bits(reading):
+            told = _at(self.told, self.cells(self.mix(inputs)[0], turns))
+            first, last = np.searchsorted(reading.starts, places[[0, -1]], side="right") - 1
+            begins = np.searchsorted(places, reading.starts[first:last + 1])
+            total[first:last + 1] += np.add.reduceat(told, begins, dtype=np.int64)
+        return total / GRAIN
 
     def score_whole(self, texts: Sequence[bytes]) -> np.ndarray:
         """Log10 probability of each text, however long."""
@@ -247,21 +274,24 @@ class MixFit:
         self.model = BitModel(trees, np.zeros((CONTEXTS, 0), np.int8))
         self.slopes = np.full((CONTEXTS, GATES), 1e-6)
         self.uses = np.zeros(GATES)
-        self.met = np.zeros(256 * BUCKETS * 2, np.int64)
+        self.met = np.zeros(BUCKETS * 512, np.int64)
 
     def read(self, odds: np.ndarray, texts: Sequence[bytes]) -> None:
         """Adapt the weights after each prediction from ``odds``, by steps that shrink as slopes add up."""
         self.model.odds = odds
-        for _, node, bit, inputs in self.model.bits(Reading(texts)):
+        cells = []
+        for _, turns, inputs in self.model.bits(Reading(texts)):
             mixed, gate = self.model.mix(inputs)
-            np.add.at(self.met, self.model.cells(mixed, node, bit), 1)
-            missed = bit - 1 / (1 + np.exp(-mixed))
+            cells.append(self.model.cells(mixed, turns))
+            missed = (turns & np.uint16(1)) - 1 / (1 + np.exp(-mixed))
             uses = np.bincount(gate, minlength=GATES)
             self.uses += uses
             for weights, slopes, value in zip(self.model.weights, self.slopes, inputs):
                 slope = np.bincount(gate, missed * value, GATES) * STEP / np.maximum(uses, 1)
                 slopes += slope**2
                 weights += RATE * slope / np.sqrt(slopes)
+        if cells:
+            self.met += np.bincount(np.concatenate(cells), minlength=len(self.met))
 
     def told(self) -> tuple[np.ndarray, ...]:
         """Weights, how often each choice of them was used, and what came true by node and bucket."""

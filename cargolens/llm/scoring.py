@@ -16,6 +16,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,9 +119,12 @@ class _Numbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """A text's words, A-Z lower-cased, and its end as an empty word."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
+def number_words(plain: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """How many words each plain text has with its end, their numbers one text after the other, and the words; an end is an empty word."""
+    texts = pa.array([t[:-1] + b" " if len(t) > 1 else b"" for t in plain], pa.large_binary())
+    split = pc.split_pattern(texts, pattern=" ")
+    words = split.flatten().dictionary_encode()
+    return pc.list_value_length(split).to_numpy(), words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
 
 
 MESSAGE = "part int, batch long, words binary, counts binary, note binary"
@@ -128,23 +133,25 @@ SUMS = "doc_id long, n_tokens long, n_known long, counted double, modelled doubl
 
 def _ask(batch: int, ids: np.ndarray, texts: list, trained: np.ndarray, parts: int, model: BitModel) -> Iterator[tuple]:
     """A batch's distinct words for each part, with their training counts, and a note for itself with the texts' scores."""
-    numbers = _Numbers()
-    tokens = [numbers.of(words_of(t)) for t in texts]
-    words = list(numbers)
+    plain = [plain_text(t) for t in texts]
+    lengths, tokens, words = number_words(plain)
     part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
     order = np.argsort(part, kind="stable")
     place = np.empty(len(words), np.int64)
     place[order] = np.arange(len(words))
-    counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *(t for t, use in zip(tokens, trained) if use)]), minlength=len(words))[order].astype(np.uint32)
+    counts = np.bincount(tokens[np.repeat(trained, lengths)], minlength=len(words))[order].astype(np.uint32)
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
         if b > a:
             yield p, batch, b"\n".join([words[i] for i in order[a:b]]), counts[a:b].tobytes(), None
     # Each text's words in ascending order as steps, byte by byte: most steps are short, so this packs well.
-    steps = np.concatenate([np.diff(np.sort(place[t]), prepend=0) for t in tokens]).astype(np.uint32)
+    texts_words = np.sort(place[tokens] + (np.repeat(np.arange(len(plain)), lengths) << 32)) & 0xFFFFFFFF
+    steps = np.diff(texts_words, prepend=0)
+    starts = np.cumsum(lengths) - lengths
+    steps[starts] = texts_words[starts]
+    steps = steps.astype(np.uint32)
     packed = zlib.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
-    plain = [plain_text(t) for t in texts]
-    yield batch % parts, batch, None, None, pickle.dumps((ids, [len(t) for t in tokens], packed, model.score_whole(plain), [len(t) for t in plain]))
+    yield batch % parts, batch, None, None, pickle.dumps((ids, lengths.astype(np.int64), packed, model.score_whole(plain), [len(t) for t in plain]))
 
 
 def _answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

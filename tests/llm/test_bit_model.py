@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cargolens.llm import bitmodel as b
-from cargolens.llm.scoring import learn_bits
+from cargolens.llm.scoring import learn_bits, number_words
 
 TRAINING = ["the cat sat on the mat", "The dog sat on the log and the cat ran", "", None, "ein Hund läuft über die Straße", "собака бежит по улице"]
 
@@ -91,3 +91,15 @@ def test_the_mix_trusts_what_foretells(model):
     learnt = b.BitModel(model.trees, model.odds)
     learnt.learn(fit.told() for fit in fits)
     assert learnt.score(texts[:1])[0] > model.score(texts[:1])[0] + 1
+
+
+def test_paths_followed_together_equal_those_of_each_byte(model):
+    steps = np.random.default_rng(1).integers(1 << 16, size=500)
+    owners, turns = model.trees.follow(steps)
+    expected = [(i, 2 * int(model.trees.nodes[k, s]) + int(model.trees.bits[k, s])) for i, s in enumerate(steps) for k in range(model.trees.lengths[s])]
+    assert list(zip(owners.tolist(), turns.tolist())) == expected
+
+
+def test_words_are_numbered_as_they_are_met():
+    lengths, numbers, words = number_words([b.plain_text(t) for t in ("b  A\tb", None, "", " c a ")])
+    assert (lengths.tolist(), numbers.tolist(), words) == ([4, 1, 1, 3], [0, 1, 0, 2, 2, 2, 3, 1, 2], [b"b", b"a", b"", b"c"])
