@@ -32,6 +32,8 @@ BUCKETS = 2 * FINE * LIMIT + 1
 RATE, PLAIN_USES = 0.01, 50.0
 #: Bytes whose bits are looked up together: few, so that all about them stays in a processor's cache.
 BLOCK = 1 << 12
+#: Bytes whose bits of the same depth make one step when learning the mix.
+STRIDE = 1 << 15
 #: Log10 probabilities are summed as whole numbers, of which so many make 1, so that sums don't depend on their order.
 GRAIN = 1 << 24
 #: Bytes read together; in a longer text, contexts begin anew after so many.
@@ -226,6 +228,19 @@ class BitModel:
             owners += at
             yield owners, turns, inputs
 
+    def levels(self, reading: Reading) -> Iterator[tuple]:
+        """The same by depth, for many bytes at a time and without their places."""
+        contexts = list(reading.contexts())
+        for at in range(0, len(reading.steps), STRIDE):
+            length = self.trees.lengths[reading.steps[at:at + STRIDE]]
+            order = np.argsort(~length, kind="stable")  # long paths first, so that those left at a depth lie together
+            left = len(order) - np.cumsum(np.bincount(length))
+            steps, *slots = (_at(values[at:at + STRIDE], order).astype(np.intp) for values in (reading.steps, *contexts))
+            for nodes, bits, m in zip(self.trees.nodes, self.trees.bits, (len(order), *left[1:])):
+                if m:
+                    node = _at(nodes, steps[:m]).astype(np.intp)
+                    yield 2 * node.astype(np.uint16) + _at(bits, steps[:m]), [_at(odds, slot[:m] ^ node) for odds, slot in zip(self.odds, slots)]
+
     def mix(self, inputs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of a 1 for each bit, and which weights gave them."""
         known = np.zeros(len(inputs[0]), np.uint8)
@@ -280,7 +295,7 @@ class MixFit:
         """Adapt the weights after each prediction from ``odds``, by steps that shrink as slopes add up."""
         self.model.odds = odds
         cells = []
-        for _, turns, inputs in self.model.bits(Reading(texts)):
+        for turns, inputs in self.model.levels(Reading(texts)):
             mixed, gate = self.model.mix(inputs)
             cells.append(self.model.cells(mixed, turns))
             missed = (turns & np.uint16(1)) - 1 / (1 + np.exp(-mixed))
